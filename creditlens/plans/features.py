@@ -27,6 +27,7 @@ from creditlens.functions import (
 )
 from creditlens.operators.encoding import (
     NULL_TOKEN,
+    align_columns,
     fill_zero,
     label_encode,
     pooled_vocabulary,
@@ -148,6 +149,26 @@ def build_features(train: DataFrame, test: DataFrame, tables: dict[str, DataFram
     return FeatureMatrices(train_m, test_m, features, vocabulary, text_cols)
 
 
+def applicant_feature_rows(app: DataFrame, rollups: list[tuple[str, DataFrame]],
+                           vocabulary: DataFrame, features: list[str],
+                           sizes: dict[str, int], null_token: str = NULL_TOKEN) -> DataFrame:
+    """Feature rows (features..., SK_ID_CURR) of new applicants for scoring.
+
+    Applies the same steps as :func:`build_features` with a stored
+    vocabulary and stored rollups: a value the vocabulary lacks gets code
+    equal to the column's value count, absent features are 0. Only
+    projections and joins with stored tables are used (the vocabulary is
+    broadcast), so it works on a stream as well as on a batch.
+    """
+    text_cols = [c for c in features if c in sizes]
+    feats = application_features(app)
+    app_cols = [c for c in features if c in feats.columns and c not in HISTORY_COLUMNS]
+    enriched = left_enrich(feats.select(KEY, *app_cols), rollups)
+    encoded = label_encode(enriched, vocabulary, text_cols, null_token, sizes)
+    aligned = align_columns(encoded, features + [KEY])
+    return fill_zero(aligned, features)
+
+
 def infinite_counts(matrix: DataFrame, features: list[str]) -> DataFrame:
     """(FEATURE_NAME, INFINITE_COUNT) of +/-infinity per feature, one pass."""
     inf = float("inf")

@@ -40,12 +40,7 @@ def _versions(spark: SparkSession, location: str) -> list[tuple[int, str]]:
 
 def latest_complete(spark: SparkSession, root: str, name: str) -> str | None:
     """Path of the newest complete version of a checkpoint, or None."""
-    location = f"{root}/{name}"
-    for _, version in reversed(_versions(spark, location)):
-        path = f"{location}/{version}"
-        if fs.exists(spark, f"{path}/_SUCCESS"):
-            return path
-    return None
+    return latest_marked(spark, f"{root}/{name}", "_SUCCESS")
 
 
 def is_complete(spark: SparkSession, root: str, name: str) -> bool:
@@ -60,10 +55,7 @@ def write_checkpoint(df: DataFrame, root: str, name: str,
     Returns the version path written.
     """
     spark = df.sparkSession
-    location = f"{root}/{name}"
-    versions = _versions(spark, location)
-    seq = versions[-1][0] + 1 if versions else 1
-    path = f"{location}/v-{seq:010d}-{uuid.uuid4().hex[:12]}"
+    path = new_version_dir(spark, f"{root}/{name}")
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -88,3 +80,19 @@ def superseded_versions(spark: SparkSession, root: str, name: str) -> list[str]:
     location = f"{root}/{name}"
     return [f"{location}/{v}" for _, v in _versions(spark, location)
             if f"{location}/{v}" != current and f"{location}/{v}" < current]
+
+
+def new_version_dir(spark: SparkSession, location: str) -> str:
+    """Path for the next version folder under ``location`` (not created)."""
+    versions = _versions(spark, location)
+    seq = versions[-1][0] + 1 if versions else 1
+    return f"{location}/v-{seq:010d}-{uuid.uuid4().hex[:12]}"
+
+
+def latest_marked(spark: SparkSession, location: str, marker: str) -> str | None:
+    """Newest version folder under ``location`` that holds ``marker``."""
+    for _, version in reversed(_versions(spark, location)):
+        path = f"{location}/{version}"
+        if fs.exists(spark, f"{path}/{marker}"):
+            return path
+    return None
