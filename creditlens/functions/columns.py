@@ -91,8 +91,8 @@ def safe_ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     den = missing_as_null(_col(denominator).cast("double"))
     return (
         F.when(den != 0, num / den)
-        .when(num > 0, F.lit(float("inf")))
-        .when(num < 0, F.lit(float("-inf")))
+        .when(den == 0, F.when(num > 0, F.lit(float("inf")))
+              .when(num < 0, F.lit(float("-inf"))))
     )
 
 

@@ -89,7 +89,7 @@ from creditlens.sources.fingerprint import same_rows
 log = logging.getLogger(__name__)
 
 # Bumped whenever the stored layout of the shared scoring job changes.
-_JOB_LAYOUT = "1"
+_JOB_LAYOUT = "2"
 
 
 def _applicants(spark: SparkSession, base_dir: str) -> DataFrame:
