@@ -16,6 +16,10 @@ NULL_TOKEN = "None"
 # encoder; larger ones are joined with a shuffle.
 BROADCAST_VOCABULARY_ROWS = 1_000_000
 
+# Code tables of at most this many entries per column are applied as literal
+# maps inside the projection (no join at all).
+LITERAL_VOCABULARY_ROWS = 1_000
+
 
 def _long_text(df: DataFrame, columns: Sequence[str], null_token: str) -> DataFrame:
     pairs = F.array(*[
@@ -59,18 +63,36 @@ def vocabulary_sizes(vocabulary: DataFrame) -> dict[str, int]:
 
 def label_encode(df: DataFrame, vocabulary: DataFrame, columns: Sequence[str],
                  null_token: str = NULL_TOKEN, sizes: dict[str, int] | None = None,
-                 broadcast_rows: int = BROADCAST_VOCABULARY_ROWS) -> DataFrame:
+                 broadcast_rows: int = BROADCAST_VOCABULARY_ROWS,
+                 literal_rows: int = LITERAL_VOCABULARY_ROWS) -> DataFrame:
     """Replace each text column by its code; unseen values get the column size.
 
-    Each column's code table is joined on the (NULL-token-filled) value.
-    Tables with at most ``broadcast_rows`` entries are broadcast, which keeps
-    the application rows where they are (no shuffle); larger ones use a
-    shuffle join, where adaptive execution splits a hot value's partition.
+    The code table sizes are checked first (one row per column). A column
+    with at most ``literal_rows`` values is encoded with a literal map in the
+    projection itself: its codes are collected (a bounded list) and the
+    application rows are neither shuffled nor joined. Larger tables are
+    joined on the NULL-token-filled value: broadcast up to
+    ``broadcast_rows`` entries, otherwise with a shuffle join, where adaptive
+    execution splits a hot value's partition.
     """
     sizes = sizes if sizes is not None else vocabulary_sizes(vocabulary)
+    present = [c for c in columns if c in df.columns]
+    small = [c for c in present if sizes.get(c, 0) <= literal_rows]
+    literal: dict[str, list[tuple[str, int]]] = {c: [] for c in small}
+    if small:
+        for r in vocabulary.where(F.col("COLUMN_NAME").isin(small)).collect():
+            literal[r["COLUMN_NAME"]].append((r["VALUE"], int(r["CODE"])))
     out = df
-    for i, c in enumerate(columns):
-        if c not in out.columns:
+    replaced = {}
+    for c in small:
+        pairs = [x for value, code in sorted(literal[c]) for x in (F.lit(value), F.lit(code))]
+        value = F.coalesce(F.col(c).cast("string"), F.lit(null_token))
+        code = F.try_element_at(F.create_map(*pairs), value) if pairs else F.lit(None)
+        replaced[c] = F.coalesce(code, F.lit(sizes.get(c, 0))).cast("int")
+    if replaced:
+        out = out.withColumns(replaced)
+    for i, c in enumerate(present):
+        if c in literal:
             continue
         codes = vocabulary.where(F.col("COLUMN_NAME") == c).select(
             F.col("VALUE").alias(f"__v{i}"), F.col("CODE").alias(f"__c{i}"))

@@ -158,8 +158,18 @@ class FittedBaseline:
         return score_models(self.prepare(df), [self.model], [out], keep)
 
 
+def training_partitions(rows: int, rows_per_partition: int = 250_000) -> int:
+    """Partitions for an iterative fit: about ``rows_per_partition`` rows each.
+
+    Iterative learners run several Spark jobs per iteration; on small data
+    the per-task overhead dominates, on large data the rows must spread over
+    the cluster. Sizing by row count serves both.
+    """
+    return max(1, -(-rows // rows_per_partition))
+
+
 def fit_logistic(train: DataFrame, features: list[str], params: LogisticParams | None = None,
-                 label: str = LABEL) -> FittedBaseline:
+                 label: str = LABEL, medians: dict[str, float] | None = None) -> FittedBaseline:
     """Balanced, L2-penalised logistic regression on imputed, scaled features.
 
     Minimises sum_i w_i log-loss_i + (1 / 2C) |b|^2 with balanced weights and
@@ -167,7 +177,8 @@ def fit_logistic(train: DataFrame, features: list[str], params: LogisticParams |
     total weight, so regParam = 1 / (C x total weight).
     """
     params = params or LogisticParams()
-    medians = collect_fill_values(fit_medians(train, features), "MEDIAN")
+    if medians is None:
+        medians = collect_fill_values(fit_medians(train, features), "MEDIAN")
     kept = [c for c in features if c in medians]
     filled = apply_fill(train, medians, keep=features)
     scales = {r["COLUMN_NAME"]: (float(r["MEAN"]), float(r["SCALE"]))
@@ -191,10 +202,11 @@ def logistic_coefficients(fit: FittedBaseline) -> list[tuple[str, float]]:
 
 
 def fit_forest(train: DataFrame, features: list[str], params: ForestParams | None = None,
-               label: str = LABEL) -> FittedBaseline:
+               label: str = LABEL, medians: dict[str, float] | None = None) -> FittedBaseline:
     """Balanced random forest on median-imputed features."""
     params = params or ForestParams()
-    medians = collect_fill_values(fit_medians(train, features), "MEDIAN")
+    if medians is None:
+        medians = collect_fill_values(fit_medians(train, features), "MEDIAN")
     weighted, _ = with_balanced_weight(train, label)
     base = FittedBaseline("RandomForest", list(features), medians)
     prepared = base.prepare(weighted).select(FEATURES_VECTOR, label, WEIGHT)

@@ -79,6 +79,28 @@ def stratified_folds(df: DataFrame, key: str = KEY, label: str = LABEL, k: int =
     return ranked.withColumn(out_col, ((F.col("__rank") - 1) % k + 1).cast("int")).drop("__rank")
 
 
+def stratified_assignments(df: DataFrame, key: str = KEY, label: str = LABEL,
+                           holdout: float = 0.2, k: int = 5, seed: int = 42) -> DataFrame:
+    """IN_HOLDOUT and FOLD from one seeded rank (one shuffle instead of two).
+
+    Same guarantees as :func:`stratified_split` and :func:`stratified_folds`.
+    """
+    counts = _class_counts(df, label)
+    small = {c: n for c, n in counts.items() if n < k}
+    if small:
+        raise StratificationError(
+            f"cannot make {k} stratified folds: classes with fewer rows than folds: "
+            + ", ".join(f"{c} ({n} rows)" for c, n in sorted(small.items(), key=str)))
+    quotas = holdout_quotas(counts, holdout)
+    quota_col = F.coalesce(*[F.when(F.col(label) == F.lit(c), F.lit(q))
+                             for c, q in quotas.items()], F.lit(0))
+    ranked = class_ranks(df, key, label, seed)
+    return ranked.withColumns({
+        "IN_HOLDOUT": F.col("__rank") <= quota_col,
+        "FOLD": ((F.col("__rank") - 1) % k + 1).cast("int"),
+    }).drop("__rank")
+
+
 def balanced_weights(df: DataFrame, label: str = LABEL, out_col: str = "WEIGHT") -> DataFrame:
     """Row weight n / (classes x class count): each class weighs n / classes."""
     counts = _class_counts(df, label)

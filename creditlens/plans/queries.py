@@ -30,18 +30,14 @@ from creditlens.operators import metrics, rollup
 from creditlens.operators.encoding import label_encode, pooled_vocabulary, vocabulary_sizes
 from creditlens.operators.export import unique_id_check
 from creditlens.operators.models import (
-    assemble,
-    fit_booster,
+    LogisticParams,
     fit_forest,
     fit_logistic,
     logistic_coefficients,
-    score_models,
-    with_positive_weight,
 )
 from creditlens.operators.sampling import (
     balanced_weights,
     positive_weight,
-    positive_weight_value,
     stratified_folds,
     stratified_split,
 )
@@ -60,7 +56,7 @@ from creditlens.plans.features import (
     infinite_counts,
 )
 from creditlens.plans.scoring_job import ScoringJob, evaluation_summary, raw_ingest
-from creditlens.plans.training import TrainingSettings, fold_boosters, score_test, train_all
+from creditlens.plans.training import TrainingSettings, score_test
 from creditlens.session import fresh_dir, work_root
 from creditlens.sources import artifacts, checkpoint
 from creditlens.sources.downcast import (
@@ -75,7 +71,6 @@ from creditlens.sources.downcast import (
 from creditlens.sources.tables import (
     KEY,
     LABEL,
-    RAW_TABLES,
     load_catalog,
     load_table,
     numeric_columns,
@@ -408,7 +403,7 @@ def positive_weight_query(spark: SparkSession, base_dir: str) -> DataFrame:
 def logistic_baseline_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Coefficients of the balanced L2 logistic model fitted on all training rows."""
     train, _, features = _job_through(spark, base_dir, "features").matrices()
-    fit = fit_logistic(train, features, training_settings().logistic)
+    fit = fit_logistic(train, features, LogisticParams())
     return spark.createDataFrame(logistic_coefficients(fit), "FEATURE string, COEFFICIENT double")
 
 
@@ -524,9 +519,3 @@ def streaming_scoring_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_scoring_stream(spark, job, table_path(base_dir, "application_test"),
                               fresh_dir(spark, "stream-scoring"))
 
-
-__all__ = [n for n in dir() if n.endswith("_query")] + [
-    "shared_job", "training_settings", "train_all", "fold_boosters", "fit_booster",
-    "assemble", "score_models", "with_positive_weight", "positive_weight_value",
-    "stratified_folds", "RAW_TABLES",
-]

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from creditlens.operators.metrics import fold_auc_summary, roc_auc
 from creditlens.operators.models import (
     FEATURES_VECTOR,
-    WEIGHT,
     BoostParams,
     FittedBaseline,
     ForestParams,
@@ -29,9 +28,11 @@ from creditlens.operators.models import (
     fit_forest,
     fit_logistic,
     score_models,
+    training_partitions,
     with_positive_weight,
 )
-from creditlens.operators.sampling import positive_weight_value, stratified_folds, stratified_split
+from creditlens.operators.sampling import positive_weight_value, stratified_assignments
+from creditlens.operators.statistics import collect_fill_values, fit_medians
 from creditlens.plans.features import require_finite
 from creditlens.sources.tables import KEY, LABEL
 
@@ -76,12 +77,14 @@ class TrainingSettings:
 
     @classmethod
     def compact(cls) -> TrainingSettings:
+        """Same recipe, boosters of 30 trees (rate 0.1, depth 4); the baseline
+        logistic fit stops at a relative tolerance of 1e-6."""
         return cls(
-            fold_booster=BoostParams(max_iter=40, step_size=0.1, max_depth=4,
+            fold_booster=BoostParams(max_iter=30, step_size=0.1, max_depth=4,
                                      min_instances_per_node=20, max_bins=64),
             full_booster=BoostParams(max_iter=30, step_size=0.1, max_depth=4,
                                      min_instances_per_node=1, max_bins=64),
-            forest=ForestParams(num_trees=60, max_depth=8),
+            logistic=LogisticParams(tol=1e-6),
         )
 
 
@@ -109,16 +112,35 @@ class TrainingRun:
             df.unpersist()
 
 
-def holdout_baselines(train: DataFrame, features: list[str],
+def prepare(train: DataFrame, features: list[str], settings: TrainingSettings,
+            positive_weight: float) -> DataFrame:
+    """The persisted fitting frame: features, label, holdout flag, fold, weight.
+
+    Holdout and folds come from one seeded rank per class; the frame is
+    repartitioned by row count (see :func:`training_partitions`) and kept in
+    memory and on disk for the many passes the learners make. Losing an
+    executor only recomputes its blocks from the stored feature matrix.
+    """
+    rows = train.count()
+    assigned = stratified_assignments(train.select(KEY, LABEL, *features),
+                                      holdout=settings.holdout, k=settings.folds,
+                                      seed=settings.seed)
+    weighted = with_positive_weight(assigned, positive_weight)
+    return (assemble(weighted, features).repartition(training_partitions(rows))
+            .persist(StorageLevel.MEMORY_AND_DISK))
+
+
+def holdout_baselines(prepared: DataFrame, features: list[str],
                       settings: TrainingSettings) -> tuple[dict, dict, dict, int]:
-    """Fit both baselines on the fit part of one split; AUC on its holdout."""
-    split = stratified_split(train, holdout=settings.holdout, seed=settings.seed)
-    split = split.persist(StorageLevel.MEMORY_AND_DISK)
-    fit_part = split.where(~F.col("IN_HOLDOUT")).drop("IN_HOLDOUT")
-    holdout = split.where(F.col("IN_HOLDOUT")).drop("IN_HOLDOUT")
+    """Fit both baselines on the fit part of the split; AUC on its holdout."""
+    columns = prepared.drop(FEATURES_VECTOR)
+    fit_part = columns.where(~F.col("IN_HOLDOUT"))
+    holdout = columns.where(F.col("IN_HOLDOUT"))
+    medians = collect_fill_values(fit_medians(fit_part, features), "MEDIAN")
     models = {
-        "LogisticRegression": fit_logistic(fit_part, features, settings.logistic),
-        "RandomForest": fit_forest(fit_part, features, settings.forest),
+        "LogisticRegression": fit_logistic(fit_part, features, settings.logistic,
+                                           medians=medians),
+        "RandomForest": fit_forest(fit_part, features, settings.forest, medians=medians),
     }
     scores, aucs = {}, {}
     for name, model in models.items():
@@ -126,22 +148,15 @@ def holdout_baselines(train: DataFrame, features: list[str],
         scores[name] = scored
         aucs[name] = roc_auc(scored, [], "SCORE", LABEL).first()["AUC"]
         log.info("%s holdout AUC %.5f", name, aucs[name] or float("nan"))
-    n_holdout = holdout.count()
-    split.unpersist()
-    return models, aucs, scores, n_holdout
+    return models, aucs, scores, holdout.count()
 
 
-def fold_boosters(train: DataFrame, test: DataFrame, features: list[str],
-                  settings: TrainingSettings, positive_weight: float):
-    """Fit one booster per stratified fold and score each row out of fold.
+def fold_boosters(prepared: DataFrame, settings: TrainingSettings):
+    """Fit one booster per fold and score each row with the model not fitted on it.
 
-    Returns (fold models, out-of-fold frame, the persisted fitting frame).
+    Returns (fold models, out-of-fold frame).
     """
     k = settings.folds
-    folded = stratified_folds(train.select(KEY, LABEL, *features), k=k, seed=settings.seed)
-    prepared = assemble(with_positive_weight(folded, positive_weight), features) \
-        .select(KEY, LABEL, "FOLD", WEIGHT, FEATURES_VECTOR) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
     models = []
     for f in range(1, k + 1):
         models.append(fit_booster(prepared.where(F.col("FOLD") != f), settings.fold_booster))
@@ -152,7 +167,7 @@ def fold_boosters(train: DataFrame, test: DataFrame, features: list[str],
     oof = parts[0]
     for p in parts[1:]:
         oof = oof.unionByName(p)
-    return models, oof, prepared
+    return models, oof
 
 
 def score_test(test: DataFrame, features: list[str], fold_models: list,
@@ -189,8 +204,10 @@ def train_all(train: DataFrame, test: DataFrame, features: list[str],
     check_blend_weights(settings.blend)
     require_finite(train, features)
     pos_w = positive_weight_value(train, LABEL, settings.positive_weight)
-    baselines, aucs, holdout_scores, n_holdout = holdout_baselines(train, features, settings)
-    fold_models, oof, prepared = fold_boosters(train, test, features, settings, pos_w)
+    prepared = prepare(train, features, settings, pos_w)
+    baselines, aucs, holdout_scores, n_holdout = holdout_baselines(prepared, features, settings)
+    fold_models, oof = fold_boosters(prepared, settings)
+    oof = oof.persist(StorageLevel.MEMORY_AND_DISK)
     full_model = fit_booster(prepared, settings.full_booster)
     log.info("full-data booster fitted")
     labelled = oof.join(train.select(KEY, LABEL), KEY)
@@ -207,4 +224,4 @@ def train_all(train: DataFrame, test: DataFrame, features: list[str],
                                           settings.blend)
     return TrainingRun(features, oof, test_scores, fold_scores, aucs, n_holdout, fold_aucs,
                        dict(settings.blend), fold_models, full_model, baselines, holdout_scores,
-                       cached=[prepared])
+                       cached=[prepared, oof])
