@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from creditlens.operators.ordering import positions
+
 # Text used for a missing value in the code table. Missing is a category of
 # its own and sorts among the other values by this spelling.
 NULL_TOKEN = "None"
@@ -38,8 +40,9 @@ def pooled_vocabulary(frames: Sequence[DataFrame], columns: Sequence[str],
     by UTF-8 bytes, which is the same order). Case, spaces and accents keep
     values apart. A frame lacking a column contributes nothing to it.
 
-    Distinct values are found with a partially aggregated group-by, so the
-    ranking window only ever sees the distinct categories of a column.
+    Distinct values are found with a partially aggregated group-by and then
+    ranked within ordered code-point buckets with broadcast offsets
+    (:func:`code_point_bucket`), so no task holds all values of a column.
     """
     parts = []
     for df in frames:
@@ -50,9 +53,23 @@ def pooled_vocabulary(frames: Sequence[DataFrame], columns: Sequence[str],
     for p in parts[1:]:
         long = long.unionByName(p)
     distinct = long.distinct()
-    w = Window.partitionBy("COLUMN_NAME").orderBy("VALUE")
-    return distinct.select("COLUMN_NAME", "VALUE",
-                           (F.row_number().over(w) - 1).cast("int").alias("CODE"))
+    ranked = positions(distinct, ["COLUMN_NAME"], code_point_bucket(F.col("VALUE")), ["VALUE"],
+                       "__pos")
+    return ranked.select("COLUMN_NAME", "VALUE", (F.col("__pos") - 1).cast("int").alias("CODE"))
+
+
+def code_point_bucket(value: Column) -> Column:
+    """An ordered bucket of a string: its first two code points.
+
+    Strings compare by code points, so (first, second) - with a missing
+    second code point below every real one - never decreases as the string
+    increases. Ranking within such buckets spreads a column's distinct values
+    over many tasks instead of one.
+    """
+    first = F.ascii(F.substring(value, 1, 1)).cast("long")
+    second = F.when(F.length(value) >= 2, F.ascii(F.substring(value, 2, 1)).cast("long") + 1) \
+        .otherwise(F.lit(0).cast("long"))
+    return first * F.lit(0x110001) + second
 
 
 def vocabulary_sizes(vocabulary: DataFrame) -> dict[str, int]:

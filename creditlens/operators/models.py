@@ -12,6 +12,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
@@ -185,13 +186,15 @@ def fit_logistic(train: DataFrame, features: list[str], params: LogisticParams |
               for r in fit_standard_scale(filled, kept).collect()}
     weighted, total_weight = with_balanced_weight(train, label)
     base = FittedBaseline("LogisticRegression", list(features), medians, scales)
-    prepared = base.prepare(weighted).select(FEATURES_VECTOR, label, WEIGHT)
+    prepared = base.prepare(weighted).select(FEATURES_VECTOR, label, WEIGHT) \
+        .repartition(training_partitions(total_weight)).persist(StorageLevel.MEMORY_AND_DISK)
     lr = LogisticRegression(
         featuresCol=FEATURES_VECTOR, labelCol=label, weightCol=WEIGHT,
         maxIter=params.max_iter, tol=params.tol, elasticNetParam=0.0,
         regParam=1.0 / (params.penalty_c * total_weight), standardization=False,
         fitIntercept=True)
     base.model = lr.fit(prepared)
+    prepared.unpersist()
     return base
 
 
@@ -207,14 +210,16 @@ def fit_forest(train: DataFrame, features: list[str], params: ForestParams | Non
     params = params or ForestParams()
     if medians is None:
         medians = collect_fill_values(fit_medians(train, features), "MEDIAN")
-    weighted, _ = with_balanced_weight(train, label)
+    weighted, n = with_balanced_weight(train, label)
     base = FittedBaseline("RandomForest", list(features), medians)
-    prepared = base.prepare(weighted).select(FEATURES_VECTOR, label, WEIGHT)
+    prepared = base.prepare(weighted).select(FEATURES_VECTOR, label, WEIGHT) \
+        .repartition(training_partitions(n)).persist(StorageLevel.MEMORY_AND_DISK)
     rf = RandomForestClassifier(
         featuresCol=FEATURES_VECTOR, labelCol=label, weightCol=WEIGHT,
         numTrees=params.num_trees, maxDepth=params.max_depth,
         featureSubsetStrategy=params.feature_subset, maxBins=params.max_bins, seed=params.seed)
     base.model = rf.fit(prepared)
+    prepared.unpersist()
     return base
 
 

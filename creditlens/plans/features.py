@@ -105,6 +105,7 @@ class FeatureMatrices:
     features: list[str]       # model feature names in matrix order
     vocabulary: DataFrame     # COLUMN_NAME, VALUE, CODE
     text_columns: list[str]   # encoded columns
+    combined: DataFrame       # both matrices before the split (persist it to write both)
 
 
 def feature_order(train: DataFrame) -> list[str]:
@@ -115,13 +116,16 @@ def feature_order(train: DataFrame) -> list[str]:
 
 
 def build_features(train: DataFrame, test: DataFrame, tables: dict[str, DataFrame],
-                   vocabulary: DataFrame | None = None,
-                   null_token: str = NULL_TOKEN) -> FeatureMatrices:
+                   vocabulary: DataFrame | None = None, null_token: str = NULL_TOKEN,
+                   rollups: list[tuple[str, DataFrame]] | None = None) -> FeatureMatrices:
     """Application features, history profile, label codes and zero fill.
 
     The vocabulary is pooled over train and test unless a stored one is
-    given (scoring new applicants). Test gets exactly the train feature
-    columns in train order: extras are dropped, absent ones are 0.
+    given (scoring new applicants); rollups are computed from ``tables``
+    unless stored ones are given. Test gets exactly the train feature
+    columns in train order: extras are dropped, absent ones are 0. Both
+    matrices are filters of one combined frame, so persisting
+    ``combined`` lets both be written from a single pass over the history.
     """
     text_cols = text_columns(train, exclude=(KEY, LABEL))
     if vocabulary is None:
@@ -135,18 +139,18 @@ def build_features(train: DataFrame, test: DataFrame, tables: dict[str, DataFram
     both = (train_f.select(KEY, LABEL, *app_features).withColumn(_SPLIT, F.lit(True))
             .unionByName(test_f.select(KEY, *[c for c in app_features if c in test_f.columns])
                          .withColumn(_SPLIT, F.lit(False)), allowMissingColumns=True))
-    enriched = left_enrich(both, history_rollups(tables))
+    enriched = left_enrich(both, rollups if rollups is not None else history_rollups(tables))
     sizes = vocabulary_sizes(vocabulary)
     encoded = label_encode(enriched, vocabulary, text_cols, null_token, sizes)
     if absent_in_test:
         encoded = encoded.withColumns({
             c: F.when(F.col(_SPLIT), F.col(c)).otherwise(F.lit(0).cast(encoded.schema[c].dataType))
             for c in absent_in_test})
-    filled = fill_zero(encoded, features)
+    filled = fill_zero(encoded, features).select(_SPLIT, LABEL, KEY, *features)
     train_m = filled.where(F.col(_SPLIT)).select(
         *features, F.col(LABEL).cast(train.schema[LABEL].dataType).alias(LABEL), KEY)
     test_m = filled.where(~F.col(_SPLIT)).select(*features, KEY)
-    return FeatureMatrices(train_m, test_m, features, vocabulary, text_cols)
+    return FeatureMatrices(train_m, test_m, features, vocabulary, text_cols, filled)
 
 
 def applicant_feature_rows(app: DataFrame, rollups: list[tuple[str, DataFrame]],

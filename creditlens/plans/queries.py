@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -357,14 +358,14 @@ def feature_matrix_io_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store both feature matrices and check what is read back."""
     t = _tables(spark, base_dir)
     m = build_features(t["application_train"], t["application_test"], t)
+    m.combined.persist(StorageLevel.MEMORY_AND_DISK)
     root = fresh_dir(spark, "features")
     rows = []
     for name, df in (("train_features", m.train), ("test_features", m.test)):
         checkpoint.write_checkpoint(df, root, name)
         stored = checkpoint.read_checkpoint(spark, root, name)
-        rows.append((name, stored.count(), len(stored.columns),
-                     same_rows(checkpoint.read_checkpoint(spark, root, name), stored)
-                     and stored.columns == df.columns))
+        rows.append((name, stored.count(), len(stored.columns), same_rows(df, stored)))
+    m.combined.unpersist()
     return spark.createDataFrame(rows, "MATRIX_NAME string, ROW_COUNT long, COLUMN_COUNT int, "
                                        "SAME_ROWS boolean")
 

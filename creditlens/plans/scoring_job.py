@@ -20,6 +20,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,14 +53,14 @@ EVALUATION_TABLES = ["roc_curve", "f1_sweep", "best_threshold", "classification_
 
 
 def raw_ingest(spark: SparkSession, source_dir: str, root: str,
-               names: list[str] | None = None) -> list[tuple[str, int, int]]:
+               names: list[str] | None = None, fmt: str = "parquet") -> list[tuple[str, int, int]]:
     """Load, narrow and checkpoint each raw table; skip missing ones.
 
     A table whose checkpoint is already complete is not rewritten. Returns
     (TABLE_NAME, ROW_COUNT, COLUMN_COUNT) per loaded table and logs the
     logical size saved by narrowing.
     """
-    tables, missing = load_catalog(spark, source_dir, names or RAW_TABLES)
+    tables, missing = load_catalog(spark, source_dir, names or RAW_TABLES, fmt)
     report = []
     for name, df in tables.items():
         stored = checkpoint.read_checkpoint(spark, root, name)
@@ -70,8 +71,9 @@ def raw_ingest(spark: SparkSession, source_dir: str, root: str,
             _, rows, cols, before, after, saved = footprint_row(name, profile)
             log.info("%s: %d rows, %d columns, %d -> %d bytes (%.1f%% saved)",
                      name, rows, cols, before, after, saved)
-            stored = checkpoint.read_checkpoint(spark, root, name)
-        report.append((name, stored.count(), len(stored.columns)))
+            report.append((name, rows, cols))
+        else:
+            report.append((name, stored.count(), len(stored.columns)))
     if missing:
         log.warning("raw tables skipped: %s", ", ".join(missing))
     return report
@@ -101,6 +103,7 @@ class ScoringJob:
     settings: TrainingSettings = field(default_factory=TrainingSettings)
     run_name: str = "scoring"
     use: str = "ensemble"
+    source_format: str = "parquet"
 
     @property
     def raw_root(self) -> str:
@@ -132,7 +135,7 @@ class ScoringJob:
 
     # -- stages ---------------------------------------------------------------
     def ingest(self) -> None:
-        report = raw_ingest(self.spark, self.source_dir, self.raw_root)
+        report = raw_ingest(self.spark, self.source_dir, self.raw_root, fmt=self.source_format)
         manifest = self.spark.createDataFrame(report, "TABLE_NAME string, ROW_COUNT long, "
                                                       "COLUMN_COUNT int")
         checkpoint.write_checkpoint(manifest.coalesce(1), self.raw_root, "_manifest")
@@ -143,6 +146,7 @@ class ScoringJob:
         return tables
 
     def features(self) -> None:
+        """Vocabulary and rollups stored first, then both matrices from one pass."""
         s = self.spark
         tables = self.stored_tables()
         train, test = tables["application_train"], tables["application_test"]
@@ -150,10 +154,15 @@ class ScoringJob:
             vocab = pooled_vocabulary([train, test], text_columns(train, exclude=(KEY, LABEL)))
             checkpoint.write_checkpoint(vocab, self.feature_root, "vocabulary")
         vocab = checkpoint.read_checkpoint(s, self.feature_root, "vocabulary")
-        m = build_features(train, test, tables, vocabulary=vocab)
-        for name, df in (("train_features", m.train), ("test_features", m.test)):
-            if not checkpoint.is_complete(s, self.feature_root, name):
-                checkpoint.write_checkpoint(df, self.feature_root, name)
+        m = build_features(train, test, tables, vocabulary=vocab, rollups=self.rollup_tables())
+        missing = [(name, df) for name, df in (("train_features", m.train),
+                                               ("test_features", m.test))
+                   if not checkpoint.is_complete(s, self.feature_root, name)]
+        if len(missing) > 1:
+            m.combined.persist(StorageLevel.MEMORY_AND_DISK)
+        for name, df in missing:
+            checkpoint.write_checkpoint(df, self.feature_root, name)
+        m.combined.unpersist()
 
     def as_ingested(self, df: DataFrame, table: str) -> DataFrame:
         """``df`` with the column types ingest gave ``table`` (narrowed types).

@@ -6,7 +6,6 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 log = logging.getLogger(__name__)
 
@@ -69,36 +68,38 @@ REQUIRED_COLUMNS: dict[str, list[tuple[str, str]]] = {
 }
 
 
-def table_path(base_dir: str, name: str) -> str:
-    return f"{base_dir.rstrip('/')}/{name}.parquet"
+def table_path(base_dir: str, name: str, fmt: str = "parquet") -> str:
+    return f"{base_dir.rstrip('/')}/{name}.{fmt}"
 
 
-def load_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one raw table stored as ``<base_dir>/<name>.parquet``."""
-    return spark.read.parquet(table_path(base_dir, name))
-
+def load_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read one raw table stored as ``<base_dir>/<name>.parquet`` (or ``.csv``).
 
-def _is_missing_path(err: AnalysisException) -> bool:
-    return "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err)
+    CSV exports are read with :func:`creditlens.sources.csv_ingest.read_csv_typed`:
+    missing-value tokens become NULL and types are decided in one pass.
+    """
+    if fmt == "csv":
+        from creditlens.sources.csv_ingest import read_csv_typed
+        return read_csv_typed(spark, table_path(base_dir, name, "csv"))
+    return spark.read.parquet(table_path(base_dir, name))
 
 
-def load_catalog(spark: SparkSession, base_dir: str,
-                 names: list[str] | None = None) -> tuple[dict[str, DataFrame], list[str]]:
+def load_catalog(spark: SparkSession, base_dir: str, names: list[str] | None = None,
+                 fmt: str = "parquet") -> tuple[dict[str, DataFrame], list[str]]:
     """Load the named tables that exist; warn once for each missing one.
 
     Returns the loaded tables by name and the list of missing names. Only a
     missing path is skipped; any other read error is raised.
     """
+    from creditlens.sources import fs
     loaded: dict[str, DataFrame] = {}
     missing: list[str] = []
     for name in names or RAW_TABLES:
-        try:
-            loaded[name] = load_table(spark, base_dir, name)
-        except AnalysisException as err:
-            if not _is_missing_path(err):
-                raise
+        if not fs.exists(spark, table_path(base_dir, name, fmt)):
             log.warning("raw table %s not found under %s; skipped", name, base_dir)
             missing.append(name)
+            continue
+        loaded[name] = load_table(spark, base_dir, name, fmt)
     return loaded, missing
 
 

@@ -130,14 +130,18 @@ def test_instalment_stream_restarts_without_loss_or_double_counting(spark, sf001
     start_installment_rollup(spark, inbox, root).awaitTermination()
     first = read_installment_rollup(spark, root)
     part = spark.read.parquet(*[f"{inbox}/{n}" for n in files[:3]])
-    assert same_rows(first.orderBy("SK_ID_CURR"), installment_rollup(part).select(first.columns))
+    _assert_rollups_close(first, installment_rollup(part).select(first.columns))
     for name in files[3:]:
         os.link(f"{staged}/all/{name}", f"{inbox}/{name}")
     start_installment_rollup(spark, inbox, root).awaitTermination()
     final = read_installment_rollup(spark, root)
-    expected = installment_rollup(src).select(final.columns)
-    assert final.count() == expected.count()
-    diff = final.alias("a").join(expected.alias("b"), "SK_ID_CURR", "full_outer")
+    _assert_rollups_close(final, installment_rollup(src).select(final.columns))
+
+
+def _assert_rollups_close(got, expected):
+    """Same applicants, and values equal up to floating summation order."""
+    assert got.count() == expected.count()
+    diff = got.alias("a").join(expected.alias("b"), "SK_ID_CURR", "full_outer")
     bad = diff.where(
         F.col("a.INSTAL_AMT_PAYMENT_SUM").isNull() != F.col("b.INSTAL_AMT_PAYMENT_SUM").isNull()
         | (F.abs(F.col("a.INSTAL_AMT_PAYMENT_SUM") - F.col("b.INSTAL_AMT_PAYMENT_SUM")) > 1e-6)
