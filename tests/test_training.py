@@ -103,3 +103,23 @@ def test_evaluation_tables_are_stored(spark, job):
         assert checkpoint.read_checkpoint(spark, job.evaluation_root, name) is not None
     sweep = checkpoint.read_checkpoint(spark, job.evaluation_root, "f1_sweep")
     assert sweep.count() == 50
+
+
+def test_scoring_stream_restart_scores_each_applicant_once(spark, job, sf001):
+    import os
+    test = spark.read.parquet(f"{sf001}/application_test.parquet")
+    staged = tempfile.mkdtemp(prefix="run-")
+    test.repartition(4).write.mode("overwrite").parquet(f"{staged}/all")
+    files = sorted(f for f in os.listdir(f"{staged}/all") if f.endswith(".parquet"))
+    inbox, root = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+    for name in files[:2]:
+        os.link(f"{staged}/all/{name}", f"{inbox}/{name}")
+    first = run_scoring_stream(spark, job, inbox, root)
+    n_first = spark.read.parquet(*[f"{inbox}/{n}" for n in files[:2]]).count()
+    assert first.count() == n_first
+    for name in files[2:]:
+        os.link(f"{staged}/all/{name}", f"{inbox}/{name}")
+    final = run_scoring_stream(spark, job, inbox, root)
+    assert final.count() == test.count() == final.select("SK_ID_CURR").distinct().count()
+    saved = job.load_run().test_scores.select("SK_ID_CURR", "FINAL")
+    assert final.join(saved, "SK_ID_CURR").where(F.abs(F.col("TARGET") - F.col("FINAL")) > 1e-9).count() == 0
