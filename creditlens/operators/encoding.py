@@ -92,13 +92,28 @@ def label_encode(df: DataFrame, vocabulary: DataFrame, columns: Sequence[str],
     ``broadcast_rows`` entries, otherwise with a shuffle join, where adaptive
     execution splits a hot value's partition.
     """
-    sizes = sizes if sizes is not None else vocabulary_sizes(vocabulary)
     present = [c for c in columns if c in df.columns]
+    head = None
+    if sizes is None:
+        # One bounded collect: if the whole table is small it gives both the
+        # sizes and the literal codes; otherwise sizes come from an aggregate.
+        cap = literal_rows * max(1, len(present))
+        head = vocabulary.where(F.col("COLUMN_NAME").isin(present)).limit(cap + 1).collect()
+        if len(head) <= cap:
+            sizes = {}
+            for r in head:
+                sizes[r["COLUMN_NAME"]] = sizes.get(r["COLUMN_NAME"], 0) + 1
+        else:
+            head = None
+            sizes = vocabulary_sizes(vocabulary)
     small = [c for c in present if sizes.get(c, 0) <= literal_rows]
     literal: dict[str, list[tuple[str, int]]] = {c: [] for c in small}
     if small:
-        for r in vocabulary.where(F.col("COLUMN_NAME").isin(small)).collect():
-            literal[r["COLUMN_NAME"]].append((r["VALUE"], int(r["CODE"])))
+        rows = head if head is not None else \
+            vocabulary.where(F.col("COLUMN_NAME").isin(small)).collect()
+        for r in rows:
+            if r["COLUMN_NAME"] in literal:
+                literal[r["COLUMN_NAME"]].append((r["VALUE"], int(r["CODE"])))
     out = df
     replaced = {}
     for c in small:

@@ -25,8 +25,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 256
+DEFAULT_BUCKETS = 512
 QUANTILE_ACCURACY = 10000
+_STEP = 16
 
 
 def quantile_buckets(df: DataFrame, group_cols: Sequence[str], order_col: str,
@@ -35,6 +36,9 @@ def quantile_buckets(df: DataFrame, group_cols: Sequence[str], order_col: str,
 
     Bucket = number of quantile edges strictly below the value, so equal
     values share a bucket and a larger value never gets a smaller bucket.
+    The count is found in two steps - every 16th edge first, then the at
+    most 15 edges of the segment that holds the value - so a row costs about
+    n_buckets / 16 + 15 comparisons instead of n_buckets.
     """
     keys = list(group_cols)
     if not keys:
@@ -43,9 +47,14 @@ def quantile_buckets(df: DataFrame, group_cols: Sequence[str], order_col: str,
     probs = [i / n_buckets for i in range(1, n_buckets)]
     edges = df.groupBy(*keys).agg(
         F.percentile_approx(F.col(order_col), probs, QUANTILE_ACCURACY).alias("__edges"))
+    edges = edges.withColumn(
+        "__coarse", F.filter(F.col("__edges"), lambda e, i: i % _STEP == _STEP - 1))
     joined = df.join(F.broadcast(edges), keys, "inner")
-    bucket = F.size(F.filter(F.col("__edges"), lambda e: e < F.col(order_col)))
-    out = joined.withColumn(bucket_col, bucket).drop("__edges")
+    x = F.col(order_col)
+    coarse = F.size(F.filter(F.col("__coarse"), lambda e: e < x))
+    segment = F.slice(F.col("__edges"), coarse * _STEP + 1, F.lit(_STEP - 1))
+    fine = F.coalesce(F.size(F.filter(segment, lambda e: e < x)), F.lit(0))
+    out = joined.withColumn(bucket_col, coarse * _STEP + fine).drop("__edges", "__coarse")
     return out.drop("__one_group") if not group_cols else out
 
 

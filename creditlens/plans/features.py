@@ -31,7 +31,6 @@ from creditlens.operators.encoding import (
     fill_zero,
     label_encode,
     pooled_vocabulary,
-    vocabulary_sizes,
 )
 from creditlens.operators.join import left_enrich
 from creditlens.operators.rollup import ROLLUP_COLUMNS, history_rollups
@@ -140,8 +139,7 @@ def build_features(train: DataFrame, test: DataFrame, tables: dict[str, DataFram
             .unionByName(test_f.select(KEY, *[c for c in app_features if c in test_f.columns])
                          .withColumn(_SPLIT, F.lit(False)), allowMissingColumns=True))
     enriched = left_enrich(both, rollups if rollups is not None else history_rollups(tables))
-    sizes = vocabulary_sizes(vocabulary)
-    encoded = label_encode(enriched, vocabulary, text_cols, null_token, sizes)
+    encoded = label_encode(enriched, vocabulary, text_cols, null_token)
     if absent_in_test:
         encoded = encoded.withColumns({
             c: F.when(F.col(_SPLIT), F.col(c)).otherwise(F.lit(0).cast(encoded.schema[c].dataType))

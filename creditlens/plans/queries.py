@@ -75,11 +75,12 @@ from creditlens.sources.tables import (
     load_catalog,
     load_table,
     numeric_columns,
+    table_path,
     required_columns_report,
     text_columns,
 )
 from creditlens.streaming.installments import run_installment_rollup_stream
-from creditlens.streaming.scoring import run_scoring_stream
+from creditlens.streaming.scoring import run_scoring_stream, score_applicants
 from creditlens.sources.fingerprint import same_rows
 
 log = logging.getLogger(__name__)
@@ -479,7 +480,6 @@ def run_artifacts_query(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def score_table_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score application_test with the stored run's models and vocabulary."""
-    from creditlens.streaming.scoring import score_applicants
     job = _job_through(spark, base_dir, "training")
     return score_applicants(spark, job, load_table(spark, base_dir, "application_test"))
 
@@ -508,14 +508,12 @@ def checkpoint_resume_query(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def streaming_installment_rollup_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Instalment rollup maintained by a restartable stream over the payments."""
-    from creditlens.sources.tables import table_path
     return run_installment_rollup_stream(spark, table_path(base_dir, "installments_payments"),
                                          fresh_dir(spark, "stream-installments"))
 
 
 def streaming_scoring_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Applicants scored as a restartable stream with the stored run."""
-    from creditlens.sources.tables import table_path
     job = _job_through(spark, base_dir, "training")
     return run_scoring_stream(spark, job, table_path(base_dir, "application_test"),
                               fresh_dir(spark, "stream-scoring"))

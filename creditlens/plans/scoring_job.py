@@ -18,6 +18,7 @@ inside a write - leaves earlier outputs intact and never a partial table.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -48,32 +49,34 @@ STAGES = ["ingest", "features", "training", "evaluation", "export"]
 # Stored test series a submission can use, by name.
 SUBMISSION_SERIES = {"ensemble": "FINAL", "lgb": "TEST_BOOSTED_FOLDS", "xgb": "TEST_BOOSTED_FULL"}
 
-EVALUATION_TABLES = ["roc_curve", "f1_sweep", "best_threshold", "classification_report",
-                     "score_histogram", "score_stats", "fold_auc_summary", "model_auc_summary"]
 
 
 def raw_ingest(spark: SparkSession, source_dir: str, root: str,
-               names: list[str] | None = None, fmt: str = "parquet") -> list[tuple[str, int, int]]:
+               names: list[str] | None = None, fmt: str = "parquet",
+               parallel: int = 4) -> list[tuple[str, int, int]]:
     """Load, narrow and checkpoint each raw table; skip missing ones.
 
-    A table whose checkpoint is already complete is not rewritten. Returns
-    (TABLE_NAME, ROW_COUNT, COLUMN_COUNT) per loaded table and logs the
-    logical size saved by narrowing.
+    A table whose checkpoint is already complete is not rewritten. Tables
+    are independent, so up to ``parallel`` of them are processed at once
+    from driver threads. Returns (TABLE_NAME, ROW_COUNT, COLUMN_COUNT) per
+    loaded table, in load order, and logs the logical size saved.
     """
     tables, missing = load_catalog(spark, source_dir, names or RAW_TABLES, fmt)
-    report = []
-    for name, df in tables.items():
+
+    def ingest_one(item: tuple[str, DataFrame]) -> tuple[str, int, int]:
+        name, df = item
         stored = checkpoint.read_checkpoint(spark, root, name)
-        if stored is None:
-            profile = profile_table(df)
-            narrowed = narrow(df, narrowed_types(profile))
-            checkpoint.write_checkpoint(narrowed, root, name)
-            _, rows, cols, before, after, saved = footprint_row(name, profile)
-            log.info("%s: %d rows, %d columns, %d -> %d bytes (%.1f%% saved)",
-                     name, rows, cols, before, after, saved)
-            report.append((name, rows, cols))
-        else:
-            report.append((name, stored.count(), len(stored.columns)))
+        if stored is not None:
+            return (name, stored.count(), len(stored.columns))
+        profile = profile_table(df)
+        checkpoint.write_checkpoint(narrow(df, narrowed_types(profile)), root, name)
+        _, rows, cols, before, after, saved = footprint_row(name, profile)
+        log.info("%s: %d rows, %d columns, %d -> %d bytes (%.1f%% saved)",
+                 name, rows, cols, before, after, saved)
+        return (name, rows, cols)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        report = list(pool.map(ingest_one, tables.items()))
     if missing:
         log.warning("raw tables skipped: %s", ", ".join(missing))
     return report
@@ -177,15 +180,21 @@ class ScoringJob:
 
     def rollup_tables(self) -> list[tuple[str, DataFrame]]:
         """The five history rollups, stored once under the feature folder."""
-        s, out, tables = self.spark, [], None
-        for name, fn in ROLLUPS.items():
-            stored = checkpoint.read_checkpoint(s, self.feature_root, f"rollup_{name}")
-            if stored is None:
-                tables = tables or self.stored_tables()
-                checkpoint.write_checkpoint(fn(tables[name]), self.feature_root, f"rollup_{name}")
-                stored = checkpoint.read_checkpoint(s, self.feature_root, f"rollup_{name}")
-            out.append((name, stored))
-        return out
+        s = self.spark
+        tables = {}
+
+        def stored(name: str) -> DataFrame:
+            df = checkpoint.read_checkpoint(s, self.feature_root, f"rollup_{name}")
+            if df is None:
+                checkpoint.write_checkpoint(ROLLUPS[name](tables[name]), self.feature_root,
+                                            f"rollup_{name}")
+                df = checkpoint.read_checkpoint(s, self.feature_root, f"rollup_{name}")
+            return df
+
+        if not all(checkpoint.is_complete(s, self.feature_root, f"rollup_{n}") for n in ROLLUPS):
+            tables.update(self.stored_tables())
+        with ThreadPoolExecutor(max_workers=len(ROLLUPS)) as pool:
+            return list(zip(ROLLUPS, pool.map(stored, ROLLUPS)))
 
     def matrices(self) -> tuple[DataFrame, DataFrame, list[str]]:
         s = self.spark

@@ -9,6 +9,7 @@ once with their fold and weight columns, and every score stays keyed.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -16,6 +17,7 @@ from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditlens.operators.export import check_blend_weights
 from creditlens.operators.metrics import fold_auc_summary, roc_auc
 from creditlens.operators.models import (
     FEATURES_VECTOR,
@@ -42,17 +44,6 @@ log = logging.getLogger(__name__)
 BLEND_WEIGHTS = {"boosted_folds": 0.7, "boosted_full": 0.3}
 
 
-class BlendWeightError(ValueError):
-    """Blend weights that do not sum to one."""
-
-
-def check_blend_weights(weights: dict[str, float]) -> None:
-    """Weights must sum to 1 within 1e-6 (negative weights are allowed)."""
-    total = sum(weights.values())
-    if abs(total - 1.0) >= 1e-6:
-        raise BlendWeightError(f"blend weights must sum to 1, got {total!r}")
-
-
 @dataclass
 class TrainingSettings:
     """Sizes and seeds of one training run.
@@ -61,7 +52,9 @@ class TrainingSettings:
     0.02, depth 8) per fold and 600 trees (rate 0.05, depth 6) on all rows,
     a 200-tree forest and a logistic model of up to 500 iterations.
     :meth:`compact` keeps the recipe but uses far fewer, shallower trees, for
-    interactive work and timed checks.
+    interactive work and timed checks. ``parallel_fits`` bounds how many
+    fold models are fitted at once from driver threads (1 fits everything
+    one after another).
     """
 
     seed: int = 42
@@ -74,6 +67,7 @@ class TrainingSettings:
     logistic: LogisticParams = field(default_factory=LogisticParams)
     blend: dict[str, float] = field(default_factory=lambda: dict(BLEND_WEIGHTS))
     positive_weight: float | None = None
+    parallel_fits: int = 5
 
     @classmethod
     def compact(cls) -> TrainingSettings:
@@ -157,10 +151,16 @@ def fold_boosters(prepared: DataFrame, settings: TrainingSettings):
     Returns (fold models, out-of-fold frame).
     """
     k = settings.folds
-    models = []
-    for f in range(1, k + 1):
-        models.append(fit_booster(prepared.where(F.col("FOLD") != f), settings.fold_booster))
+
+    def fit_fold(f: int):
+        model = fit_booster(prepared.where(F.col("FOLD") != f), settings.fold_booster)
         log.info("fold %d booster fitted", f)
+        return model
+
+    # Each fit is a driver-side loop of Spark jobs; fitting folds from several
+    # driver threads lets their jobs share the cluster instead of queueing.
+    with ThreadPoolExecutor(max_workers=max(1, settings.parallel_fits)) as pool:
+        models = list(pool.map(fit_fold, range(1, k + 1)))
     parts = [score_models(prepared.where(F.col("FOLD") == f), [m], ["OOF_SCORE"],
                           keep=[KEY, "FOLD"])
              for f, m in zip(range(1, k + 1), models)]
@@ -205,11 +205,21 @@ def train_all(train: DataFrame, test: DataFrame, features: list[str],
     require_finite(train, features)
     pos_w = positive_weight_value(train, LABEL, settings.positive_weight)
     prepared = prepare(train, features, settings, pos_w)
-    baselines, aucs, holdout_scores, n_holdout = holdout_baselines(prepared, features, settings)
-    fold_models, oof = fold_boosters(prepared, settings)
-    oof = oof.persist(StorageLevel.MEMORY_AND_DISK)
-    full_model = fit_booster(prepared, settings.full_booster)
+    # Baselines, fold boosters and the full booster only read the persisted
+    # frame, so with parallel_fits > 1 they are fitted side by side.
+    if settings.parallel_fits > 1:
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            baselines_done = pool.submit(holdout_baselines, prepared, features, settings)
+            full_done = pool.submit(fit_booster, prepared, settings.full_booster)
+            fold_models, oof = fold_boosters(prepared, settings)
+            baselines, aucs, holdout_scores, n_holdout = baselines_done.result()
+            full_model = full_done.result()
+    else:
+        baselines, aucs, holdout_scores, n_holdout = holdout_baselines(prepared, features, settings)
+        fold_models, oof = fold_boosters(prepared, settings)
+        full_model = fit_booster(prepared, settings.full_booster)
     log.info("full-data booster fitted")
+    oof = oof.persist(StorageLevel.MEMORY_AND_DISK)
     labelled = oof.join(train.select(KEY, LABEL), KEY)
     summary = fold_auc_summary(labelled, "FOLD", "OOF_SCORE", LABEL).orderBy("FOLD").collect()
     fold_aucs = [(r["FOLD"], r["FOLD_AUC"]) for r in summary]

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from creditlens.operators.metrics import roc_auc
 from creditlens.operators.models import BoostParams, ForestParams, LogisticParams
 from creditlens.plans.scoring_job import ScoringJob
-from creditlens.plans.training import BlendWeightError, TrainingSettings, check_blend_weights, score_test
+from creditlens.operators.export import BlendWeightError, check_blend_weights
+from creditlens.plans.training import TrainingSettings, score_test
 from creditlens.sources import artifacts, checkpoint
 from creditlens.streaming.scoring import run_scoring_stream, score_applicants
 
