@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -320,32 +321,45 @@ def required_columns_check_query(spark: SparkSession, base_dir: str) -> DataFram
                                        "PRESENT boolean, TYPE_OK boolean")
 
 
+def _per_table(spark: SparkSession, base_dir: str, fn) -> list:
+    """``fn(name, table)`` for every raw table, a few tables at a time.
+
+    The tables are independent, so their jobs run side by side from driver
+    threads; results come back in table order.
+    """
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return list(pool.map(lambda item: fn(*item), _tables(spark, base_dir).items()))
+
+
 def numeric_downcast_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bounds and narrowed type of every non-text column; stores narrowed tables."""
     root = fresh_dir(spark, "narrowed")
-    rows = []
-    for name, df in _tables(spark, base_dir).items():
+
+    def one(name: str, df: DataFrame) -> list[tuple]:
         profile = profile_table(df)
         checkpoint.write_checkpoint(narrow(df, narrowed_types(profile)), root, name)
-        rows += downcast_report(name, profile)
+        return downcast_report(name, profile)
+
+    rows = [r for part in _per_table(spark, base_dir, one) for r in part]
     return spark.createDataFrame(rows, DOWNCAST_SCHEMA)
 
 
 def table_footprint_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows, columns and logical bytes before and after narrowing, per table."""
-    rows = [footprint_row(name, profile_table(df))
-            for name, df in _tables(spark, base_dir).items()]
+    rows = _per_table(spark, base_dir, lambda name, df: footprint_row(name, profile_table(df)))
     return spark.createDataFrame(rows, FOOTPRINT_SCHEMA)
 
 
 def parquet_checkpoint_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store each raw table as a named checkpoint and verify the stored rows."""
     root = fresh_dir(spark, "checkpoints")
-    rows = []
-    for name, df in _tables(spark, base_dir).items():
+
+    def one(name: str, df: DataFrame) -> tuple:
         checkpoint.write_checkpoint(df, root, name)
         stored = checkpoint.read_checkpoint(spark, root, name)
-        rows.append((name, stored.count(), same_rows(df, stored)))
+        return (name, stored.count(), same_rows(df, stored))
+
+    rows = _per_table(spark, base_dir, one)
     return spark.createDataFrame(rows, "TABLE_NAME string, ROW_COUNT long, SAME_ROWS boolean")
 
 

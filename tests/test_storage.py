@@ -148,3 +148,20 @@ def _assert_rollups_close(got, expected):
         | (F.abs(F.col("a.INSTAL_PAYMENT_RATIO_MEAN") - F.col("b.INSTAL_PAYMENT_RATIO_MEAN")) > 1e-9)
         | (F.col("a.INSTAL_PAYMENT_DELAY_MAX") != F.col("b.INSTAL_PAYMENT_DELAY_MAX")))
     assert bad.count() == 0
+
+
+def test_raw_ingest_reads_csv_exports_and_skips_missing_tables(spark, sf0001):
+    from creditlens.plans.scoring_job import load_stored_tables, raw_ingest
+    from creditlens.sources.tables import RAW_TABLES
+    exports = _scratch()
+    present = [n for n in RAW_TABLES if n != "bureau_balance"]
+    for name in present:
+        (spark.read.parquet(f"{sf0001}/{name}.parquet").write.mode("overwrite")
+         .option("header", True).option("escape", '"').csv(f"{exports}/{name}.csv"))
+    root = _scratch()
+    report = {r[0]: r[1] for r in raw_ingest(spark, exports, root, fmt="csv")}
+    assert set(report) == set(present)
+    for name in present:
+        assert report[name] == spark.read.parquet(f"{sf0001}/{name}.parquet").count()
+    tables, missing = load_stored_tables(spark, root)
+    assert missing == ["bureau_balance"] and set(tables) == set(present)
