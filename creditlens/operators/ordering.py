@@ -15,7 +15,11 @@ moves every row into one or two tasks. Instead:
 
 The number of distinct groups must be bounded by the caller's shape (score
 series, feature columns, classes), which is what bounds the broadcast
-tables: at most ``groups x buckets`` rows.
+tables: at most ``groups x buckets`` rows. With a single group the constant
+group key is folded away by the optimizer, so the offsets of step 2 are a
+window over one table of at most ``buckets`` rows (Spark logs that window
+as unpartitioned); the row-level window of step 3 stays partitioned by
+bucket.
 """
 
 from __future__ import annotations
