@@ -18,7 +18,7 @@ from creditlens.plans.scoring_job import STAGES, ScoringJob
 from creditlens.plans.training import TrainingSettings
 
 
-def main(argv: list[str] | None = None) -> None:
+def main(argv: list[str] | None = None) -> ScoringJob:
     parser = argparse.ArgumentParser(prog="python -m creditlens", description=__doc__.splitlines()[0])
     parser.add_argument("--source", required=True, help="folder with the eight raw tables")
     parser.add_argument("--root", required=True, help="shared folder for the job's stored outputs")
@@ -38,8 +38,8 @@ def main(argv: list[str] | None = None) -> None:
     logging.getLogger("creditlens").info("stages run: %s", ", ".join(ran) or "none")
     if args.stop_after in (None, "export"):
         print(latest_submission(spark, job.root) or "")
-    spark.stop()
+    return job
 
 
 if __name__ == "__main__":
-    main()
+    main().spark.stop()

@@ -165,3 +165,13 @@ def test_raw_ingest_reads_csv_exports_and_skips_missing_tables(spark, sf0001):
         assert report[name] == spark.read.parquet(f"{sf0001}/{name}.parquet").count()
     tables, missing = load_stored_tables(spark, root)
     assert missing == ["bureau_balance"] and set(tables) == set(present)
+
+
+def test_command_line_runs_stages_and_resumes(spark, sf0001):
+    from creditlens.__main__ import main
+    root = f"{_scratch()}/job"
+    job = main(["--source", sf0001, "--root", root, "--compact", "--stop-after", "features"])
+    assert job.complete("ingest") and job.complete("features") and not job.complete("training")
+    train, test, features = job.matrices()
+    assert train.count() == spark.read.parquet(f"{sf0001}/application_train.parquet").count()
+    assert len(features) == len(train.columns) - 2 == len(test.columns) - 1
