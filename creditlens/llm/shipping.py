@@ -1,0 +1,28 @@
+"""Sends this package to the Python workers of a cluster."""
+
+from __future__ import annotations
+
+import tempfile
+import zipfile
+from pathlib import Path
+
+from pyspark.sql import SparkSession
+
+_sent: set[str] = set()
+
+
+def ship_package() -> None:
+    """Adds the package to the running application once, so that no node needs it installed.
+
+    Spark serves the archive from here to every executor.
+    """
+    context = SparkSession.active().sparkContext
+    if context.applicationId in _sent:
+        return
+    package = Path(__file__).parents[1]
+    archive = Path(tempfile.mkdtemp(prefix="creditlens-code-")) / f"{package.name}.zip"
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as out:
+        for source in sorted(package.rglob("*.py")):
+            out.write(source, source.relative_to(package.parent))
+    context.addPyFile(str(archive))
+    _sent.add(context.applicationId)
