@@ -13,7 +13,9 @@ All columns but the last form the index, which reads without the ids.
 
 from __future__ import annotations
 
+import re
 import zlib
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
@@ -26,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from creditlens.llm.shipping import ship_package
+from creditlens.llm.words import LOWER
 
 BLOCK = 1 << 16
 CHUNK = 1 << 18
@@ -33,19 +36,33 @@ CHUNK = 1 << 18
 
 _encoders: dict[str, WordEncoder] = {}
 
+_SEAM = re.compile(rb"(?=[!-&(-/:-@\[-`{}~])(?:(?<=[a-z])|(?<=\xC3[\x80-\x96\x98-\xB6\xB8-\xBF]))")
+"""Between a letter and ASCII punctuation other than an apostrophe."""
+
+_LETTERS = re.compile(rb"(?:[a-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])+")
+"""Words of Latin letters, accented ones included."""
+
 
 class WordEncoder:
     """Encodes texts word by word and remembers the words.
 
-    Right for tokenizers that drop white space and never join words across it.
+    Right for byte-level tokenizers that lower-case, drop white space, and never
+    join words across it or letters with the punctuation after them. Words are
+    looked up in lower case and without that punctuation, so few are new; those of
+    plain letters go straight to the merges. A text that may hold a special token,
+    such as <|endoftext|>, is only cut at its white space.
     """
 
-    KNOWN = 1 << 18
+    KNOWN = 1 << 19
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_str(definition)
+        self.merges = self.tokenizer.model
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.alphabet = {c: as_bytes(chr(c))[0][0] for c in range(0xC0, 0x100)}
         self.known: dict[bytes, bytes] = {}
 
     @classmethod
@@ -58,14 +75,19 @@ class WordEncoder:
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         for at in range(0, len(texts), 256):
-            words = [text.split() for text in texts[at:at + 256]]
+            words = [(text if b"<|" in text else _SEAM.sub(b" ", text.translate(LOWER))).split()
+                     for text in texts[at:at + 256]]
             new = set().union(*words).difference(self.known)
             if len(self.known) + len(new) > self.KNOWN:
                 self.known.clear()
                 new = set().union(*words)
-            order = list(new)
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in order], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(order, found))
+            plain = {w for w in new if _LETTERS.fullmatch(w)}
+            for word in plain:
+                tokens = self.merges.tokenize(word.decode().lower().translate(self.alphabet))
+                self.known[word] = array("I", [t.id for t in tokens]).tobytes()
+            other = list(new - plain)
+            found = self.tokenizer.encode_batch_fast([w.decode() for w in other], add_special_tokens=False)
+            self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(other, found))
             for own in words:
                 yield b"".join(map(self.known.__getitem__, own))
 
