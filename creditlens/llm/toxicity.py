@@ -24,7 +24,7 @@ from creditlens.llm.sampling import labelled_sample
 from creditlens.llm.shipping import ship_package
 from creditlens.llm.words import PUNCTUATION, mixed, word_spans
 
-SAMPLE = 10_000
+SAMPLE = 4_000
 """Most labelled documents that one fit reads."""
 
 STEM = 5
@@ -218,7 +218,7 @@ def toxicity(model: ToxicityModel, text: str | Column = "text") -> Column:
     """Score of a whole text and its toxic passages as a struct (score, spans).
 
     A span is (start, end) in characters and covers neighbouring words whose
-    probability is one half at least. Null counts as empty.
+    probability is above one half. Null counts as empty.
     """
     ship_package()
 
@@ -230,7 +230,7 @@ def toxicity(model: ToxicityModel, text: str | Column = "text") -> Column:
         hashes = np.concatenate([f[0] for f in found], axis=1) if found else None
         marginals = model.marginals(hashes, lengths) if lengths.sum() else np.empty(0)
         ends = np.cumsum(lengths)
-        spans = [_spans(t, f[1], f[2], marginals[end - n:end] >= 0.5)
+        spans = [_spans(t, f[1], f[2], marginals[end - n:end] > 0.5)
                  for t, f, n, end in zip(whole, found, lengths, ends)]
         return pd.DataFrame({"score": model.score(marginals, lengths), "spans": spans})
 
