@@ -32,6 +32,7 @@ from creditlens.operators.statistics import (
     collect_fill_values,
     fit_medians,
     fit_standard_scale,
+    require_finite,
 )
 from creditlens.sources.tables import KEY, LABEL
 
@@ -40,6 +41,9 @@ log = logging.getLogger(__name__)
 FEATURES_VECTOR = "__features"
 WEIGHT = "__weight"
 
+# Tasks in each step of an iterative fit.
+FIT_PARTITIONS = 4
+
 
 def assemble(df: DataFrame, features: list[str], out: str = FEATURES_VECTOR) -> DataFrame:
     """Pack feature columns into one vector column (NaN kept as NaN)."""
@@ -78,12 +82,17 @@ def score_models(df: DataFrame, models: list, names: list[str],
 
 @dataclass
 class BoostParams:
-    """Boosted-tree settings. Defaults are those of the fold-wise booster."""
+    """Boosted-tree settings. Defaults are those of the fold-wise booster.
+
+    Every node keeps at least 1 / ``max_leaves`` of the weight, which bounds the
+    leaves of a tree on any amount of data.
+    """
 
     max_iter: int = 1000
     step_size: float = 0.02
     max_depth: int = 8
     min_instances_per_node: int = 20
+    max_leaves: int = 64
     max_bins: int = 255
     subsampling_rate: float = 1.0
     seed: int = 42
@@ -93,8 +102,8 @@ class BoostParams:
             featuresCol=FEATURES_VECTOR, labelCol=label, maxIter=self.max_iter,
             stepSize=self.step_size, maxDepth=self.max_depth,
             minInstancesPerNode=self.min_instances_per_node, maxBins=self.max_bins,
-            subsamplingRate=self.subsampling_rate, seed=self.seed, cacheNodeIds=True,
-            checkpointInterval=10)
+            subsamplingRate=self.subsampling_rate, seed=self.seed,
+            minWeightFractionPerNode=1.0 / self.max_leaves)
         if weight:
             gbt.setWeightCol(weight)
         return gbt
@@ -159,18 +168,18 @@ class FittedBaseline:
         return score_models(self.prepare(df), [self.model], [out], keep)
 
 
-def training_partitions(rows: int, rows_per_partition: int = 250_000) -> int:
-    """Partitions for an iterative fit: about ``rows_per_partition`` rows each.
+def steady_rows(rows: DataFrame, partitions: int = FIT_PARTITIONS, key: str = KEY) -> DataFrame:
+    """Deals rows out by key and sorts them, so that a fit sees the same order however they arrive.
 
-    Iterative learners run several Spark jobs per iteration; on small data
-    the per-task overhead dominates, on large data the rows must spread over
-    the cluster. Sizing by row count serves both.
+    Learners sum and sample in the order of rows within partitions. With a
+    fixed number of partitions, a seed gives the same model again.
     """
-    return max(1, -(-rows // rows_per_partition))
+    return rows.repartition(partitions, key).sortWithinPartitions(key)
 
 
 def fit_logistic(train: DataFrame, features: list[str], params: LogisticParams | None = None,
-                 label: str = LABEL, medians: dict[str, float] | None = None) -> FittedBaseline:
+                 label: str = LABEL, medians: dict[str, float] | None = None,
+                 partitions: int = FIT_PARTITIONS) -> FittedBaseline:
     """Balanced, L2-penalised logistic regression on imputed, scaled features.
 
     Minimises sum_i w_i log-loss_i + (1 / 2C) |b|^2 with balanced weights and
@@ -178,6 +187,7 @@ def fit_logistic(train: DataFrame, features: list[str], params: LogisticParams |
     total weight, so regParam = 1 / (C x total weight).
     """
     params = params or LogisticParams()
+    require_finite(train, features)
     if medians is None:
         medians = collect_fill_values(fit_medians(train, features), "MEDIAN")
     kept = [c for c in features if c in medians]
@@ -186,8 +196,8 @@ def fit_logistic(train: DataFrame, features: list[str], params: LogisticParams |
               for r in fit_standard_scale(filled, kept).collect()}
     weighted, total_weight = with_balanced_weight(train, label)
     base = FittedBaseline("LogisticRegression", list(features), medians, scales)
-    prepared = base.prepare(weighted).select(FEATURES_VECTOR, label, WEIGHT) \
-        .repartition(training_partitions(total_weight)).persist(StorageLevel.MEMORY_AND_DISK)
+    prepared = steady_rows(base.prepare(weighted).select(KEY, FEATURES_VECTOR, label, WEIGHT),
+                           partitions).persist(StorageLevel.MEMORY_AND_DISK)
     lr = LogisticRegression(
         featuresCol=FEATURES_VECTOR, labelCol=label, weightCol=WEIGHT,
         maxIter=params.max_iter, tol=params.tol, elasticNetParam=0.0,
@@ -205,15 +215,17 @@ def logistic_coefficients(fit: FittedBaseline) -> list[tuple[str, float]]:
 
 
 def fit_forest(train: DataFrame, features: list[str], params: ForestParams | None = None,
-               label: str = LABEL, medians: dict[str, float] | None = None) -> FittedBaseline:
+               label: str = LABEL, medians: dict[str, float] | None = None,
+               partitions: int = FIT_PARTITIONS) -> FittedBaseline:
     """Balanced random forest on median-imputed features."""
     params = params or ForestParams()
+    require_finite(train, features)
     if medians is None:
         medians = collect_fill_values(fit_medians(train, features), "MEDIAN")
-    weighted, n = with_balanced_weight(train, label)
+    weighted, _ = with_balanced_weight(train, label)
     base = FittedBaseline("RandomForest", list(features), medians)
-    prepared = base.prepare(weighted).select(FEATURES_VECTOR, label, WEIGHT) \
-        .repartition(training_partitions(n)).persist(StorageLevel.MEMORY_AND_DISK)
+    prepared = steady_rows(base.prepare(weighted).select(KEY, FEATURES_VECTOR, label, WEIGHT),
+                           partitions).persist(StorageLevel.MEMORY_AND_DISK)
     rf = RandomForestClassifier(
         featuresCol=FEATURES_VECTOR, labelCol=label, weightCol=WEIGHT,
         numTrees=params.num_trees, maxDepth=params.max_depth,

@@ -16,6 +16,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from creditlens.functions import missing_as_null
 from creditlens.operators.ordering import running_totals
@@ -178,3 +179,33 @@ def describe_column(df: DataFrame, column: str, exact: bool = True,
                                 F.col("__q")[2].alias("P75"))
     return joined.select(
         F.col("SCORE_COUNT").cast("long"), "MEAN", "STD", "MIN", "P25", "P50", "P75", "MAX")
+
+
+def infinite_counts(matrix: DataFrame, features: list[str]) -> DataFrame:
+    """(FEATURE_NAME, INFINITE_COUNT) of +/-infinity per feature, one pass."""
+    inf = float("inf")
+    aggs = []
+    for c in features:
+        dtype = matrix.schema[c].dataType
+        if isinstance(dtype, (T.DoubleType, T.FloatType)):
+            aggs.append(F.count_if(F.abs(F.col(c)) == F.lit(inf)).alias(c))
+        else:
+            aggs.append(F.lit(0).cast("long").alias(c))
+    row = matrix.agg(*aggs)
+    pairs = F.array(*[F.struct(F.lit(c).alias("FEATURE_NAME"),
+                               F.col(f"`{c}`").cast("long").alias("INFINITE_COUNT"))
+                      for c in features])
+    return row.select(F.explode(pairs).alias("p")).select("p.*")
+
+
+class InfiniteFeatureError(ValueError):
+    """A feature holds +/-infinity; models are not fitted on it."""
+
+
+def require_finite(matrix: DataFrame, features: list[str]) -> None:
+    """Refuse to go on while any feature holds an infinite value."""
+    bad = [(r["FEATURE_NAME"], r["INFINITE_COUNT"])
+           for r in infinite_counts(matrix, features).collect() if r["INFINITE_COUNT"] > 0]
+    if bad:
+        raise InfiniteFeatureError(
+            "infinite values in features: " + ", ".join(f"{c} ({n} rows)" for c, n in bad))

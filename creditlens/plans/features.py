@@ -13,7 +13,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from creditlens.functions import (
     days_to_years,
@@ -146,8 +145,8 @@ def build_features(train: DataFrame, test: DataFrame, tables: dict[str, DataFram
             for c in absent_in_test})
     filled = fill_zero(encoded, features).select(_SPLIT, LABEL, KEY, *features)
     train_m = filled.where(F.col(_SPLIT)).select(
-        *features, F.col(LABEL).cast(train.schema[LABEL].dataType).alias(LABEL), KEY)
-    test_m = filled.where(~F.col(_SPLIT)).select(*features, KEY)
+        *features, F.col(LABEL).cast(train.schema[LABEL].dataType).alias(LABEL), F.col(KEY).cast("long").alias(KEY))
+    test_m = filled.where(~F.col(_SPLIT)).select(*features, F.col(KEY).cast("long").alias(KEY))
     return FeatureMatrices(train_m, test_m, features, vocabulary, text_cols, filled)
 
 
@@ -165,37 +164,7 @@ def applicant_feature_rows(app: DataFrame, rollups: list[tuple[str, DataFrame]],
     text_cols = [c for c in features if c in sizes]
     feats = application_features(app)
     app_cols = [c for c in features if c in feats.columns and c not in HISTORY_COLUMNS]
-    enriched = left_enrich(feats.select(KEY, *app_cols), rollups)
+    enriched = left_enrich(feats.select(F.col(KEY).cast("long").alias(KEY), *app_cols), rollups)
     encoded = label_encode(enriched, vocabulary, text_cols, null_token, sizes)
     aligned = align_columns(encoded, features + [KEY])
     return fill_zero(aligned, features)
-
-
-def infinite_counts(matrix: DataFrame, features: list[str]) -> DataFrame:
-    """(FEATURE_NAME, INFINITE_COUNT) of +/-infinity per feature, one pass."""
-    inf = float("inf")
-    aggs = []
-    for c in features:
-        dtype = matrix.schema[c].dataType
-        if isinstance(dtype, (T.DoubleType, T.FloatType)):
-            aggs.append(F.count_if(F.abs(F.col(c)) == F.lit(inf)).alias(c))
-        else:
-            aggs.append(F.lit(0).cast("long").alias(c))
-    row = matrix.agg(*aggs)
-    pairs = F.array(*[F.struct(F.lit(c).alias("FEATURE_NAME"),
-                               F.col(f"`{c}`").cast("long").alias("INFINITE_COUNT"))
-                      for c in features])
-    return row.select(F.explode(pairs).alias("p")).select("p.*")
-
-
-class InfiniteFeatureError(ValueError):
-    """A feature holds +/-infinity; models are not fitted on it."""
-
-
-def require_finite(matrix: DataFrame, features: list[str]) -> None:
-    """Refuse to go on while any feature holds an infinite value."""
-    bad = [(r["FEATURE_NAME"], r["INFINITE_COUNT"])
-           for r in infinite_counts(matrix, features).collect() if r["INFINITE_COUNT"] > 0]
-    if bad:
-        raise InfiniteFeatureError(
-            "infinite values in features: " + ", ".join(f"{c} ({n} rows)" for c, n in bad))

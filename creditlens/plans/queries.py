@@ -44,6 +44,7 @@ from creditlens.operators.sampling import (
     stratified_split,
 )
 from creditlens.operators.statistics import (
+    infinite_counts,
     apply_fill,
     collect_fill_values,
     fit_approx_medians,
@@ -55,7 +56,6 @@ from creditlens.plans.features import (
     applicant_history_profile,
     application_features,
     build_features,
-    infinite_counts,
 )
 from creditlens.plans.scoring_job import ScoringJob, evaluation_summary, raw_ingest
 from creditlens.plans.training import TrainingSettings, score_test
@@ -485,7 +485,7 @@ def run_artifacts_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reload the stored run in a new session and rescore the test matrix."""
     job = _job_through(spark, base_dir, "training")
     fresh = spark.newSession()
-    run = artifacts.load_run(fresh, job.root, job.run_name)
+    run = artifacts.load_run(fresh, job.root, job.stored_run_name)
     test = checkpoint.read_checkpoint(fresh, job.feature_root, "test_features")
     _, rescored = score_test(test, run.features, run.fold_models, run.full_model, run.blend)
     return (run.test_scores.select(KEY, F.col("FINAL").alias("SCORE_SAVED"))

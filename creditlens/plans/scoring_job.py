@@ -2,14 +2,17 @@
 
 Stages run in order and each stores its output under the job root:
 
-1. ``ingest``     raw tables, numerically narrowed  -> ``raw/<table>``
-2. ``features``   vocabulary, train and test matrix -> ``features/...``
-3. ``training``   models, scores, weights and AUCs  -> ``runs/<run name>``
-4. ``evaluation`` ROC, F1 sweep, report, histograms -> ``evaluation/...``
+1. ``ingest``     raw tables, numerically narrowed  -> ``raw-<digest>/<table>``
+2. ``features``   vocabulary, train and test matrix -> ``features-<digest>/...``
+3. ``training``   models, scores, weights and AUCs  -> a run named ``<run name>-<digest>``
+4. ``evaluation`` ROC, F1 sweep, report, histograms -> ``evaluation-<digest>/...``
 5. ``export``     validated submission CSV          -> ``submission``
 
-A stage whose stored outputs are all complete is skipped; a missing or
-half-written output is rebuilt from the stored outputs of earlier stages.
+Outputs are stored under a digest of what they come from: the source files,
+then the settings too. A stage whose outputs for these are all complete is
+skipped; a missing or half-written one is rebuilt from the stored outputs of
+earlier stages. Other files, tables or settings have other digests, so nothing
+stale is ever read, and a change back finds the earlier outputs again.
 Every output is written as a new version that counts only once complete
 (see :mod:`creditlens.sources.checkpoint`), so a stop at any point - even
 inside a write - leaves earlier outputs intact and never a partial table.
@@ -17,9 +20,11 @@ inside a write - leaves earlier outputs intact and never a partial table.
 
 from __future__ import annotations
 
+import hashlib
+import json
 import logging
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -37,10 +42,10 @@ from creditlens.operators.join import attach_by_key
 from creditlens.operators.rollup import ROLLUPS
 from creditlens.plans.features import build_features
 from creditlens.plans.training import TrainingSettings, train_all
-from creditlens.sources import artifacts, checkpoint
+from creditlens.sources import artifacts, checkpoint, fs
 from creditlens.sources.downcast import footprint_row, narrow, narrowed_types, profile_table
 from creditlens.sources.tables import KEY, LABEL, RAW_TABLES, load_catalog, require_columns, \
-    text_columns
+    table_path, text_columns
 
 log = logging.getLogger(__name__)
 
@@ -53,10 +58,11 @@ SUBMISSION_SERIES = {"ensemble": "FINAL", "lgb": "TEST_BOOSTED_FOLDS", "xgb": "T
 
 def raw_ingest(spark: SparkSession, source_dir: str, root: str,
                names: list[str] | None = None, fmt: str = "parquet",
-               parallel: int = 4) -> list[tuple[str, int, int]]:
+               parallel: int = 4, resume: bool = False) -> list[tuple[str, int, int]]:
     """Load, narrow and checkpoint each raw table; skip missing ones.
 
-    A table whose checkpoint is already complete is not rewritten. Tables
+    An earlier copy of a table is replaced; with ``resume`` a complete one
+    stays, which is right if it comes from the same source. Tables
     are independent, so up to ``parallel`` of them are processed at once
     from driver threads. Returns (TABLE_NAME, ROW_COUNT, COLUMN_COUNT) per
     loaded table, in load order, and logs the logical size saved.
@@ -65,7 +71,7 @@ def raw_ingest(spark: SparkSession, source_dir: str, root: str,
 
     def ingest_one(item: tuple[str, DataFrame]) -> tuple[str, int, int]:
         name, df = item
-        stored = checkpoint.read_checkpoint(spark, root, name)
+        stored = checkpoint.read_checkpoint(spark, root, name) if resume else None
         if stored is not None:
             return (name, stored.count(), len(stored.columns))
         profile = profile_table(df)
@@ -96,6 +102,10 @@ def load_stored_tables(spark: SparkSession, root: str,
     return tables, missing
 
 
+def _digest(value) -> str:
+    return hashlib.sha256(json.dumps(value, sort_keys=True, default=str).encode()).hexdigest()[:12]
+
+
 @dataclass
 class ScoringJob:
     """One scoring run rooted at ``root``; restartable from its checkpoints."""
@@ -108,17 +118,37 @@ class ScoringJob:
     use: str = "ensemble"
     source_format: str = "parquet"
 
+    def __post_init__(self) -> None:
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Look at the source files and settings again; names all outputs by them."""
+        files = [fs.file_details(self.spark, table_path(self.source_dir, name, self.source_format))
+                 for name in RAW_TABLES]
+        settings = {k: v for k, v in asdict(self.settings).items() if k != "parallel_fits"}
+        self._source = _digest(files)
+        self._run = _digest([files, settings])
+
     @property
     def raw_root(self) -> str:
-        return f"{self.root}/raw"
+        return f"{self.root}/raw-{self._source}"
 
     @property
     def feature_root(self) -> str:
-        return f"{self.root}/features"
+        return f"{self.root}/features-{self._source}"
+
+    @property
+    def stored_run_name(self) -> str:
+        return f"{self.run_name}-{self._run}"
 
     @property
     def evaluation_root(self) -> str:
-        return f"{self.root}/evaluation"
+        return f"{self.root}/evaluation-{self._run}"
+
+    @property
+    def _export_mark(self) -> tuple[str, str]:
+        """File that says what the latest submission holds, and what it has to say now."""
+        return f"{self.root}/submission.source", f"{self.stored_run_name} {self.use}"
 
     # -- completeness -------------------------------------------------------
     def complete(self, stage: str) -> bool:
@@ -129,16 +159,18 @@ class ScoringJob:
             return all(checkpoint.is_complete(s, self.feature_root, n)
                        for n in ("vocabulary", "train_features", "test_features"))
         if stage == "training":
-            return artifacts.has_run(s, self.root, self.run_name)
+            return artifacts.has_run(s, self.root, self.stored_run_name)
         if stage == "evaluation":
             return checkpoint.is_complete(s, self.evaluation_root, "_manifest")
         if stage == "export":
-            return latest_submission(s, self.root) is not None
+            path, wanted = self._export_mark
+            return latest_submission(s, self.root) is not None and (fs.read_text(s, path) or "").strip() == wanted
         raise ValueError(f"unknown stage {stage}")
 
     # -- stages ---------------------------------------------------------------
     def ingest(self) -> None:
-        report = raw_ingest(self.spark, self.source_dir, self.raw_root, fmt=self.source_format)
+        require_columns(load_catalog(self.spark, self.source_dir, fmt=self.source_format)[0])
+        report = raw_ingest(self.spark, self.source_dir, self.raw_root, fmt=self.source_format, resume=True)
         manifest = self.spark.createDataFrame(report, "TABLE_NAME string, ROW_COUNT long, "
                                                       "COLUMN_COUNT int")
         checkpoint.write_checkpoint(manifest.coalesce(1), self.raw_root, "_manifest")
@@ -168,13 +200,14 @@ class ScoringJob:
         m.combined.unpersist()
 
     def as_ingested(self, df: DataFrame, table: str) -> DataFrame:
-        """``df`` with the column types ingest gave ``table`` (narrowed types).
+        """``df`` with fractions rounded as ingest has rounded those of ``table``.
 
-        New rows are scored with the same numeric precision the run was
-        trained and scored with.
+        New rows are scored with the precision the run was trained with.
+        Integers stay as wide as they come, since new values may lie outside
+        the range that the stored table was narrowed to.
         """
         stored = checkpoint.read_checkpoint(self.spark, self.raw_root, table)
-        types = {f.name: f.dataType for f in stored.schema.fields}
+        types = {f.name: f.dataType for f in stored.schema.fields if f.dataType.typeName() in ("float", "double")}
         return df.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c)
                            for c in df.columns])
 
@@ -207,7 +240,7 @@ class ScoringJob:
         train, test, features = self.matrices()
         run = train_all(train, test, features, self.settings)
         vocab = checkpoint.read_checkpoint(self.spark, self.feature_root, "vocabulary")
-        artifacts.save_run(self.spark, run, vocab, self.root, self.run_name)
+        artifacts.save_run(self.spark, run, vocab, self.root, self.stored_run_name)
         run.release()
 
     def evaluation(self) -> None:
@@ -221,13 +254,15 @@ class ScoringJob:
         run = self.load_run()
         chosen = select_predictions(run.test_scores, self.use, SUBMISSION_SERIES)
         write_submission(chosen, self.root)
+        fs.write_text(self.spark, *self._export_mark)
 
     # -- driving ----------------------------------------------------------
     def load_run(self) -> artifacts.StoredRun:
-        return artifacts.load_run(self.spark, self.root, self.run_name)
+        return artifacts.load_run(self.spark, self.root, self.stored_run_name)
 
     def run(self, stop_after: str | None = None) -> list[str]:
-        """Run every stage not yet complete, in order; returns stages run."""
+        """Run every stage not yet complete for the source as it is now, in order; returns stages run."""
+        self.refresh()
         ran = []
         for stage in STAGES:
             if not self.complete(stage):

@@ -21,6 +21,7 @@ from creditlens.operators.export import check_blend_weights
 from creditlens.operators.metrics import fold_auc_summary, roc_auc
 from creditlens.operators.models import (
     FEATURES_VECTOR,
+    FIT_PARTITIONS,
     BoostParams,
     FittedBaseline,
     ForestParams,
@@ -30,12 +31,11 @@ from creditlens.operators.models import (
     fit_forest,
     fit_logistic,
     score_models,
-    training_partitions,
+    steady_rows,
     with_positive_weight,
 )
 from creditlens.operators.sampling import positive_weight_value, stratified_assignments
-from creditlens.operators.statistics import collect_fill_values, fit_medians
-from creditlens.plans.features import require_finite
+from creditlens.operators.statistics import collect_fill_values, fit_medians, require_finite
 from creditlens.sources.tables import KEY, LABEL
 
 log = logging.getLogger(__name__)
@@ -54,7 +54,9 @@ class TrainingSettings:
     :meth:`compact` keeps the recipe but uses far fewer, shallower trees, for
     interactive work and timed checks. ``parallel_fits`` bounds how many
     fold models are fitted at once from driver threads (1 fits everything
-    one after another).
+    one after another). ``fit_partitions`` is the number of tasks of each step
+    of a fit: about one for every quarter of a million training rows. The same
+    number gives the same models on any cluster.
     """
 
     seed: int = 42
@@ -62,12 +64,13 @@ class TrainingSettings:
     holdout: float = 0.2
     fold_booster: BoostParams = field(default_factory=BoostParams)
     full_booster: BoostParams = field(default_factory=lambda: BoostParams(
-        max_iter=600, step_size=0.05, max_depth=6, min_instances_per_node=1))
+        max_iter=600, step_size=0.05, max_depth=6, min_instances_per_node=1, max_leaves=64))
     forest: ForestParams = field(default_factory=ForestParams)
     logistic: LogisticParams = field(default_factory=LogisticParams)
     blend: dict[str, float] = field(default_factory=lambda: dict(BLEND_WEIGHTS))
     positive_weight: float | None = None
     parallel_fits: int = 5
+    fit_partitions: int = FIT_PARTITIONS
 
     @classmethod
     def compact(cls) -> TrainingSettings:
@@ -111,17 +114,15 @@ def prepare(train: DataFrame, features: list[str], settings: TrainingSettings,
     """The persisted fitting frame: features, label, holdout flag, fold, weight.
 
     Holdout and folds come from one seeded rank per class; the frame is
-    repartitioned by row count (see :func:`training_partitions`) and kept in
+    put in a steady order (see :func:`steady_rows`) and kept in
     memory and on disk for the many passes the learners make. Losing an
     executor only recomputes its blocks from the stored feature matrix.
     """
-    rows = train.count()
     assigned = stratified_assignments(train.select(KEY, LABEL, *features),
                                       holdout=settings.holdout, k=settings.folds,
                                       seed=settings.seed)
     weighted = with_positive_weight(assigned, positive_weight)
-    return (assemble(weighted, features).repartition(training_partitions(rows))
-            .persist(StorageLevel.MEMORY_AND_DISK))
+    return steady_rows(assemble(weighted, features), settings.fit_partitions).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def holdout_baselines(prepared: DataFrame, features: list[str],
@@ -133,8 +134,9 @@ def holdout_baselines(prepared: DataFrame, features: list[str],
     medians = collect_fill_values(fit_medians(fit_part, features), "MEDIAN")
     models = {
         "LogisticRegression": fit_logistic(fit_part, features, settings.logistic,
-                                           medians=medians),
-        "RandomForest": fit_forest(fit_part, features, settings.forest, medians=medians),
+                                           medians=medians, partitions=settings.fit_partitions),
+        "RandomForest": fit_forest(fit_part, features, settings.forest, medians=medians,
+                                   partitions=settings.fit_partitions),
     }
     scores, aucs = {}, {}
     for name, model in models.items():

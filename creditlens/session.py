@@ -38,8 +38,8 @@ def local_session(app_name: str = "creditlens", cores: str = "*",
 def work_root(spark: SparkSession) -> str:
     """The shared folder this library writes its tables under.
 
-    Taken from ``spark.checkpoint.dir`` when the cluster sets it; otherwise
-    a new local folder is made once per session and also registered as the
+    Taken from ``spark.checkpoint.dir``, without which a cluster is refused;
+    with a local master a new local folder is made once per session and also registered as the
     checkpoint directory, as tests and local runs need.
     """
     known = spark.conf.get(_WORK_KEY, None)
@@ -47,6 +47,8 @@ def work_root(spark: SparkSession) -> str:
         return known
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="creditlens-")
         spark.sparkContext.setCheckpointDir(root)
     elif spark.sparkContext.getCheckpointDir() is None:

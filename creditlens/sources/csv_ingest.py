@@ -3,7 +3,7 @@
 Fields are read as text (splittable, one pass), the usual missing-value
 tokens become NULL, and each column's type is decided from its present
 values in a single aggregate over all columns: long when every value is an
-integer literal, else double when every value is a number, else boolean
+integer literal that a long can hold, else double when every value is a number, else boolean
 only for true/false spellings, else string. ``Y``/``N`` stay text. With an
 explicit schema that pass is skipped.
 """
@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 NULL_TOKENS = ["NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "-NaN", "-nan", "None",
                "<NA>", "#N/A", "#NA"]
 
-_INTEGER = r"^[+-]?[0-9]{1,18}$"
+_INTEGER = r"^[+-]?[0-9]+$"
 _NUMBER = (r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
            r"|inf|Inf|INF|infinity|Infinity)$")
 _BOOLEAN = r"^(true|false|True|False|TRUE|FALSE)$"
@@ -39,7 +39,8 @@ def infer_types(text: DataFrame) -> dict[str, T.DataType]:
     for c in text.columns:
         x = F.col(f"`{c}`")
         for kind, pattern in (("i", _INTEGER), ("n", _NUMBER), ("b", _BOOLEAN)):
-            aggs.append(F.coalesce(F.bool_and(x.isNull() | x.rlike(pattern)), F.lit(True))
+            fits = x.rlike(pattern) & (x.try_cast("long").isNotNull() if kind == "i" else F.lit(True))
+            aggs.append(F.coalesce(F.bool_and(x.isNull() | fits), F.lit(True))
                         .alias(f"{kind}::{c}"))
         aggs.append(F.count(x).alias(f"c::{c}"))
     row = text.agg(*aggs).first().asDict()

@@ -60,3 +60,15 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 def is_file(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_and_path(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
+
+
+def file_details(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Path, size and time of change of every file at or under ``path``; none if it does not exist."""
+    fs, p = _fs_and_path(spark, path)
+    found = []
+    if fs.exists(p):
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            status = files.next()
+            found.append((str(status.getPath()), int(status.getLen()), int(status.getModificationTime())))
+    return sorted(found)

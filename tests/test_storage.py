@@ -63,6 +63,7 @@ def test_csv_round_trip_keeps_text_and_types(spark):
         '2,1,N,Café – bar,,NA,false',
         '3,0,Y, padded ,7,-0.5,',
         '4,,N,NULL,1.0E7,inf,True',
+        '1234567890123456789,0,N,x,1,1,true',
     ]
     with open(f"{folder}/part.csv", "w", encoding="utf-8") as f:
         f.write("\n".join(lines) + "\n")

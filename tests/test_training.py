@@ -4,6 +4,7 @@ stored runs, batch and stream scoring."""
 from __future__ import annotations
 
 import tempfile
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -77,7 +78,7 @@ def test_out_of_fold_scores_one_per_training_row(spark, job):
 
 def test_reloaded_run_scores_identically(spark, job):
     fresh = spark.newSession()
-    run = artifacts.load_run(fresh, job.root, job.run_name)
+    run = artifacts.load_run(fresh, job.root, job.stored_run_name)
     test = checkpoint.read_checkpoint(fresh, job.feature_root, "test_features")
     _, rescored = score_test(test, run.features, run.fold_models, run.full_model, run.blend)
     joined = rescored.join(run.test_scores.select("SK_ID_CURR", F.col("FINAL").alias("SAVED")),
@@ -124,3 +125,27 @@ def test_scoring_stream_restart_scores_each_applicant_once(spark, job, sf001):
     assert final.count() == test.count() == final.select("SK_ID_CURR").distinct().count()
     saved = job.load_run().test_scores.select("SK_ID_CURR", "FINAL")
     assert final.join(saved, "SK_ID_CURR").where(F.abs(F.col("TARGET") - F.col("FINAL")) > 1e-9).count() == 0
+
+
+def test_new_applicants_may_lie_outside_the_stored_ranges(spark, job, sf001):
+    """Ages and ids beyond those of the ingested tables get scores, keyed by long ids."""
+    app = spark.read.parquet(f"{sf001}/application_test.parquet").limit(2)
+    wide = app.withColumn("DAYS_BIRTH", F.lit(-33000).cast("long")).withColumn(
+        "SK_ID_CURR", F.col("SK_ID_CURR") + F.lit(3_000_000_000))
+    scored = score_applicants(spark, job, wide)
+    assert dict(scored.dtypes) == {"SK_ID_CURR": "bigint", "SCORE": "double"}
+    assert all(0 <= r["SCORE"] <= 1 for r in scored.collect()) and scored.count() == 2
+
+
+def test_changed_series_exports_again_without_training(spark, job):
+    other = ScoringJob(spark, job.source_dir, job.root, job.settings, use="lgb")
+    assert other.run() == ["export"]
+    expected = {r["SK_ID_CURR"]: r["TEST_BOOSTED_FOLDS"] for r in other.load_run().test_scores.collect()}
+    got = {r["SK_ID_CURR"]: r["TARGET"] for r in other.submission().collect()}
+    assert got.keys() == expected.keys() and all(abs(got[k] - expected[k]) < 1e-9 for k in got)
+    assert other.run() == []
+
+
+def test_changed_settings_start_a_new_run(spark, job):
+    other = ScoringJob(spark, job.source_dir, job.root, replace(job.settings, seed=7))
+    assert other.complete("features") and not other.complete("training")
