@@ -158,3 +158,20 @@ def history_rollups(tables: dict[str, DataFrame]) -> list[tuple[str, DataFrame]]
     if missing:
         raise KeyError("history tables missing: " + ", ".join(missing))
     return [(name, fn(tables[name])) for name, fn in ROLLUPS.items()]
+
+
+def bureau_month_rollup(bureau: DataFrame, months: DataFrame) -> DataFrame:
+    """Monthly history of each applicant's credits at other lenders.
+
+    Months are first summed up per credit, so the join with ``bureau`` moves one
+    row per credit. Months of unknown credits and credits without an applicant
+    are left out. BB_OVERDUE_RATE is the share of all months with status 1 to 5,
+    BB_WORST_STATUS the greatest of the statuses 0 to 5.
+    """
+    status = F.when(F.col("STATUS").isin(*"012345"), F.col("STATUS").cast("int"))
+    credits = months.groupBy("SK_ID_BUREAU").agg(
+        F.count("*").alias("n"), F.count_if(status > 0).alias("overdue"), F.max(status).alias("worst"))
+    return (bureau.where("SK_ID_CURR is not null").select("SK_ID_BUREAU", "SK_ID_CURR").join(credits, "SK_ID_BUREAU")
+            .groupBy(F.col("SK_ID_CURR").cast("long").alias("SK_ID_CURR")).agg(
+                F.count("*").alias("BB_CREDIT_COUNT"), F.sum("n").alias("BB_MONTH_COUNT"),
+                (F.sum("overdue") / F.sum("n")).alias("BB_OVERDUE_RATE"), F.max("worst").alias("BB_WORST_STATUS")))

@@ -37,6 +37,7 @@ from creditlens.operators.models import (
     fit_logistic,
     logistic_coefficients,
 )
+from creditlens.operators.rollup import bureau_month_rollup
 from creditlens.operators.sampling import (
     balanced_weights,
     positive_weight,
@@ -210,6 +211,11 @@ def bureau_rollup_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return rollup.bureau_rollup(load_table(spark, base_dir, "bureau"))
 
 
+def bureau_month_rollup_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Months, overdue share and worst status of each applicant's credits elsewhere."""
+    return bureau_month_rollup(load_table(spark, base_dir, "bureau"), load_table(spark, base_dir, "bureau_balance"))
+
+
 def previous_rollup_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return rollup.previous_rollup(load_table(spark, base_dir, "previous_application"))
 
