@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from creditlens.operators.ordering import positions
+from creditlens.session import work_root
 
 # Text used for a missing value in the code table. Missing is a category of
 # its own and sorts among the other values by this spelling.
@@ -32,7 +33,7 @@ def _long_text(df: DataFrame, columns: Sequence[str], null_token: str) -> DataFr
 
 
 def pooled_vocabulary(frames: Sequence[DataFrame], columns: Sequence[str],
-                      null_token: str = NULL_TOKEN) -> DataFrame:
+                      null_token: str = NULL_TOKEN, ranges: int | None = None) -> DataFrame:
     """Code table of every text column over several frames together.
 
     One row per (COLUMN_NAME, VALUE) with CODE = 0-based rank of VALUE among
@@ -40,9 +41,11 @@ def pooled_vocabulary(frames: Sequence[DataFrame], columns: Sequence[str],
     by UTF-8 bytes, which is the same order). Case, spaces and accents keep
     values apart. A frame lacking a column contributes nothing to it.
 
-    Distinct values are found with a partially aggregated group-by and then
-    ranked within ordered code-point buckets with broadcast offsets
-    (:func:`code_point_bucket`), so no task holds all values of a column.
+    Distinct values are found with a partially aggregated group-by, dealt into
+    ranges of about equal size and stored. Ranks are counted within a range
+    and start where the ranges before it end, so no task holds all values of
+    a column, even if they begin alike. Spark chooses the number of ranges by
+    the size of the table unless ``ranges`` is given.
     """
     parts = []
     for df in frames:
@@ -52,26 +55,14 @@ def pooled_vocabulary(frames: Sequence[DataFrame], columns: Sequence[str],
     long = parts[0]
     for p in parts[1:]:
         long = long.unionByName(p)
-    distinct = long.distinct()
-    ranked = positions(distinct, ["COLUMN_NAME"], code_point_bucket(F.col("VALUE")), ["VALUE"],
-                       "__pos")
+    order = ["COLUMN_NAME", "VALUE"]
+    work_root(long.sparkSession)
+    ranged = (long.distinct().repartitionByRange(*([ranges] if ranges else []), *order)
+              .withColumn("__range", F.spark_partition_id()).checkpoint())
+    ranked = positions(ranged, ["COLUMN_NAME"], F.col("__range"), ["VALUE"], "__pos")
     return ranked.select("COLUMN_NAME", "VALUE", (F.col("__pos") - 1).cast("int").alias("CODE"))
 
 
-def code_point_bucket(value: Column) -> Column:
-    """An ordered bucket of a string: its first two code points.
-
-    Strings compare by code points, so (first, second) - with a missing
-    second code point below every real one - never decreases as the string
-    increases. Ranking within such buckets spreads a column's distinct values
-    over many tasks instead of one.
-    """
-    first = F.ascii(F.substring(value, 1, 1)).cast("long")
-    second = F.when(F.length(value) >= 2, F.ascii(F.substring(value, 2, 1)).cast("long") + 1) \
-        .otherwise(F.lit(0).cast("long"))
-    return first * F.lit(0x110001) + second
-
-
 def vocabulary_sizes(vocabulary: DataFrame) -> dict[str, int]:
     """Distinct value count per column (one small row per column)."""
     return {r["COLUMN_NAME"]: int(r["n"]) for r in

@@ -59,41 +59,26 @@ def roc_auc(df: DataFrame, group_cols: Sequence[str] = (), score_col: str = "SCO
 
 
 def approx_roc_auc(df: DataFrame, group_cols: Sequence[str] = (), score_col: str = "SCORE",
-                   label_col: str = "TARGET", n_bins: int = 1000, tolerance: float = 0.002,
+                   label_col: str = "TARGET", n_bins: int = 1000,
                    out: str = "AUC_APPROX") -> DataFrame:
-    """ROC AUC from quantile bins, within ``tolerance`` of the exact value.
-
-    Scores are cut into about ``n_bins`` equal-mass bins; pairs in different
-    bins are ordered exactly and pairs inside a bin count half. Misordering
-    is only possible inside a bin holding more than one distinct score, so
-    the error is at most half of those pairs' share; that bound is computed
-    from the bin table. A group whose bound exceeds ``tolerance`` is
-    recomputed exactly, so the stated bound always holds.
+    """ROC AUC from quantile bins, within 1.5 / ``n_bins`` of the exact value.
+
+    Scores are cut into ``n_bins`` bins of about equal mass, and a score that
+    fills a bin alone gets one to itself. Pairs in different bins are ordered
+    exactly, pairs inside a bin count half. Only a bin with several scores can
+    misorder pairs. It holds about 1 / ``n_bins`` of the rows, so at most twice
+    that share of the larger class, and half of its pairs at most are wrong.
     """
     keys = list(group_cols)
     if not keys:
         one = df.withColumn("__one_group", F.lit(0))
-        return approx_roc_auc(one, ["__one_group"], score_col, label_col, n_bins, tolerance,
+        return approx_roc_auc(one, ["__one_group"], score_col, label_col, n_bins,
                               out).drop("__one_group")
     scored = _scored(df, keys, score_col, label_col)
-    binned = quantile_buckets(scored, keys, "__s", n_bins, "__bin")
-    bins = binned.groupBy(*keys, "__bin").agg(
-        F.count_if(F.col("__y") == 1).alias("POS"), F.count_if(F.col("__y") != 1).alias("NEG"),
-        (F.min("__s") < F.max("__s")).alias("__mixed"))
+    bins = quantile_buckets(scored, keys, "__s", n_bins, "__bin", edges_apart=True).groupBy(*keys, "__bin").agg(
+        F.count_if(F.col("__y") == 1).alias("POS"), F.count_if(F.col("__y") != 1).alias("NEG"))
     w = Window.partitionBy(*keys).orderBy("__bin").rowsBetween(Window.unboundedPreceding, -1)
-    cum = bins.withColumn("NEG_before", F.coalesce(F.sum("NEG").over(w), F.lit(0)))
-    approx = _auc_from_counts(cum, keys, out)
-    bound = cum.groupBy(*keys).agg(
-        (F.sum(F.when(F.col("__mixed"), F.col("POS") * F.col("NEG").cast("double")))
-         / (F.lit(2.0) * F.sum("POS") * F.sum("NEG").cast("double"))).alias("__bound"))
-    checked = approx.join(bound, keys, "left")
-    loose = checked.where(F.col("__bound") > tolerance).select(*keys)
-    if loose.limit(1).count() > 0:
-        exact = roc_auc(df.join(F.broadcast(loose), keys, "left_semi"), keys, score_col,
-                        label_col, out)
-        return (checked.where(~(F.col("__bound") > tolerance) | F.col("__bound").isNull())
-                .select(*keys, out).unionByName(exact))
-    return checked.select(*keys, out)
+    return _auc_from_counts(bins.withColumn("NEG_before", F.coalesce(F.sum("NEG").over(w), F.lit(0))), keys, out)
 
 
 def roc_curve(df: DataFrame, group_cols: Sequence[str] = (), score_col: str = "SCORE",
@@ -298,12 +283,23 @@ def score_stats(long: DataFrame, series_col: str = "SERIES",
 
 def fold_auc_summary(df: DataFrame, fold_col: str = "FOLD", score_col: str = "SCORE",
                      label_col: str = "TARGET") -> DataFrame:
-    """AUC per fold, their mean and population std, and the pooled AUC."""
-    per_fold = roc_auc(df, [fold_col], score_col, label_col, "FOLD_AUC")
-    pooled = roc_auc(df, [], score_col, label_col, "POOLED_AUC")
-    spread = per_fold.agg(F.avg("FOLD_AUC").alias("MEAN_AUC"),
-                          F.stddev_pop("FOLD_AUC").alias("STD_AUC"))
-    summary = spread.withColumn("__k", F.lit(0)).join(pooled.withColumn("__k", F.lit(0)), "__k")
-    return (per_fold.withColumn("__k", F.lit(0)).join(F.broadcast(summary), "__k")
-            .select(F.col(fold_col).cast("int").alias("FOLD"), "FOLD_AUC", "MEAN_AUC",
-                    "STD_AUC", "POOLED_AUC"))
+    """AUC per fold, their mean and population std, and the pooled AUC.
+
+    Rows are counted once per fold and score; all folds together are one more
+    group of these counts.
+    """
+    counts = label_counts(df.where(F.col(fold_col).isNotNull()), [fold_col], score_col, label_col)
+    groups = F.array(F.struct(F.lit(False).alias("pooled"), F.col(fold_col).cast("int").alias("fold")),
+                     F.struct(F.lit(True).alias("pooled"), F.lit(0).alias("fold")))
+    grouped = (counts.select(F.explode(groups).alias("g"), "__s", "POS", "NEG")
+               .groupBy("g.pooled", "g.fold", "__s").agg(F.sum("POS").alias("POS"), F.sum("NEG").alias("NEG")))
+    keys = ["pooled", "fold"]
+    aucs = _auc_from_counts(running_totals(grouped, keys, "__s", ["NEG"]), keys, "auc")
+    of_fold = F.when(~F.col("pooled"), F.col("auc"))
+    # One row per fold: the list is as short as the number of folds.
+    return aucs.agg(
+        F.collect_list(F.when(~F.col("pooled"), F.struct("fold", "auc"))).alias("folds"),
+        F.avg(of_fold).alias("MEAN_AUC"), F.stddev_pop(of_fold).alias("STD_AUC"),
+        F.max(F.when(F.col("pooled"), F.col("auc"))).alias("POOLED_AUC"),
+    ).select(F.explode("folds").alias("f"), "MEAN_AUC", "STD_AUC", "POOLED_AUC").select(
+        F.col("f.fold").alias("FOLD"), F.col("f.auc").alias("FOLD_AUC"), "MEAN_AUC", "STD_AUC", "POOLED_AUC")

@@ -7,7 +7,8 @@ moves every row into one or two tasks. Instead:
 
 1. every row gets an ordered *bucket* (by approximate quantiles of the order
    column, or a caller-supplied bucket such as a hash prefix), so that
-   bucket order agrees with row order;
+   bucket order agrees with row order; the quantiles are stored once, as
+   every branch of the plan must see the same ones;
 2. per-bucket totals form a small table (groups x buckets), whose running
    offsets are computed there and broadcast back;
 3. the fine-grained running sum is a window inside each (group, bucket),
@@ -29,17 +30,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditlens.session import work_root
+
 DEFAULT_BUCKETS = 512
 QUANTILE_ACCURACY = 10000
 _STEP = 16
 
 
 def quantile_buckets(df: DataFrame, group_cols: Sequence[str], order_col: str,
-                     n_buckets: int = DEFAULT_BUCKETS, bucket_col: str = "__bucket") -> DataFrame:
+                     n_buckets: int = DEFAULT_BUCKETS, bucket_col: str = "__bucket",
+                     edges_apart: bool = False) -> DataFrame:
     """Add an ordered bucket number 0..n_buckets-1 from approximate quantiles.
 
     Bucket = number of quantile edges strictly below the value, so equal
     values share a bucket and a larger value never gets a smaller bucket.
+    With ``edges_apart``, numbers are doubled and a value that equals an edge
+    has an odd one to itself. Every value that fills a bucket is an edge.
     The count is found in two steps - every 16th edge first, then the at
     most 15 edges of the segment that holds the value - so a row costs about
     n_buckets / 16 + 15 comparisons instead of n_buckets.
@@ -53,12 +59,18 @@ def quantile_buckets(df: DataFrame, group_cols: Sequence[str], order_col: str,
         F.percentile_approx(F.col(order_col), probs, QUANTILE_ACCURACY).alias("__edges"))
     edges = edges.withColumn(
         "__coarse", F.filter(F.col("__edges"), lambda e, i: i % _STEP == _STEP - 1))
+    work_root(df.sparkSession)
+    edges = edges.checkpoint()
     joined = df.join(F.broadcast(edges), keys, "inner")
     x = F.col(order_col)
     coarse = F.size(F.filter(F.col("__coarse"), lambda e: e < x))
     segment = F.slice(F.col("__edges"), coarse * _STEP + 1, F.lit(_STEP - 1))
     fine = F.coalesce(F.size(F.filter(segment, lambda e: e < x)), F.lit(0))
-    out = joined.withColumn(bucket_col, coarse * _STEP + fine).drop("__edges", "__coarse")
+    bucket = coarse * _STEP + fine
+    if edges_apart:
+        on_edge = F.coalesce(F.get(F.col("__edges"), bucket) == x, F.lit(False))
+        bucket = 2 * bucket + on_edge.cast("int")
+    out = joined.withColumn(bucket_col, bucket).drop("__edges", "__coarse")
     return out.drop("__one_group") if not group_cols else out
 
 

@@ -31,6 +31,7 @@ from creditlens.functions import (
 from creditlens.operators import metrics, rollup
 from creditlens.operators.encoding import label_encode, pooled_vocabulary, vocabulary_sizes
 from creditlens.operators.export import unique_id_check
+from creditlens.operators.links import audit_links
 from creditlens.operators.models import (
     LogisticParams,
     fit_forest,
@@ -57,6 +58,7 @@ from creditlens.plans.features import (
     applicant_history_profile,
     application_features,
     build_features,
+    feature_order,
 )
 from creditlens.plans.scoring_job import ScoringJob, evaluation_summary, raw_ingest
 from creditlens.plans.training import TrainingSettings, score_test
@@ -244,6 +246,16 @@ def fill_zero_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return prof.fillna(0, subset=[c for c in prof.columns if c != KEY])
 
 
+def history_link_audit_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """History rows that lead to no applicant, credit or loan; stores them apart."""
+    tables = _tables(spark, base_dir)
+    known = {KEY: _applicants(spark, base_dir), "SK_ID_BUREAU": tables["bureau"],
+             "SK_ID_PREV": tables["previous_application"]}
+    links = {"bureau": [KEY], "previous_application": [KEY], "bureau_balance": ["SK_ID_BUREAU"]} | {
+        name: [KEY, "SK_ID_PREV"] for name in ("installments_payments", "pos_cash_balance", "credit_card_balance")}
+    return audit_links(tables, links, known, fresh_dir(spark, "unlinked"))
+
+
 # -- encoding and fitted statistics ---------------------------------------------
 
 def pooled_vocabulary_query(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -292,9 +304,8 @@ def standard_scale_query(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def feature_columns_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Model features of the training matrix in order."""
-    job = _job_through(spark, base_dir, "features")
-    _, _, features = job.matrices()
+    """Model features of the training matrix in order, from the columns of the application table."""
+    features = feature_order(application_features(load_table(spark, base_dir, "application_train")))
     return spark.createDataFrame([(i + 1, c) for i, c in enumerate(features)],
                                  "POSITION int, FEATURE_NAME string")
 

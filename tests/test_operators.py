@@ -12,6 +12,7 @@ from creditlens.functions import row_mean, row_std, row_sum_zero_missing, smooth
 from creditlens.operators import metrics
 from creditlens.operators.encoding import align_columns, fill_zero, label_encode, pooled_vocabulary
 from creditlens.operators.join import ColumnClashError, KeyMismatchError, attach_by_key, left_enrich
+from creditlens.operators.links import audit_links
 from creditlens.operators.ordering import running_totals
 from creditlens.operators.rollup import bureau_rollup, installment_rollup, pos_cash_rollup
 from creditlens.operators.sampling import (
@@ -29,6 +30,7 @@ from creditlens.operators.statistics import (
     fit_standard_scale,
 )
 from creditlens.plans.features import application_features
+from creditlens.sources.checkpoint import read_checkpoint
 from creditlens.sources.downcast import narrowed_types, profile_table
 
 
@@ -290,3 +292,35 @@ def test_narrowing_rules(spark):
     types = {k: v.simpleString() for k, v in narrowed_types(profile_table(df)).items()}
     assert types == {"a": "tinyint", "b": "smallint", "c": "smallint", "d": "int",
                      "e": "float", "f": "double", "g": "double"}
+
+
+def test_vocabulary_of_values_that_begin_alike_spreads_over_ranges(spark):
+    rows = spark.range(100_000).select(F.format_string("CUST%06d", F.col("id")).alias("NAME"))
+    codes = pooled_vocabulary([rows], ["NAME"], ranges=16)
+    assert codes.where(F.col("CODE") != F.substring("VALUE", 5, 6).cast("int")).isEmpty()
+    assert codes.count() == 100_000
+    largest = (rows.repartitionByRange(16, "NAME").groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0])
+    assert largest < 20_000
+
+
+def test_approximate_auc_keeps_its_bound_with_a_heavy_score(spark):
+    rng = random.Random(4)
+    rows = []
+    for _ in range(20_000):
+        label = int(rng.random() < 0.1)
+        score = 0.5 if rng.random() < 0.3 else rng.gauss(0.5 + 0.1 * label, 0.1)
+        rows.append((score, label))
+    df = spark.createDataFrame(rows, "SCORE double, TARGET int")
+    exact = metrics.roc_auc(df).first()["AUC"]
+    assert abs(metrics.approx_roc_auc(df).first()["AUC_APPROX"] - exact) <= 0.0015
+
+
+def test_rows_without_a_partner_are_counted_and_set_aside(spark, tmp_path):
+    known = {"a": spark.createDataFrame([(1,), (2,)], "a long"), "b": spark.createDataFrame([(7,)], "b long")}
+    rows = spark.createDataFrame([(1, 7, "x"), (3, 7, "y"), (3, 7, "y"), (None, 8, "z"), (2, None, "w")],
+                                 "a long, b long, note string")
+    report = audit_links({"t": rows}, {"t": ["a", "b"]}, known, str(tmp_path))
+    assert {tuple(r) for r in report.collect()} == {("t", "a", 5, 1, 2, 1), ("t", "b", 5, 1, 1, 1)}
+    aside = read_checkpoint(spark, str(tmp_path), "t")
+    assert sorted((r.note, r.FAILED_KEYS) for r in aside.collect()) == [
+        ("w", ["b"]), ("y", ["a"]), ("y", ["a"]), ("z", ["a", "b"])]
