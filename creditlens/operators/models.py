@@ -214,6 +214,25 @@ def logistic_coefficients(fit: FittedBaseline) -> list[tuple[str, float]]:
     return list(zip(fit.kept_features, coefs)) + [("(intercept)", float(fit.model.intercept))]
 
 
+def score_reasons(fit: FittedBaseline, rows: DataFrame) -> DataFrame:
+    """What each feature adds to an applicant's logistic score, the largest addition first.
+
+    Returns (SK_ID_CURR, FEATURE, CONTRIBUTION, REASON_RANK), one row per
+    applicant and feature. Contributions are log-odds against an average
+    training applicant; with the intercept they add up to the log-odds of the
+    score. Equal ones keep the features' order. Ranks are found within the
+    row, so nothing is shuffled.
+    """
+    scaled = apply_standard_scale(apply_fill(rows, fit.medians, keep=fit.features), fit.scales)
+    weights = dict(logistic_coefficients(fit))
+    # The sign is turned, as arrays sort upwards.
+    lowered = [F.struct((F.lit(0.0) - F.col(c) * F.lit(weights[c]) if c in weights else F.lit(0.0)).alias("LESS"),
+                        F.lit(i).alias("PLACE"), F.lit(c).alias("FEATURE")) for i, c in enumerate(fit.features)]
+    ranked = scaled.select(KEY, F.posexplode(F.array_sort(F.array(*lowered))).alias("PLACE", "REASON"))
+    return ranked.select(KEY, "REASON.FEATURE", (F.lit(0.0) - F.col("REASON.LESS")).alias("CONTRIBUTION"),
+                         (F.col("PLACE") + 1).alias("REASON_RANK"))
+
+
 def fit_forest(train: DataFrame, features: list[str], params: ForestParams | None = None,
                label: str = LABEL, medians: dict[str, float] | None = None,
                partitions: int = FIT_PARTITIONS) -> FittedBaseline:

@@ -29,14 +29,17 @@ from creditlens.functions import (
     smoothed_ratio,
 )
 from creditlens.operators import metrics, rollup
+from creditlens.operators.drift import feature_drift
 from creditlens.operators.encoding import label_encode, pooled_vocabulary, vocabulary_sizes
 from creditlens.operators.export import unique_id_check
+from creditlens.operators.join import left_enrich
 from creditlens.operators.links import audit_links
 from creditlens.operators.models import (
     LogisticParams,
     fit_forest,
     fit_logistic,
     logistic_coefficients,
+    score_reasons,
 )
 from creditlens.operators.rollup import bureau_month_rollup
 from creditlens.operators.sampling import (
@@ -60,6 +63,7 @@ from creditlens.plans.features import (
     build_features,
     feature_order,
 )
+from creditlens.plans.holdout import holdout_aucs
 from creditlens.plans.scoring_job import ScoringJob, evaluation_summary, raw_ingest
 from creditlens.plans.training import TrainingSettings, score_test
 from creditlens.session import fresh_dir, work_root
@@ -310,6 +314,19 @@ def feature_columns_query(spark: SparkSession, base_dir: str) -> DataFrame:
                                  "POSITION int, FEATURE_NAME string")
 
 
+def feature_drift_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each model feature of the test applicants has moved from the training applicants."""
+    tables = _tables(spark, base_dir)
+    rollups = rollup.history_rollups(tables)
+    work_root(spark)
+    # Stored, as the edges and the bins each read them again.
+    train, test = (left_enrich(application_features(tables[name]), rollups).checkpoint()
+                   for name in ("application_train", "application_test"))
+    features = feature_order(application_features(tables["application_train"]))
+    text = text_columns(tables["application_train"], exclude=(KEY, LABEL))
+    return feature_drift(train, test, text, [c for c in features if c not in text])
+
+
 def infinite_feature_check_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Count of +/-infinity per feature of the training matrix."""
     t = _tables(spark, base_dir)
@@ -440,6 +457,12 @@ def logistic_baseline_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(logistic_coefficients(fit), "FEATURE string, COEFFICIENT double")
 
 
+def score_reasons_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What every feature adds to each test applicant's logistic score."""
+    train, test, features = _job_through(spark, base_dir, "features").matrices()
+    return score_reasons(fit_logistic(train, features, LogisticParams()), test)
+
+
 def _split_matrix(spark: SparkSession, base_dir: str):
     train, test, features = _job_through(spark, base_dir, "features").matrices()
     s = training_settings()
@@ -467,6 +490,17 @@ def holdout_auc_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "MODEL string, HOLDOUT_AUC double, HOLDOUT_ROWS long")
 
 
+def holdout_boosters_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Holdout AUC of both boosters, of their blend and of a constant score."""
+    train, _, features = _job_through(spark, base_dir, "features").matrices()
+    s = training_settings()
+    return holdout_aucs(
+        train, features,
+        {"BoostedFolds": s.fold_booster.classifier(), "BoostedFull": s.full_booster.classifier()},
+        {"Blend": {"BoostedFolds": s.blend["boosted_folds"], "BoostedFull": s.blend["boosted_full"]}, "Constant": {}},
+        s.holdout, s.seed, s.fit_partitions)
+
+
 def boosted_oof_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Out-of-fold scores of the fold-wise boosters of the stored run."""
     run = _job_through(spark, base_dir, "training").load_run()

@@ -10,16 +10,23 @@ go to the replay-safe keyed sink (:mod:`creditlens.streaming.sink`).
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from creditlens.operators.rollup import entity_rollup, installment_aggregations
+from creditlens.operators.rollup import ROLLUP_COLUMNS, entity_rollup, installment_aggregations
+from creditlens.sources import checkpoint
 from creditlens.sources.tables import KEY
 from creditlens.streaming import sink
 from creditlens.streaming.files import parquet_stream
 
+FILES_PER_BATCH = 1000
+"""Most files of a delivery that one micro-batch reads; the others follow in the next."""
+
 ROLLUP_SCHEMA = (f"{KEY} long, INSTAL_PAYMENT_DELAY_MEAN double, INSTAL_PAYMENT_DELAY_MAX double, "
-                 "INSTAL_PAYMENT_RATIO_MEAN double, INSTAL_AMT_PAYMENT_SUM double")
+                 "INSTAL_PAYMENT_RATIO_MEAN double, INSTAL_AMT_PAYMENT_SUM double, ROWS_SO_FAR long")
 
 
 def payment_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -32,7 +39,7 @@ def start_installment_rollup(spark: SparkSession, source: str, root: str,
                              available_now: bool = True) -> StreamingQuery:
     """Start the rollup stream; progress and state live under ``root``."""
     rolled = entity_rollup(payment_stream(spark, source, max_files_per_trigger),
-                           installment_aggregations())
+                           [*installment_aggregations(), ("ROWS_SO_FAR", F.lit(1), "rows")])
     writer = (rolled.writeStream.outputMode("update")
               .option("checkpointLocation", f"{root}/_stream_checkpoint")
               .foreachBatch(sink.batch_writer(f"{root}/rollup")))
@@ -41,7 +48,7 @@ def start_installment_rollup(spark: SparkSession, source: str, root: str,
 
 
 def read_installment_rollup(spark: SparkSession, root: str) -> DataFrame:
-    """The current rollup: newest row per applicant over all batches."""
+    """The current rollup and the rows behind it: newest row per applicant over all batches."""
     return sink.read_latest_per_key(spark, f"{root}/rollup", KEY, ROLLUP_SCHEMA)
 
 
@@ -50,4 +57,21 @@ def run_installment_rollup_stream(spark: SparkSession, source: str, root: str,
     """Run the stream over everything available now and return the rollup."""
     query = start_installment_rollup(spark, source, root, max_files_per_trigger)
     query.awaitTermination()
-    return read_installment_rollup(spark, root)
+    return read_installment_rollup(spark, root).drop("ROWS_SO_FAR")
+
+
+def rollup_after_each_delivery(spark: SparkSession, deliveries: Iterable[DataFrame], root: str) -> DataFrame:
+    """The rollup as it stood after every delivery of payment rows, numbered in FILE from 1.
+
+    Each delivery is added to the stream's folder. The stream then restarts
+    from its stored progress, reads what is new and stops, and its state is
+    stored. Applicants without new rows keep their values.
+    """
+    states = []
+    for number, rows in enumerate(deliveries, 1):
+        rows.write.mode("append").parquet(f"{root}/payments")
+        start_installment_rollup(spark, f"{root}/payments", root, FILES_PER_BATCH).awaitTermination()
+        state = read_installment_rollup(spark, root).select(
+            F.lit(number).alias("FILE"), KEY, "ROWS_SO_FAR", *ROLLUP_COLUMNS["installments_payments"])
+        states.append(checkpoint.write_checkpoint(state, f"{root}/states", f"after-{number}"))
+    return spark.read.parquet(*states)
