@@ -48,7 +48,12 @@ def start_installment_rollup(spark: SparkSession, source: str, root: str,
 
 
 def read_installment_rollup(spark: SparkSession, root: str) -> DataFrame:
-    """The current rollup and the rows behind it: newest row per applicant over all batches."""
+    """The current rollup: newest row per applicant over all batches."""
+    return read_counted_rollup(spark, root).drop("ROWS_SO_FAR")
+
+
+def read_counted_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """The current rollup with the number of payment rows behind each applicant."""
     return sink.read_latest_per_key(spark, f"{root}/rollup", KEY, ROLLUP_SCHEMA)
 
 
@@ -57,7 +62,7 @@ def run_installment_rollup_stream(spark: SparkSession, source: str, root: str,
     """Run the stream over everything available now and return the rollup."""
     query = start_installment_rollup(spark, source, root, max_files_per_trigger)
     query.awaitTermination()
-    return read_installment_rollup(spark, root).drop("ROWS_SO_FAR")
+    return read_installment_rollup(spark, root)
 
 
 def rollup_after_each_delivery(spark: SparkSession, deliveries: Iterable[DataFrame], root: str) -> DataFrame:
@@ -71,7 +76,7 @@ def rollup_after_each_delivery(spark: SparkSession, deliveries: Iterable[DataFra
     for number, rows in enumerate(deliveries, 1):
         rows.write.mode("append").parquet(f"{root}/payments")
         start_installment_rollup(spark, f"{root}/payments", root, FILES_PER_BATCH).awaitTermination()
-        state = read_installment_rollup(spark, root).select(
+        state = read_counted_rollup(spark, root).select(
             F.lit(number).alias("FILE"), KEY, "ROWS_SO_FAR", *ROLLUP_COLUMNS["installments_payments"])
         states.append(checkpoint.write_checkpoint(state, f"{root}/states", f"after-{number}"))
     return spark.read.parquet(*states)
