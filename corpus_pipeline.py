@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlens.llm.decontamination import decontaminate
-from creditlens.llm.mixing import mixed_documents
+from creditlens.llm.mixing import mixed_blocks
 from creditlens.llm.near_duplicates import near_duplicates
 from creditlens.llm.quality import quality_score, train_quality
 from creditlens.llm.tables import small_side, stored
@@ -38,14 +38,14 @@ def unseen_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix of their sources takes them."""
-    return mixed_documents(docs)
+    """The mix of all sources by weight, block by block; long documents are taken in part."""
+    return mixed_blocks(docs)
 
 
 def token_table(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Writes the documents' token ids and returns where each document lies in them."""
+    """Writes the token ids in the order of the mix and returns where each of its texts lies in them."""
     path = fresh_dir(spark, "corpus-tokens")
-    write_tokens(docs, path, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    write_tokens(docs, path, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", order=("slot", "place"))
     return token_digests(spark, path)
 
 

@@ -4,15 +4,23 @@ The mix is a row of slots, each worth one block of words. Slot i looks up the
 i-th golden-ratio point among the sources' cumulative weights, which keeps every
 stretch of the mix close to the weights. A source's documents lie end to end in
 hashed order and are cut into blocks of equal size; the source's slots take these
-blocks in turn and start again when all are used.
+blocks in turn and start again when all are used. A block may hold the end of one
+document and the start of the next; long documents are spread over many slots.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from creditlens.llm.shipping import ship_package
 from creditlens.llm.tables import stored
+from creditlens.session import fresh_dir
 
 WEIGHTS = (5, 2, 1)
 BLOCK = 32
@@ -20,6 +28,7 @@ REPEATS = 3
 CELLS = 1024
 STRETCH = 1 << 16
 GAPS = r"[\x20\x09-\x0D]+"
+_IS_GAP = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
 
 def n_words(text: str = "text") -> Column:
@@ -87,52 +96,105 @@ def schedule(targets: DataFrame, block: int = BLOCK, repeats: int = REPEATS) ->
                     F.pmod("rank", blocks).alias("block")).where(F.col("turn") < repeats))
 
 
+def mixed_blocks(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, block: int = BLOCK,
+                 repeats: int = REPEATS, stretches: int = 1024) -> DataFrame:
+    """The mix itself, from rows of (doc_id, source, text).
+
+    Returns one row for each document in a slot: slot, place (words of the slot
+    before it), doc_id, first (words of the document before it), n_words and text,
+    with the white space as it was. Read in order of (slot, place). Rows without
+    words are not in the mix; null is a source like others. Rows that repeat a
+    doc_id are separate documents. Other columns are ignored. `stretches` is the
+    number of parts in which a source's documents are laid out side by side.
+    """
+    laid, targets = _laid(docs, weights, repeats, stretches)
+    return _blocks(docs, laid, targets, block, repeats).drop("number", "start")
+
+
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, block: int = BLOCK,
                 repeats: int = REPEATS, stretches: int = 1024) -> DataFrame:
-    """Counts how many words the mix takes from each row of (doc_id, source, text).
+    """Builds the mix and counts how many words it has from each row of (doc_id, source, text).
 
     Returns doc_id, size, source_size, target and taken. No row is taken more
-    than `repeats` times. Rows without words have size and taken 0; null is a
-    source like others. Rows that repeat a doc_id are taken as separate
-    documents. Other columns are ignored. `stretches` is the number of parts
-    in which a source's documents are laid out side by side.
+    than `repeats` times. Rows without words have size and taken 0. Otherwise
+    as mixed_blocks().
     """
-    sizes = stored(docs.select("doc_id", "source", n_words().alias("size"), F.xxhash64("doc_id").alias("hash")))
+    laid, targets = _laid(docs, weights, repeats, stretches)
+    path = fresh_dir(docs.sparkSession, "source-mix")
+    _blocks(docs, laid, targets, block, repeats).write.option("compression", "zstd").parquet(path)
+    taken = docs.sparkSession.read.parquet(path).groupBy("number", "start").agg(F.sum("n_words").alias("taken"))
+    return laid.join(taken, ["number", "start"], "left").select(
+        "doc_id", "size", "source_size", "target",
+        F.when(F.col("size") > 0, F.coalesce("taken", F.lit(0))).otherwise(0).cast("long").alias("taken"))
+
+
+def _laid(docs: DataFrame, weights: tuple[int, ...], repeats: int, stretches: int) -> tuple[DataFrame, DataFrame]:
+    """The rows without their texts, each with `start`, the words of its source before it; and the sources' targets."""
+    sizes = stored(docs.select("doc_id", "source", n_words().alias("size"), F.xxhash64("doc_id").alias("hash"),
+                               F.xxhash64("text").alias("digest")))
     targets = stored(source_targets(sizes, weights, repeats))
     placed = sizes.join(F.broadcast(targets), sizes["source"].eqNullSafe(targets["source"])).select(
-        "doc_id", "size", "source_size", "target", "number", "hash",
+        "doc_id", "digest", "size", "source_size", "target", F.col("number").cast("long").alias("number"), "hash",
         F.pmod("hash", F.lit(stretches)).alias("stretch"))
-
-    taken = schedule(targets, block, repeats).groupBy("number", "block").agg(F.count("*").alias("times"))
     sums = placed.groupBy("number", "stretch").agg(F.sum("size").alias("words"))
     before = F.sum("words").over(Window.partitionBy("number").orderBy("stretch")
                                  .rowsBetween(Window.unboundedPreceding, -1))
     offsets = sums.select("number", "stretch", F.coalesce(before, F.lit(0)).alias("before"))
-    inside = F.sum("size").over(Window.partitionBy("number", "stretch").orderBy("hash", "doc_id")
+    inside = F.sum("size").over(Window.partitionBy("number", "stretch").orderBy("hash", "doc_id", "digest")
                                 .rowsBetween(Window.unboundedPreceding, 0))
-    laid = (placed.join(F.broadcast(offsets), ["number", "stretch"]).withColumn("end", F.col("before") + inside)
-            .withColumn("start", F.col("end") - F.col("size")))
-    parts = (laid.where("size > 0")
-             .withColumn("block", F.explode(F.sequence(F.floor(F.col("start") / block),
-                                                       F.floor((F.col("end") - 1) / block))))
-             .withColumn("part", F.least("end", (F.col("block") + 1) * block)
-                         - F.greatest("start", F.col("block") * block)))
-    used = (parts.join(taken, ["number", "block"], "left")
-            .groupBy("doc_id", "number", "start", "size", "source_size", "target")
-            .agg(F.sum(F.col("part") * F.coalesce("times", F.lit(0))).alias("taken")))
-    columns = ["doc_id", "size", "source_size", "target", "taken"]
-    return used.select(columns).unionAll(placed.where("size = 0").withColumn("taken", F.lit(0).cast("long")).select(columns))
-
-
-def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The mix itself: every row of `docs` as often as the mix takes its words.
-
-    A row that is taken in part comes or not by a hash of its id, with the
-    chance of that part. Rows without words stay once.
+    return stored(placed.join(F.broadcast(offsets), ["number", "stretch"]).select(
+        "doc_id", "digest", "number", "size", "source_size", "target",
+        (F.col("before") + inside - F.col("size")).alias("start"))), targets
+
+
+def _blocks(docs: DataFrame, laid: DataFrame, targets: DataFrame, block: int, repeats: int) -> DataFrame:
+    """The rows of mixed_blocks() with `number` and `start`, which name the document's row.
+
+    Texts move once: they meet their places in the mix sorted by id and digest.
     """
-    counts = mix_sources(docs, **options).groupBy("doc_id").agg(F.sum("taken").alias("taken"), F.sum("size").alias("size"))
-    chance = F.pmod(F.xxhash64(F.lit("mix"), "doc_id"), F.lit(1 << 20)) / (1 << 20)
-    copies = F.when(F.col("size") == 0, 1).otherwise(F.floor(F.col("taken") / F.col("size") + chance)).cast("int")
-    often = counts.select(F.col("doc_id").alias("mixed_id"), F.sequence(F.lit(1), copies).alias("copies")).where(copies > 0)
-    rows = docs.join(often, docs["doc_id"].eqNullSafe(often["mixed_id"]))
-    return rows.withColumn("copy", F.explode("copies")).select(*(docs[c] for c in docs.columns))
+    ship_package()
+    end = F.col("start") + F.col("size")
+    first = F.greatest(F.col("block") * block - F.col("start"), F.lit(0))
+    parts = (laid.where("size > 0")
+             .withColumn("block", F.explode(F.sequence(F.floor(F.col("start") / block), F.floor((end - 1) / block))))
+             .select("doc_id", "digest", "number", "start", "block", first.alias("first"),
+                     (F.least(end, (F.col("block") + 1) * block) - F.col("start") - first).alias("n_words")))
+    slots = schedule(targets, block, repeats).select("slot", F.col("number").cast("long").alias("number"), "block")
+    places = parts.join(slots, ["number", "block"]).drop("block")
+    texts = docs.select("doc_id", F.xxhash64("text").alias("digest"), "text").where("text is not null")
+    names = ["slot", "first", "n_words", "number", "start"]
+    cut = T.StructType([T.StructField("doc_id", docs.schema["doc_id"].dataType),
+                        *(T.StructField(n, T.LongType()) for n in names), T.StructField("text", T.StringType())])
+    return (texts.unionByName(places, allowMissingColumns=True).repartition("doc_id", "digest")
+            .sortWithinPartitions("doc_id", "digest", F.col("slot").asc_nulls_first())
+            .select("doc_id", *names, "text").mapInArrow(_cut, cut)
+            .select("slot", ((F.col("start") + F.col("first")) % block).alias("place"), "doc_id", "first", "n_words",
+                    "text", "number", "start"))
+
+
+def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fills the text of each row with a slot from the last row without one."""
+    text, at = b"", None
+    for batch in batches:
+        slots, texts = batch.column("slot"), batch.column("text").cast(pa.binary())
+        heads = np.flatnonzero(slots.is_null().to_numpy(zero_copy_only=False))
+        first = batch.column("first").fill_null(0).to_numpy()
+        last = first + batch.column("n_words").fill_null(0).to_numpy()
+        pieces: list[bytes] = []
+        for head, following in zip([-1, *heads.tolist()], [*heads.tolist(), batch.num_rows]):
+            if head >= 0:
+                text, at = texts[head].as_py(), None
+            if following > head + 1:
+                at = _word_starts(text) if at is None else at
+                own = slice(head + 1, following)
+                pieces += [text[a:b] for a, b in zip(at[first[own]].tolist(), at[last[own]].tolist())]
+        filled = batch.filter(slots.is_valid())
+        yield pa.RecordBatch.from_arrays([*filled.columns[:-1], pa.array(pieces, pa.binary()).cast(pa.string())],
+                                         batch.schema.names)
+
+
+def _word_starts(text: bytes) -> np.ndarray:
+    """Where each word starts, and the end of the text; the first word includes the white space before it."""
+    gap = _IS_GAP[np.frombuffer(text, np.uint8)]
+    starts = np.flatnonzero(gap[:-1] & ~gap[1:]) + 1
+    return np.r_[0, starts[int(gap[0]):], len(text)]

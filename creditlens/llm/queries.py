@@ -73,7 +73,7 @@ def toxicity_query(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def source_mix_query(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Words that a mix of all sources by weight takes from each document."""
+    """Builds the mix of all sources by weight and counts its words from each document."""
     return mix_sources(_table(spark, sf_dir, "documents")).withColumn("target", F.col("target").cast("double"))
 
 

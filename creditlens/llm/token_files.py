@@ -2,7 +2,7 @@
 
 The format is a Parquet table with one row per chunk of whole documents:
 
-part, chunk   place of the chunk; parts and their chunks follow the doc_id order
+part, chunk   place of the chunk; parts and their chunks follow the order of the documents
 start, n_ids  first id, counted from the start of the part, and number of ids
 doc_ids, lengths  the documents inside and their numbers of ids
 planes        for each block of BLOCK ids in turn four byte planes, the lowest
@@ -107,11 +107,12 @@ def from_planes(planes: list[bytes]) -> bytes:
     return b"".join(np.stack(columns[at:at + 4], axis=1).tobytes() for at in range(0, len(columns), 4))
 
 
-def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 1) -> None:
-    """Encodes the whole texts of (doc_id, text) and writes them in ascending doc_id order.
+def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 1,
+                 order: tuple[str, ...] = ("doc_id",)) -> None:
+    """Encodes the whole texts of (doc_id, text) and writes them in ascending order of the columns `order`.
 
     Every document ends with `end_id`; null and empty texts have no other id.
-    A null doc_id comes first, rows that repeat a doc_id follow each other.
+    Nulls come first, rows that are equal in `order` follow each other.
     Other columns are ignored. `path` must not exist.
     """
     ship_package()
@@ -121,7 +122,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
         T.StructField("start", T.LongType()), T.StructField("n_ids", T.LongType()),
         T.StructField("doc_ids", T.ArrayType(key)), T.StructField("lengths", T.ArrayType(T.LongType())),
         T.StructField("planes", T.ArrayType(T.BinaryType()))])
-    (docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    (docs.repartitionByRange(*order).sortWithinPartitions(*order, "text").select("doc_id", "text")
      .mapInArrow(_chunker(Path(tokenizer_file).read_text(), end_id), schema)
      .write.option("compression", "none").parquet(path))
 

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from creditlens.llm.html_text import main_text, train_content
 from creditlens.llm.labelled_pages import labelled_pages
-from creditlens.llm.mixing import mix_sources, mixed_documents
+from creditlens.llm.mixing import mix_sources, mixed_blocks
 from creditlens.llm.quality import quality_score, train_quality
 from creditlens.llm.token_files import read_tokens, token_digests, write_tokens
 from creditlens.llm.tool_calls import format_tool_calls
@@ -119,10 +119,28 @@ def test_mix_comes_near_its_targets(spark):
     assert (sums["size"] == sums["source_size"]).all() and abs(sums["target"].sum() - sums["size"].sum()) < 1e-3
     assert sums["target"]["b"] == 3 * sums["size"]["b"]
     assert ((sums["taken"] - sums["target"]).abs() <= 0.02 * sums["target"] + 96).all()
-    assert mixed_documents(docs).columns == docs.columns
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mix_interleaves_blocks_of_whole_texts(spark):
+    """One long document is all of b; every stretch of slots is near the weights 5, 2, 1, and no word is lost."""
+    rng = random.Random(5)
+    texts = {i: "".join(f"{i}é{n}" + rng.choice([" ", "\n", " \t"]) for n in range(rng.randrange(1, 200))) for i in range(300)}
+    texts |= {300: "  " + " ".join(f"b{n}" for n in range(20_000)), 301: " \n", 302: None}
+    rows = [(i, t, "b" if i == 300 else "ac"[i % 2]) for i, t in texts.items()]
+    mix = mixed_blocks(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas().sort_values(["slot", "place"])
+    assert not mix.duplicated(["slot", "place"]).any() and mix.groupby("slot")["n_words"].sum().max() == 32
+    for row in mix.itertuples():
+        assert row.text.split() == texts[row.doc_id].split()[row.first:row.first + row.n_words]
+    source = mix["doc_id"].map({i: s for i, _, s in rows})
+    shares = mix["n_words"].groupby([mix["slot"] // 100, source]).sum().unstack(fill_value=0)[:-1]
+    shares = shares.div(shares.sum(axis=1), axis=0)
+    assert (shares.max() - shares.min() < 0.06).all()
+    whole = mix[source == "a"].drop_duplicates(["doc_id", "first"]).sort_values("first").groupby("doc_id")["text"].sum()
+    assert whole.to_dict() == {i: t for i, t, s in rows if s == "a" and i < 300}
+    assert 0 < mix.loc[source == "b", "n_words"].sum() < 20_000
+
+
 def test_token_files_round_trip(spark):
     texts = ["It's A TEST, don't.", "", None, "a<|endoftext|>B <|ENDOFTEXT|> é. “x”.", "ΑΣ ﬁ 1,5 👍🏽! x\x1cy", "w! " * 100_000]
     docs = spark.createDataFrame([(9 - i, t, "z") for i, t in enumerate(texts)] + [(5, "again", "z"), (None, "none", "z")],
@@ -139,6 +157,9 @@ def test_token_files_round_trip(spark):
     assert sorted(map(tuple, read_tokens(spark, path).collect()), key=lambda r: r[1]) == \
         [(i, s, n, bytearray(ids)) for i, s, n, ids in expected]
     assert sorted(r.ids_crc32 for r in token_digests(spark, path).collect()) == sorted(zlib.crc32(e[3]) for e in expected)
+    path = fresh_dir(spark, "tokens")
+    write_tokens(docs.withColumn("slot", -F.col("doc_id")), path, TOKENIZER, order=("slot",))
+    assert [r.doc_id for r in token_digests(spark, path).orderBy("start").collect()] == [None, 9, 8, 7, 6, 5, 5, 4]
 
 
 def test_tool_calls_are_linked_ordered_and_validated(spark):
