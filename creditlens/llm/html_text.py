@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from creditlens.llm.shipping import ship_package
 
 _TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/][^>]*>|<[a-zA-Z/!?][^>]*\Z""",
+    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>|<[!?/][^>]*>|<[a-zA-Z/!?][^>]*\Z""",
     re.S)
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -38,6 +38,9 @@ th thead tr ul""".split())
 HIDDEN = frozenset("button iframe math noscript object script select style svg template textarea title".split())
 """Elements whose content is never text of the page."""
 
+RAW = frozenset("iframe script style textarea title".split())
+"""Hidden elements that hold no tags and, left open, go on to the end of the page."""
+
 ENDS_LIKE = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
              "th": {"td", "th"}}
 """Open elements that a new one of the same list or table ends."""
@@ -100,8 +103,7 @@ def read_page(html: str) -> Page:
             continue
         if tag in HIDDEN:
             if not token[1] and not token[3].endswith("/"):
-                close = _closing(tag).search(html, at)
-                at = close.end() if close else len(html)
+                at = _hidden_end(html, at, tag, open_tags)
         elif tag == "a":
             in_link = not token[1]
         elif tag == "br":
@@ -125,6 +127,30 @@ def read_page(html: str) -> Page:
     return page
 
 
+def _hidden_end(html: str, at: int, tag: str, open_tags: list[str]) -> int:
+    """Where a hidden element ends: behind its closing tag, or at the next block if the one around it ends before that."""
+    close = _closing(tag).search(html, at)
+    if tag in RAW:
+        return close.end() if close else len(html)
+    next_block, inside = len(html), Counter()
+    while close and (token := _TOKEN.search(html, at)):
+        at, name = token.end(), (token[2] or "").lower()
+        if name == tag and token[1]:
+            return at
+        if name in RAW and not token[1] and not token[3].endswith("/"):
+            at = _hidden_end(html, at, name, open_tags)
+        elif name in BLOCKS:
+            next_block = min(next_block, token.start())
+            if token[1] and not inside[name] and name in open_tags:
+                return next_block
+            inside[name] = max(0, inside[name] + (-1 if token[1] else 1))
+    while not close and (token := _TOKEN.search(html, at)):
+        if (token[2] or "").lower() in BLOCKS:
+            return token.start()
+        at = token.end()
+    return next_block
+
+
 @cache
 def _closing(tag: str) -> re.Pattern:
     return re.compile(rf"</{tag}[^>]*>", re.I)

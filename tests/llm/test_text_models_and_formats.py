@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from creditlens.llm.html_text import main_text, train_content
+from creditlens.llm.html_text import main_text, read_page, train_content
 from creditlens.llm.labelled_pages import labelled_pages
 from creditlens.llm.mixing import mix_sources, mixed_blocks
 from creditlens.llm.quality import quality_score, train_quality
@@ -93,6 +93,18 @@ def test_main_text_of_known_and_new_layouts(spark):
         assert text == expected
 
 
+@pytest.mark.parametrize("html, expected", [
+    ("<div><button>Share</div><p>One</p><p>Two</p>", ["One", "Two"]),
+    ("<body><svg><path d='x'><p>One</p><p>Two</p></body>", ["One", "Two"]),
+    ("<div><select><option>1</div><p>One</p><select><option>2</select><p>Two</p>", ["One", "Two"]),
+    ("<div><object><p>Old</p><script>'</div>'</script></object></div><p>One</p>", ["One"]),
+    ("<p>One</p><script>if (a) '<p>'", ["One"]),
+    ("""<p class="x"">One</p><p id='y''>Two</p><p title="a > b">Three</p>""", ["One", "Two", "Three"])])
+def test_faulty_tags_hide_no_text_after_them(html, expected):
+    """Made-up pages with hidden elements left open and doubled quotes."""
+    assert [t for t in read_page(html).texts if t] == expected
+
+
 def test_url_rules_equal_plain_search(spark):
     rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("a.b", "", "block"), ("a.b", "/x", "allow"), ("", "/", "block")]
     urls = ["http://Example.net/en/1?q#f", "https://x.example.net/de", "http://net", "http://a.b", "http://c.a.b/xy", "ftp://ba.b/x",
