@@ -1,7 +1,9 @@
 """Makes training data from raw documents, in five stages.
 
 Every stage takes what the one before has kept, as a table that was written and
-read again, so a stopped run loses one stage at most.
+read again, so a stopped run loses one stage at most. The first one numbers the
+rows (row_id); later ones judge and drop each row by its number, so documents
+that share an id or have none are told apart.
 """
 
 from __future__ import annotations
@@ -21,20 +23,21 @@ from creditlens.session import fresh_dir
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality model, learnt from all labels, accepts."""
+    """Documents that the quality model, learnt from all labels, accepts; with a number for each row."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
-    return docs.where(quality_score(train_quality(docs, labels)) >= 0.5)
+    good = docs.where(quality_score(train_quality(docs, labels)) >= 0.5)
+    return good.withColumn("row_id", F.monotonically_increasing_id())
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of every group of near duplicates."""
-    return _without(docs, near_duplicates(docs).where("not kept"))
+    return _without(docs, near_duplicates(_by_row(docs)).where("not kept"))
 
 
 def unseen_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that do not repeat the benchmark."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return _without(docs, decontaminate(docs, benchmark).where("contaminated"))
+    return _without(docs, decontaminate(_by_row(docs), benchmark).where("contaminated"))
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,5 +72,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _by_row(docs: DataFrame) -> DataFrame:
+    """The texts with the number of their row as doc_id."""
+    return docs.select(F.col("row_id").alias("doc_id"), "text")
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(small_side(stored(dropped.select("doc_id"))), "doc_id", "left_anti").select(docs.columns)
+    rows = stored(dropped.select(F.col("doc_id").alias("row_id")))
+    return docs.join(small_side(rows), "row_id", "left_anti").select(docs.columns)

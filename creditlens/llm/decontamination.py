@@ -28,7 +28,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 13, perce
     count as one window. Returns doc_id, n_words, n_hit, n_items, items (their
     sorted ids as strings) and contaminated: at least one word and `percent`
     per cent of all are hit. Null and empty texts have no words. Rows that
-    repeat a doc_id count the hits of all these rows; items without an id are
+    repeat a doc_id count the hits of all these rows, and null is a doc_id like others; items without an id are
     found but not named. Other columns are ignored.
     """
     items = stored(_worded(benchmark.select("item_id", "text"))
@@ -50,7 +50,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 13, perce
                              F.lit(False).alias("contaminated"))
 
     places = stored(meetings.groupBy("doc_id").agg(F.collect_set(F.struct("length", "before", "at")).alias("places")))
-    hits = (_worded(texts.join(small_side(places), "doc_id"))
+    hits = (_worded(_same_id(texts, places, "inner"))
             .select("doc_id", "words", F.explode(_starts("places", F.size("words"))).alias("run"))
             .select("doc_id", "run", F.array_join(F.slice("words", F.col("run.start"), F.col("run.length")), " ")
                     .alias("passage")))
@@ -64,12 +64,18 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 13, perce
     hit = (hits.join(small_side(stored(passages)), "passage").groupBy("doc_id")
            .agg(F.size(F.array_distinct(covered)).cast("long").alias("n_hit"), named.alias("items")))
     n_hit = F.coalesce("n_hit", F.lit(0))
-    return counts.join(hit, "doc_id", "left").select(
+    return _same_id(counts, hit, "left", small=False).select(
         "doc_id", "n_words", n_hit.alias("n_hit"), F.coalesce(F.size("items"), F.lit(0)).cast("long").alias("n_items"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
         ((n_hit > 0) & (100 * n_hit >= percent * F.col("n_words"))).alias("contaminated"))
 
 
+def _same_id(rows: DataFrame, found: DataFrame, how: str, small: bool = True) -> DataFrame:
+    """Joins on doc_id, null included."""
+    found = found.withColumnRenamed("doc_id", "found_id")
+    return rows.join(small_side(found) if small else found, F.col("doc_id").eqNullSafe(F.col("found_id")), how).drop("found_id")
+
+
 def _worded(rows: DataFrame) -> DataFrame:
     """The same rows with their words instead of the text."""
     words = F.array_remove(F.split(lower_ascii(F.coalesce("text", F.lit(""))), GAPS), "")

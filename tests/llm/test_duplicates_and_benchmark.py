@@ -7,6 +7,7 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from creditlens.llm import near_duplicates as near
 from creditlens.llm.components import connected_components
 from creditlens.llm.decontamination import decontaminate
@@ -144,3 +145,15 @@ def test_decontamination_without_benchmark(spark):
     empty = spark.createDataFrame([], "item_id long, text string")
     assert [tuple(r) for r in decontaminate(docs, empty).collect()] == [(1, 2, 0, 0, [], False)]
     assert decontaminate(docs.where(F.lit(False)), empty).count() == 0
+
+
+def test_rows_that_share_an_id_or_have_none_are_judged_alone(spark, tmp_path):
+    """Made-up texts: one passage of the benchmark, two copies under one id, and clean rows beside them."""
+    passage, copy = (" ".join(f"{c}{n}" for n in range(20)) for c in "pc")
+    rows = [(None, passage, 0), (None, "clean one", 1), (7, copy, 2), (7, copy, 3), (7, "clean two", 4), (8, passage, 5), (8, "clean three", 6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row_id long")
+    benchmark = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert {r.n_words: r.n_hit for r in decontaminate(docs.where("row_id = 0"), benchmark).collect()} == {20: 20}
+    assert sorted(r.row_id for r in corpus_pipeline.unseen_benchmark(spark, docs, str(tmp_path)).collect()) == [1, 2, 3, 4, 6]
+    assert sorted(r.row_id for r in corpus_pipeline.one_of_each(spark, docs, str(tmp_path)).collect()) == [0, 1, 2, 4, 6]
