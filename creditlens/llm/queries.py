@@ -11,9 +11,11 @@ from creditlens.llm.decontamination import decontaminate
 from creditlens.llm.exact_duplicates import exact_duplicates
 from creditlens.llm.html_text import main_text, train_content
 from creditlens.llm.labelled_pages import labelled_pages
+from creditlens.llm.manifest import audit, build_manifest, row_digest
 from creditlens.llm.mixing import mix_sources
 from creditlens.llm.near_duplicates import near_duplicates
 from creditlens.llm.quality import quality_score, train_quality
+from creditlens.llm.tables import lower_ascii
 from creditlens.llm.token_files import token_digests, write_tokens
 from creditlens.llm.toxicity import toxicity, train_toxicity
 from creditlens.session import fresh_dir
@@ -87,3 +89,16 @@ def token_files_query(spark: SparkSession, sf_dir: str) -> DataFrame:
 def exact_duplicates_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that are equal but for the case of A-Z; the newest stays."""
     return exact_duplicates(_table(spark, sf_dir, "documents"), keep="largest")
+
+
+def manifest_query(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Merkle tree over all documents, audited after every fifth or so had its text lower-cased."""
+    docs = _table(spark, sf_dir, "documents")
+
+    def digest(text: Column) -> Column:
+        return row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    leaves = docs.select("doc_id", "source", digest(F.col("text")).alias("leaf"),
+                         F.when(tampered, digest(lower_ascii(F.col("text")))).alias("changed"))
+    return audit(build_manifest(leaves.select("doc_id", "source", "leaf", F.coalesce("changed", "leaf").alias("found"))))
