@@ -16,8 +16,10 @@ from creditlens.llm.mixing import mix_sources
 from creditlens.llm.near_duplicates import near_duplicates
 from creditlens.llm.quality import quality_score, train_quality
 from creditlens.llm.tables import lower_ascii
+from creditlens.llm.token_alignment import align_tokens
 from creditlens.llm.token_files import token_digests, write_tokens
 from creditlens.llm.toxicity import toxicity, train_toxicity
+from creditlens.llm.vector_graph import build_index, nearest
 from creditlens.session import fresh_dir
 
 EXACT_DUPLICATES_SQL = """
@@ -102,3 +104,16 @@ def manifest_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     leaves = docs.select("doc_id", "source", digest(F.col("text")).alias("leaf"),
                          F.when(tampered, digest(lower_ascii(F.col("text")))).alias("changed"))
     return audit(build_manifest(leaves.select("doc_id", "source", "leaf", F.coalesce("changed", "leaf").alias("found"))))
+
+
+def nearest_vectors_query(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten nearest of all vectors to every hundredth of them."""
+    vectors = _table(spark, sf_dir, "embeddings")
+    asked = vectors.where("vec_id % 100 = 0").select(F.col("vec_id").alias("query_id"), "embedding")
+    return nearest(build_index(vectors), asked)
+
+
+def token_alignment_query(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tokens of every document under two tokenizers, aligned by their bytes."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return align_tokens(_table(spark, sf_dir, "documents"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
