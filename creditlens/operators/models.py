@@ -1,5 +1,5 @@
-"""Model fitting and scoring with MLlib: logistic and forest baselines and
-boosted trees, on keyed feature frames.
+"""Model fitting and scoring with MLlib: logistic and forest baselines on keyed
+feature frames.
 
 Preprocessing state (medians, means, scales) is fitted with exact Spark
 aggregates and applied as plain column expressions, so scoring is a
@@ -14,8 +14,6 @@ from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.ml.classification import (
-    GBTClassificationModel,
-    GBTClassifier,
     LogisticRegression,
     LogisticRegressionModel,
     RandomForestClassificationModel,
@@ -41,8 +39,8 @@ log = logging.getLogger(__name__)
 FEATURES_VECTOR = "__features"
 WEIGHT = "__weight"
 
-# Tasks in each step of an iterative fit.
-FIT_PARTITIONS = 4
+# Tasks in each step of an iterative fit. Fixed, so that a seed gives the same model on any cluster.
+FIT_PARTITIONS = 32
 
 
 def assemble(df: DataFrame, features: list[str], out: str = FEATURES_VECTOR) -> DataFrame:
@@ -80,35 +78,6 @@ def score_models(df: DataFrame, models: list, names: list[str],
                       *[default_probability(f"__prob{i}").alias(n) for i, n in enumerate(names)])
 
 
-@dataclass
-class BoostParams:
-    """Boosted-tree settings. Defaults are those of the fold-wise booster.
-
-    Every node keeps at least 1 / ``max_leaves`` of the weight, which bounds the
-    leaves of a tree on any amount of data.
-    """
-
-    max_iter: int = 1000
-    step_size: float = 0.02
-    max_depth: int = 8
-    min_instances_per_node: int = 20
-    max_leaves: int = 64
-    max_bins: int = 255
-    subsampling_rate: float = 1.0
-    seed: int = 42
-
-    def classifier(self, label: str = LABEL, weight: str | None = WEIGHT) -> GBTClassifier:
-        gbt = GBTClassifier(
-            featuresCol=FEATURES_VECTOR, labelCol=label, maxIter=self.max_iter,
-            stepSize=self.step_size, maxDepth=self.max_depth,
-            minInstancesPerNode=self.min_instances_per_node, maxBins=self.max_bins,
-            subsamplingRate=self.subsampling_rate, seed=self.seed,
-            minWeightFractionPerNode=1.0 / self.max_leaves)
-        if weight:
-            gbt.setWeightCol(weight)
-        return gbt
-
-
 @dataclass
 class ForestParams:
     num_trees: int = 200
@@ -252,8 +221,3 @@ def fit_forest(train: DataFrame, features: list[str], params: ForestParams | Non
     base.model = rf.fit(prepared)
     prepared.unpersist()
     return base
-
-
-def fit_booster(train: DataFrame, params: BoostParams, label: str = LABEL) -> GBTClassificationModel:
-    """Fit one boosted-tree model on an assembled, weighted frame."""
-    return params.classifier(label).fit(train)

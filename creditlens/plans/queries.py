@@ -63,6 +63,7 @@ from creditlens.plans.features import (
     build_features,
     feature_order,
 )
+from creditlens.plans.booster_reports import booster_summary, feature_importance, tree_count_aucs
 from creditlens.plans.holdout import holdout_aucs
 from creditlens.plans.scoring_job import ScoringJob, evaluation_summary, raw_ingest
 from creditlens.plans.training import TrainingSettings, score_test
@@ -94,7 +95,7 @@ from creditlens.sources.fingerprint import same_rows
 log = logging.getLogger(__name__)
 
 # Bumped whenever the stored layout of the shared scoring job changes.
-_JOB_LAYOUT = "2"
+_JOB_LAYOUT = "3"
 
 
 def _applicants(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -110,8 +111,8 @@ def _tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
 
 
 def training_settings() -> TrainingSettings:
-    """Settings the ready-made jobs train with (the compact recipe)."""
-    return TrainingSettings.compact()
+    """Settings the ready-made jobs train with: the full recipe."""
+    return TrainingSettings(logistic=LogisticParams(tol=1e-6))
 
 
 def shared_job(spark: SparkSession, base_dir: str) -> ScoringJob:
@@ -496,7 +497,7 @@ def holdout_boosters_query(spark: SparkSession, base_dir: str) -> DataFrame:
     s = training_settings()
     return holdout_aucs(
         train, features,
-        {"BoostedFolds": s.fold_booster.classifier(), "BoostedFull": s.full_booster.classifier()},
+        {"BoostedFolds": s.fold_booster, "BoostedFull": s.full_booster},
         {"Blend": {"BoostedFolds": s.blend["boosted_folds"], "BoostedFull": s.blend["boosted_full"]}, "Constant": {}},
         s.holdout, s.seed, s.fit_partitions)
 
@@ -525,6 +526,24 @@ def model_auc_summary_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return artifacts.auc_table(run)
 
 
+def compact_training_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored boosters: their trees, depth, rows and AUC on the fold that each has not seen."""
+    run = _job_through(spark, base_dir, "training").load_run()
+    return booster_summary(run)
+
+
+def choose_tree_count_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Out-of-fold AUC of the stored fold models at twenty numbers of trees."""
+    job = _job_through(spark, base_dir, "training")
+    return tree_count_aucs(job.load_run(), job.matrices()[0])
+
+
+def feature_importance_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fall of the out-of-fold AUC when the values of a feature are exchanged among applicants."""
+    job = _job_through(spark, base_dir, "training")
+    return feature_importance(job.load_run(), job.matrices()[0], job.settings.seed)
+
+
 def training_run_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train a fresh run (baselines, fold boosters, full booster, blend); test scores."""
     job = ScoringJob(spark, base_dir, fresh_dir(spark, "training"), training_settings())

@@ -1,9 +1,9 @@
 """The training run: baselines on a stratified holdout, fold-wise boosted
 models with out-of-fold scores, a full-data booster, and the blend.
 
-The Spark driver coordinates each MLlib fit while executors aggregate split
-statistics or gradients; inputs are the stored feature matrices, persisted
-once with their fold and weight columns, and every score stays keyed.
+The baselines are MLlib fits; the six boosted models grow together (see
+:mod:`creditlens.operators.boosting`). Inputs are the stored feature matrices,
+persisted once with their fold and weight columns, and every score stays keyed.
 """
 
 from __future__ import annotations
@@ -13,24 +13,20 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditlens.operators.boosting import BoostedTrees, BoostParams, boosted_scores, fit_boosters, unseen_scores
 from creditlens.operators.export import check_blend_weights
 from creditlens.operators.metrics import fold_auc_summary, roc_auc
 from creditlens.operators.models import (
-    FEATURES_VECTOR,
     FIT_PARTITIONS,
-    BoostParams,
+    WEIGHT,
     FittedBaseline,
     ForestParams,
     LogisticParams,
-    assemble,
-    fit_booster,
     fit_forest,
     fit_logistic,
-    score_models,
     steady_rows,
     with_positive_weight,
 )
@@ -52,11 +48,9 @@ class TrainingSettings:
     0.02, depth 8) per fold and 600 trees (rate 0.05, depth 6) on all rows,
     a 200-tree forest and a logistic model of up to 500 iterations.
     :meth:`compact` keeps the recipe but uses far fewer, shallower trees, for
-    interactive work and timed checks. ``parallel_fits`` bounds how many
-    fold models are fitted at once from driver threads (1 fits everything
-    one after another). ``fit_partitions`` is the number of tasks of each step
-    of a fit: about one for every quarter of a million training rows. The same
-    number gives the same models on any cluster.
+    interactive work. With ``parallel_fits`` above 1 the baselines are fitted
+    while the boosters grow. ``fit_partitions`` is the number of tasks of each
+    step of a baseline's fit; the same number gives the same models on any cluster.
     """
 
     seed: int = 42
@@ -69,7 +63,7 @@ class TrainingSettings:
     logistic: LogisticParams = field(default_factory=LogisticParams)
     blend: dict[str, float] = field(default_factory=lambda: dict(BLEND_WEIGHTS))
     positive_weight: float | None = None
-    parallel_fits: int = 5
+    parallel_fits: int = 2
     fit_partitions: int = FIT_PARTITIONS
 
     @classmethod
@@ -77,10 +71,9 @@ class TrainingSettings:
         """Same recipe, boosters of 30 trees (rate 0.1, depth 4); the baseline
         logistic fit stops at a relative tolerance of 1e-6."""
         return cls(
-            fold_booster=BoostParams(max_iter=30, step_size=0.1, max_depth=4,
-                                     min_instances_per_node=20, max_bins=64),
+            fold_booster=BoostParams(max_iter=30, step_size=0.1, max_depth=4),
             full_booster=BoostParams(max_iter=30, step_size=0.1, max_depth=4,
-                                     min_instances_per_node=1, max_bins=64),
+                                     min_instances_per_node=1),
             logistic=LogisticParams(tol=1e-6),
         )
 
@@ -97,8 +90,8 @@ class TrainingRun:
     holdout_rows: int
     fold_aucs: list[tuple[int, float | None]]
     blend: dict[str, float]
-    fold_models: list[GBTClassificationModel]
-    full_model: GBTClassificationModel
+    fold_models: list[BoostedTrees]
+    full_model: BoostedTrees
     baselines: dict[str, FittedBaseline]
     holdout_scores: dict[str, DataFrame] = field(default_factory=dict)
     cached: list[DataFrame] = field(default_factory=list)
@@ -122,15 +115,14 @@ def prepare(train: DataFrame, features: list[str], settings: TrainingSettings,
                                       holdout=settings.holdout, k=settings.folds,
                                       seed=settings.seed)
     weighted = with_positive_weight(assigned, positive_weight)
-    return steady_rows(assemble(weighted, features), settings.fit_partitions).persist(StorageLevel.MEMORY_AND_DISK)
+    return steady_rows(weighted, settings.fit_partitions).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def holdout_baselines(prepared: DataFrame, features: list[str],
                       settings: TrainingSettings) -> tuple[dict, dict, dict, int]:
     """Fit both baselines on the fit part of the split; AUC on its holdout."""
-    columns = prepared.drop(FEATURES_VECTOR)
-    fit_part = columns.where(~F.col("IN_HOLDOUT"))
-    holdout = columns.where(F.col("IN_HOLDOUT"))
+    fit_part = prepared.where(~F.col("IN_HOLDOUT"))
+    holdout = prepared.where(F.col("IN_HOLDOUT"))
     medians = collect_fill_values(fit_medians(fit_part, features), "MEDIAN")
     models = {
         "LogisticRegression": fit_logistic(fit_part, features, settings.logistic,
@@ -147,29 +139,25 @@ def holdout_baselines(prepared: DataFrame, features: list[str],
     return models, aucs, scores, holdout.count()
 
 
-def fold_boosters(prepared: DataFrame, settings: TrainingSettings):
-    """Fit one booster per fold and score each row with the model not fitted on it.
+def boosters(prepared: DataFrame, features: list[str],
+             settings: TrainingSettings) -> tuple[list[BoostedTrees], BoostedTrees, DataFrame]:
+    """Fit one booster per fold, on the rows outside it, and one on all rows.
 
-    Returns (fold models, out-of-fold frame).
+    Returns (fold models, full model, out-of-fold scores). Each row's score is
+    that of the model not fitted on it.
     """
-    k = settings.folds
-
-    def fit_fold(f: int):
-        model = fit_booster(prepared.where(F.col("FOLD") != f), settings.fold_booster)
-        log.info("fold %d booster fitted", f)
-        return model
-
-    # Each fit is a driver-side loop of Spark jobs; fitting folds from several
-    # driver threads lets their jobs share the cluster instead of queueing.
-    with ThreadPoolExecutor(max_workers=max(1, settings.parallel_fits)) as pool:
-        models = list(pool.map(fit_fold, range(1, k + 1)))
-    parts = [score_models(prepared.where(F.col("FOLD") == f), [m], ["OOF_SCORE"],
-                          keep=[KEY, "FOLD"])
-             for f, m in zip(range(1, k + 1), models)]
-    oof = parts[0]
-    for p in parts[1:]:
-        oof = oof.unionByName(p)
-    return models, oof
+    models = fit_boosters(prepared, features, [
+        *((settings.fold_booster, F.col("FOLD") != f) for f in range(1, settings.folds + 1)),
+        (settings.full_booster, F.lit(True))], KEY, LABEL, WEIGHT)
+    *fold_models, full_model = models
+    return fold_models, full_model, out_of_fold(prepared, features, fold_models).select(KEY, "FOLD", F.col("SCORES")[0].alias("OOF_SCORE"))
+
+
+def out_of_fold(rows: DataFrame, features: list[str], fold_models: list[BoostedTrees],
+                steps: list[int] | None = None) -> DataFrame:
+    """`rows` with SCORES, an array, from the model of their FOLD: by all its trees, or by the first n for each n of `steps`."""
+    vector = F.array(*[F.col(c).cast("double") for c in features])
+    return rows.withColumn("SCORES", unseen_scores(fold_models, vector, steps=steps))
 
 
 def score_test(test: DataFrame, features: list[str], fold_models: list,
@@ -177,12 +165,12 @@ def score_test(test: DataFrame, features: list[str], fold_models: list,
     """Score test rows with every fold model and the full booster in one pass.
 
     Returns (fold scores: FOLD_1..FOLD_k and their MEAN_SCORE, blended
-    scores: TEST_BOOSTED_FOLDS, TEST_BOOSTED_FULL, FINAL). The models'
-    transforms are chained projections, so test rows are never shuffled.
+    scores: TEST_BOOSTED_FOLDS, TEST_BOOSTED_FULL, FINAL). Scoring is a
+    projection, so test rows are never shuffled.
     """
     names = [f"FOLD_{i}" for i in range(1, len(fold_models) + 1)]
-    scored = score_models(assemble(test, features), list(fold_models) + [full_model],
-                          names + ["TEST_BOOSTED_FULL"], keep=[KEY])
+    found = test.select(KEY, boosted_scores([*fold_models, full_model], features).alias("SCORES"))
+    scored = found.select(KEY, *[F.col("SCORES")[i].alias(n) for i, n in enumerate([*names, "TEST_BOOSTED_FULL"])])
     mean = sum((F.col(n) for n in names), F.lit(0.0)) / F.lit(float(len(names)))
     scored = scored.withColumn("MEAN_SCORE", mean)
     fold_scores = scored.select(KEY, *names, "MEAN_SCORE")
@@ -207,20 +195,12 @@ def train_all(train: DataFrame, test: DataFrame, features: list[str],
     require_finite(train, features)
     pos_w = positive_weight_value(train, LABEL, settings.positive_weight)
     prepared = prepare(train, features, settings, pos_w)
-    # Baselines, fold boosters and the full booster only read the persisted
-    # frame, so with parallel_fits > 1 they are fitted side by side.
-    if settings.parallel_fits > 1:
-        with ThreadPoolExecutor(max_workers=2) as pool:
-            baselines_done = pool.submit(holdout_baselines, prepared, features, settings)
-            full_done = pool.submit(fit_booster, prepared, settings.full_booster)
-            fold_models, oof = fold_boosters(prepared, settings)
-            baselines, aucs, holdout_scores, n_holdout = baselines_done.result()
-            full_model = full_done.result()
-    else:
-        baselines, aucs, holdout_scores, n_holdout = holdout_baselines(prepared, features, settings)
-        fold_models, oof = fold_boosters(prepared, settings)
-        full_model = fit_booster(prepared, settings.full_booster)
-    log.info("full-data booster fitted")
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        baselines_done = pool.submit(holdout_baselines, prepared, features, settings)
+        if settings.parallel_fits < 2:
+            baselines_done.result()
+        fold_models, full_model, oof = boosters(prepared, features, settings)
+        baselines, aucs, holdout_scores, n_holdout = baselines_done.result()
     oof = oof.persist(StorageLevel.MEMORY_AND_DISK)
     labelled = oof.join(train.select(KEY, LABEL), KEY)
     summary = fold_auc_summary(labelled, "FOLD", "OOF_SCORE", LABEL).orderBy("FOLD").collect()

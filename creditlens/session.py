@@ -11,10 +11,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 _WORK_KEY = "creditlens.work.dir"
+_shipped: set[str] = set()
 
 
 def local_session(app_name: str = "creditlens", cores: str = "*",
@@ -61,3 +64,20 @@ def work_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, not yet existing folder under the work root for one run."""
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package() -> None:
+    """Sends this package to the Python workers of the running application, once.
+
+    Spark serves the archive to every executor, so no node needs it installed.
+    """
+    context = SparkSession.active().sparkContext
+    if context.applicationId in _shipped:
+        return
+    package = Path(__file__).parent
+    archive = Path(tempfile.mkdtemp(prefix="creditlens-code-")) / f"{package.name}.zip"
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as out:
+        for source in sorted(package.rglob("*.py")):
+            out.write(source, source.relative_to(package.parent))
+    context.addPyFile(str(archive))
+    _shipped.add(context.applicationId)

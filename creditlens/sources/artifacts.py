@@ -8,7 +8,7 @@ A run is stored as tables and MLlib model folders under
   ``fold_aucs`` (FOLD, FOLD_AUC), ``features`` (POSITION, FEATURE_NAME);
 * ``vocabulary`` (COLUMN_NAME, VALUE, CODE) used to encode text;
 * ``baseline_params`` (MODEL, COLUMN_NAME, MEDIAN, MEAN, SCALE);
-* ``models/fold_<i>``, ``models/full``, ``models/<baseline>``.
+* ``boosters`` - one row per tree of ``Fold<i>`` and ``Full``; ``models/<baseline>``.
 
 The ``_RUN_COMPLETE`` marker is written last; loading takes the newest
 version that has it, so a save that stops half-way is never read and saving
@@ -21,13 +21,13 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.ml.classification import (
-    GBTClassificationModel,
     LogisticRegressionModel,
     RandomForestClassificationModel,
 )
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditlens.operators.boosting import BoostedTrees, read_trees, tree_table
 from creditlens.operators.models import FittedBaseline
 from creditlens.sources import fs
 from creditlens.sources.checkpoint import latest_marked, new_version_dir
@@ -52,8 +52,8 @@ class StoredRun:
     aucs: dict[str, float | None]
     fold_aucs: DataFrame
     vocabulary: DataFrame
-    fold_models: list[GBTClassificationModel]
-    full_model: GBTClassificationModel
+    fold_models: list[BoostedTrees]
+    full_model: BoostedTrees
     baselines: dict[str, FittedBaseline]
 
 
@@ -84,9 +84,8 @@ def save_run(spark: SparkSession, run, vocabulary: DataFrame, root: str, name: s
     spark.createDataFrame(params, "MODEL string, POSITION int, COLUMN_NAME string, "
                                   "MEDIAN double, MEAN double, SCALE double") \
         .write.parquet(f"{path}/baseline_params")
-    for i, m in enumerate(run.fold_models, start=1):
-        m.write().save(f"{path}/models/fold_{i}")
-    run.full_model.write().save(f"{path}/models/full")
+    boosters = {f"Fold{i}": m for i, m in enumerate(run.fold_models, start=1)} | {"Full": run.full_model}
+    tree_table(spark, boosters).write.parquet(f"{path}/boosters")
     for model_name, b in run.baselines.items():
         b.model.write().save(f"{path}/models/{model_name}")
     fs.write_text(spark, f"{path}/{MARKER}", "complete\n")
@@ -107,9 +106,8 @@ def load_run(spark: SparkSession, root: str, name: str) -> StoredRun:
                 spark.read.parquet(f"{path}/features").orderBy("POSITION").collect()]
     blend = {r["NAME"]: r["WEIGHT"] for r in spark.read.parquet(f"{path}/blend_weights").collect()}
     aucs = {r["MODEL"]: r["AUC"] for r in spark.read.parquet(f"{path}/auc_scores").collect()}
-    n_folds = spark.read.parquet(f"{path}/fold_aucs").count()
-    fold_models = [GBTClassificationModel.load(f"{path}/models/fold_{i}")
-                   for i in range(1, n_folds + 1)]
+    boosters = read_trees(spark.read.parquet(f"{path}/boosters"))
+    full_model = boosters.pop("Full")
     params = spark.read.parquet(f"{path}/baseline_params").collect()
     baselines = {}
     for model_name, cls in _BASELINE_MODELS.items():
@@ -130,8 +128,8 @@ def load_run(spark: SparkSession, root: str, name: str) -> StoredRun:
         blend, aucs,
         spark.read.parquet(f"{path}/fold_aucs"),
         spark.read.parquet(f"{path}/vocabulary"),
-        fold_models,
-        GBTClassificationModel.load(f"{path}/models/full"),
+        [boosters[f"Fold{i}"] for i in range(1, len(boosters) + 1)],
+        full_model,
         baselines)
 
 

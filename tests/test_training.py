@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditlens.operators.metrics import roc_auc
-from creditlens.operators.models import BoostParams, ForestParams, LogisticParams
+from creditlens.operators.boosting import BoostParams
+from creditlens.operators.models import ForestParams, LogisticParams
+from creditlens.plans.booster_reports import booster_summary, feature_importance, tree_count_aucs
 from creditlens.plans.scoring_job import ScoringJob
 from creditlens.operators.export import BlendWeightError, check_blend_weights
 from creditlens.plans.training import TrainingSettings, score_test
@@ -99,6 +101,28 @@ def test_batch_and_stream_scoring_match_the_run(spark, job, sf001):
     assert streamed.join(saved, "SK_ID_CURR").where(F.abs(F.col("TARGET") - F.col("FINAL")) > 1e-9).count() == 0
 
 
+def test_reports_on_the_boosters(spark, job):
+    run, train = job.load_run(), job.matrices()[0]
+    summary = {r.MODEL: r for r in booster_summary(run).collect()}
+    assert {m: r.TREES for m, r in summary.items()} == dict.fromkeys(["Fold1", "Fold2", "Fold3", "Fold4", "Fold5", "Full"], 6)
+    assert all(1 <= r.DEEPEST_TREE <= 3 for r in summary.values())
+    full = summary.pop("Full")
+    assert full.FIT_ROWS == train.count() and sum(r.FIT_ROWS for r in summary.values()) == 4 * full.FIT_ROWS
+    assert full.UNSEEN_AUC is None and all(0 <= r.UNSEEN_AUC <= 1 for r in summary.values())
+    counts = tree_count_aucs(run, train, n_steps=3).orderBy("STEP").collect()
+    assert [(r.STEP, r.TREES) for r in counts] == [(1, 2), (2, 4), (3, 6)]
+    assert counts[-1].OOF_AUC == pytest.approx(run.aucs["BoostedOOF"], abs=1e-12)
+    best = max(r.OOF_AUC for r in counts)
+    assert [r.IS_BEST for r in counts] == [r.STEP == min(c.STEP for c in counts if c.OOF_AUC == best) for r in counts]
+    ranked = feature_importance(run, train).collect()
+    assert {r.FEATURE_NAME for r in ranked} == set(run.features)
+    assert [r.IMPORTANCE_RANK for r in ranked] == list(range(1, len(ranked) + 1))
+    assert all(r.BASE_AUC == pytest.approx(run.aucs["BoostedOOF"], abs=1e-12) for r in ranked)
+    used = {run.features[f] for m in run.fold_models for t in m.trees for f in t.features if f >= 0}
+    assert used and all(r.AUC_DROP == 0 for r in ranked if r.FEATURE_NAME not in used)
+    assert feature_importance(run, train.repartition(5)).collect() == ranked
+
+
 def test_evaluation_tables_are_stored(spark, job):
     for name in ("roc_curve", "f1_sweep", "best_threshold", "classification_report",
                  "score_histogram", "score_stats", "fold_auc_summary", "model_auc_summary"):
