@@ -18,9 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from creditlens.llm.shipping import ship_package
 from creditlens.llm.tables import stored
-from creditlens.session import fresh_dir
+from creditlens.session import fresh_dir, ship_package
 
 WEIGHTS = (5, 2, 1)
 BLOCK = 32
@@ -97,18 +96,24 @@ def schedule(targets: DataFrame, block: int = BLOCK, repeats: int = REPEATS) ->
 
 
 def mixed_blocks(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, block: int = BLOCK,
-                 repeats: int = REPEATS, stretches: int = 1024) -> DataFrame:
+                 repeats: int = REPEATS, stretches: int = 1024, whole: bool = False,
+                 keep: tuple[str, ...] = ()) -> DataFrame:
     """The mix itself, from rows of (doc_id, source, text).
 
     Returns one row for each document in a slot: slot, place (words of the slot
-    before it), doc_id, first (words of the document before it), n_words and text,
-    with the white space as it was. Read in order of (slot, place). Rows without
+    before it), doc_id, first (words of the document before it), n_words, ends (whether
+    the document ends here) and text, with the white space as it was. Read in order of
+    (slot, place). With `whole`, a document of up to `block` words stays in the block
+    in which it starts, and longer ones are cut every `block` words; blocks are then
+    equal on average only, and place just gives the order in a slot. Rows without
     words are not in the mix; null is a source like others. Rows that repeat a
-    doc_id are separate documents. Other columns are ignored. `stretches` is the
-    number of parts in which a source's documents are laid out side by side.
+    doc_id are separate documents. Of the other columns, those of `keep` come along.
+    `stretches` is the number of parts in which a source's documents are laid out
+    side by side.
     """
-    laid, targets = _laid(docs, weights, repeats, stretches)
-    return _blocks(docs, laid, targets, block, repeats).drop("number", "start")
+    laid, targets = _laid(docs, weights, repeats, stretches, keep)
+    return _blocks(docs, laid, targets, block, repeats, whole).select(
+        "slot", "place", "doc_id", "first", "n_words", "ends", "text", *[F.col("kept")[c].alias(c) for c in keep])
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, block: int = BLOCK,
@@ -128,13 +133,14 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, block: int
         F.when(F.col("size") > 0, F.coalesce("taken", F.lit(0))).otherwise(0).cast("long").alias("taken"))
 
 
-def _laid(docs: DataFrame, weights: tuple[int, ...], repeats: int, stretches: int) -> tuple[DataFrame, DataFrame]:
+def _laid(docs: DataFrame, weights: tuple[int, ...], repeats: int, stretches: int,
+          keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """The rows without their texts, each with `start`, the words of its source before it; and the sources' targets."""
     sizes = stored(docs.select("doc_id", "source", n_words().alias("size"), F.xxhash64("doc_id").alias("hash"),
-                               F.xxhash64("text").alias("digest")))
+                               F.xxhash64("text").alias("digest"), (F.struct(*keep) if keep else F.lit(True)).alias("kept")))
     targets = stored(source_targets(sizes, weights, repeats))
     placed = sizes.join(F.broadcast(targets), sizes["source"].eqNullSafe(targets["source"])).select(
-        "doc_id", "digest", "size", "source_size", "target", F.col("number").cast("long").alias("number"), "hash",
+        "doc_id", "digest", "size", "source_size", "target", F.col("number").cast("long").alias("number"), "hash", "kept",
         F.pmod("hash", F.lit(stretches)).alias("stretch"))
     sums = placed.groupBy("number", "stretch").agg(F.sum("size").alias("words"))
     before = F.sum("words").over(Window.partitionBy("number").orderBy("stretch")
@@ -143,33 +149,39 @@ def _laid(docs: DataFrame, weights: tuple[int, ...], repeats: int, stretches: in
     inside = F.sum("size").over(Window.partitionBy("number", "stretch").orderBy("hash", "doc_id", "digest")
                                 .rowsBetween(Window.unboundedPreceding, 0))
     return stored(placed.join(F.broadcast(offsets), ["number", "stretch"]).select(
-        "doc_id", "digest", "number", "size", "source_size", "target",
+        "doc_id", "digest", "number", "size", "source_size", "target", "kept",
         (F.col("before") + inside - F.col("size")).alias("start"))), targets
 
 
-def _blocks(docs: DataFrame, laid: DataFrame, targets: DataFrame, block: int, repeats: int) -> DataFrame:
+def _blocks(docs: DataFrame, laid: DataFrame, targets: DataFrame, block: int, repeats: int,
+            whole: bool = False) -> DataFrame:
     """The rows of mixed_blocks() with `number` and `start`, which name the document's row.
 
     Texts move once: they meet their places in the mix sorted by id and digest.
     """
     ship_package()
     end = F.col("start") + F.col("size")
-    first = F.greatest(F.col("block") * block - F.col("start"), F.lit(0))
+    # Where the cuts lie: at the ends of blocks, or as far into the block as the document starts.
+    shift = F.col("start") % block if whole else F.lit(0)
+    first = F.greatest(F.col("block") * block + shift - F.col("start"), F.lit(0))
+    last = F.floor((end - shift - 1) / block)
     parts = (laid.where("size > 0")
-             .withColumn("block", F.explode(F.sequence(F.floor(F.col("start") / block), F.floor((end - 1) / block))))
-             .select("doc_id", "digest", "number", "start", "block", first.alias("first"),
-                     (F.least(end, (F.col("block") + 1) * block) - F.col("start") - first).alias("n_words")))
+             .withColumn("block", F.explode(F.sequence(F.floor(F.col("start") / block), last)))
+             .select("doc_id", "digest", "number", "start", "kept", "block", first.alias("first"),
+                     (F.least(end, (F.col("block") + 1) * block + shift) - F.col("start") - first).alias("n_words"),
+                     (F.col("block") == last).cast("long").alias("ends")))
     slots = schedule(targets, block, repeats).select("slot", F.col("number").cast("long").alias("number"), "block")
     places = parts.join(slots, ["number", "block"]).drop("block")
     texts = docs.select("doc_id", F.xxhash64("text").alias("digest"), "text").where("text is not null")
-    names = ["slot", "first", "n_words", "number", "start"]
+    names = ["slot", "first", "n_words", "number", "start", "ends"]
     cut = T.StructType([T.StructField("doc_id", docs.schema["doc_id"].dataType),
-                        *(T.StructField(n, T.LongType()) for n in names), T.StructField("text", T.StringType())])
+                        *(T.StructField(n, T.LongType()) for n in names), laid.schema["kept"],
+                        T.StructField("text", T.StringType())])
     return (texts.unionByName(places, allowMissingColumns=True).repartition("doc_id", "digest")
             .sortWithinPartitions("doc_id", "digest", F.col("slot").asc_nulls_first())
-            .select("doc_id", *names, "text").mapInArrow(_cut, cut)
+            .select("doc_id", *names, "kept", "text").mapInArrow(_cut, cut)
             .select("slot", ((F.col("start") + F.col("first")) % block).alias("place"), "doc_id", "first", "n_words",
-                    "text", "number", "start"))
+                    (F.col("ends") == 1).alias("ends"), "text", "number", "start", "kept"))
 
 
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -27,8 +27,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from creditlens.llm.shipping import ship_package
 from creditlens.llm.words import LOWER
+from creditlens.session import ship_package
 
 BLOCK = 1 << 16
 CHUNK = 1 << 18
@@ -53,7 +53,7 @@ class WordEncoder:
     such as <|endoftext|>, is only cut at its white space.
     """
 
-    KNOWN = 1 << 19
+    KNOWN = 1 << 16
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
@@ -108,10 +108,12 @@ def from_planes(planes: list[bytes]) -> bytes:
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 1,
-                 order: tuple[str, ...] = ("doc_id",)) -> None:
+                 order: tuple[str, ...] = ("doc_id",), ends: str | None = None) -> None:
     """Encodes the whole texts of (doc_id, text) and writes them in ascending order of the columns `order`.
 
-    Every document ends with `end_id`; null and empty texts have no other id.
+    Every document ends with `end_id`; null and empty texts have no other id. Where
+    rows are parts of documents, the column `ends` says which are the last ones, and
+    only these get it.
     Nulls come first, rows that are equal in `order` follow each other.
     Other columns are ignored. `path` must not exist.
     """
@@ -122,7 +124,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
         T.StructField("start", T.LongType()), T.StructField("n_ids", T.LongType()),
         T.StructField("doc_ids", T.ArrayType(key)), T.StructField("lengths", T.ArrayType(T.LongType())),
         T.StructField("planes", T.ArrayType(T.BinaryType()))])
-    (docs.repartitionByRange(*order).sortWithinPartitions(*order, "text").select("doc_id", "text")
+    last = F.lit(True) if ends is None else F.coalesce(ends, F.lit(False))
+    (docs.repartitionByRange(*order).sortWithinPartitions(*order, "text").select("doc_id", "text", last.alias("last"))
      .mapInArrow(_chunker(Path(tokenizer_file).read_text(), end_id), schema)
      .write.option("compression", "none").parquet(path))
 
@@ -149,9 +152,10 @@ def _chunker(definition: str, end_id: int) -> Callable:
         for batch in batches:
             kind = batch.schema.field("doc_id").type
             whole = [t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()]
-            for doc_id, encoded in zip(batch.column("doc_id").to_pylist(), encoder.encode(whole)):
+            last = batch.column("last").to_pylist()
+            for doc_id, encoded, ends in zip(batch.column("doc_id").to_pylist(), encoder.encode(whole), last):
                 ids.append(doc_id)
-                texts.append(encoded + end)
+                texts.append(encoded + end if ends else encoded)
                 size += len(texts[-1]) // 4
                 if size >= CHUNK:
                     yield closed(kind)

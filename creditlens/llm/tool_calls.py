@@ -2,8 +2,8 @@
 
 Messages come as rows. An assistant's row with a `call_id` is a tool call, a tool's
 row with one is a result; all others are plain text. Results find their calls by a
-hash join on the identifier, wherever the log has put them. A call can name another
-one whose result it uses (`after`); it then comes behind that call even if it was
+hash join on the identifier, wherever the log has put them. A call can name others
+whose results it uses (`after`); it then comes behind all of them even if it was
 logged earlier.
 """
 
@@ -23,7 +23,7 @@ def format_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     """Puts the messages of all conversations in order, one row and one JSON text each.
 
     messages: conv_id, turn, role, content, call_id, name, arguments (JSON text),
-    after. tools: name, parameter, kind (a JSON schema type), required; a tool
+    after (an identifier or an array of them). tools: name, parameter, kind (a JSON schema type), required; a tool
     without parameters has one row with a null parameter.
 
     Returns conv_id, place, depth, part, turn, role, call_id, message and problems.
@@ -31,13 +31,15 @@ def format_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     on, every result its call, and all else keeps its turn. `message` is JSON
     with sorted keys and no white space. `problems` lists what is wrong: arguments
     that are no JSON object, unknown tool, missing:P, unknown:P and kind:P for a
-    parameter P, no result, no call, repeated id, and circular for calls
-    that depend on themselves. Faulty messages stay, marked. Null turns come first;
+    parameter P, no result, no call, repeated id, and circular for calls that
+    depend on themselves, or on such calls that were logged later. Whole numbers of
+    any size, 2.0 among them, are integers. Faulty messages stay, marked. Null turns come first;
     rows with a null conv_id or call_id are linked with nothing. Other columns are
     ignored.
     """
+    several = messages.schema["after"].dataType.typeName() == "array"
     rows = messages.select("conv_id", F.col("turn").cast("long").alias("turn"), "role", "content", "call_id", "name",
-                           "arguments", "after")
+                           "arguments", (F.col("after") if several else F.array("after")).alias("after"))
     linked = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
     is_call, is_result = linked & (F.col("role") == "assistant"), linked & (F.col("role") == "tool")
     part = F.when(is_call, "call").when(is_result, "result").otherwise("text")
@@ -45,7 +47,7 @@ def format_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     calls = rows.where("part = 'call'")
 
     known = _placed(calls.groupBy("conv_id", "call_id").agg(
-        F.min("turn").alias("turn"), F.min("after").alias("after"), F.count("*").alias("calls")))
+        F.min("turn").alias("turn"), F.count("*").alias("calls")), calls.select("conv_id", "call_id", F.explode("after").alias("after")))
     answered = (rows.where("part = 'result'").groupBy("conv_id", "call_id").agg(F.count("*").alias("results")))
     links = known.join(answered.hint("shuffle_hash"), ["conv_id", "call_id"], "full")
     placed = rows.join(links.hint("shuffle_hash"), ["conv_id", "call_id"], "left")
@@ -53,7 +55,7 @@ def format_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     shapes = tools.groupBy("name").agg(F.collect_list(F.when(
         F.col("parameter").isNotNull(), F.struct("parameter", "kind", "required"))).alias("parameters"))
     parsed = F.try_parse_json("arguments")
-    typed = F.transform_values(parsed.try_cast("map<string,variant>"), lambda _, value: F.schema_of_variant(value))
+    typed = F.transform_values(parsed.try_cast("map<string,variant>"), lambda _, value: _type(value))
     checked = (placed.withColumn("types", F.when(F.col("part") == "call", typed)).join(shapes, "name", "left"))
     link_problems = F.array(
         F.when((F.col("part") == "call") & F.col("results").isNull(), "no result"),
@@ -84,30 +86,51 @@ def _argument_problems() -> Column:
             .otherwise(F.concat(wrong, F.array_sort(more))))
 
 
-def _placed(calls: DataFrame) -> DataFrame:
-    """Place and depth of each call (conv_id, call_id, turn, after, ...) behind those it depends on.
+def _type(value: Column) -> Column:
+    """Spark's name for the type of a JSON value; that of integers for all whole numbers."""
+    name, number = F.schema_of_variant(value), value.try_cast("double")
+    return F.when(F.regexp_like(name, F.lit("^(DECIMAL|DOUBLE|FLOAT)")) & (number % 1 == 0), "BIGINT").otherwise(name)
 
-    The place is the latest turn on the way back to a call that depends on
-    none, the depth the number of steps there. Every round doubles the steps that
-    are known, so the rounds grow with the logarithm of the longest chain. Calls
-    that still have a way to go after as many steps as there are calls turn in a
-    circle; they stay at their own turn.
+
+def _placed(calls: DataFrame, links: DataFrame) -> DataFrame:
+    """Place and depth of each call (conv_id, call_id, turn, calls) behind those that `links` says it comes after.
+
+    The place is the latest turn of the call and all it depends on. Calls logged
+    behind what they depend on have that from the start, so rounds are only needed
+    for chains of others. The depth orders calls of one place, the longest chain
+    first to last. Calls that turn in a circle stay at their own turn.
     """
-    exists = calls.select("conv_id", F.col("call_id").alias("after"))
-    ways = stored(calls.drop("after").join(
-        calls.join(exists, ["conv_id", "after"]).select("conv_id", "call_id", F.col("after").alias("next")),
-        ["conv_id", "call_id"], "left")
-        .withColumns({"place": F.col("turn"), "depth": F.col("next").isNotNull().cast("int")}))
-    steps, most = 1, ways.where("next is not null").count()
-    while steps <= most and not ways.where("next is not null").isEmpty():
-        ahead = ways.select("conv_id", F.col("call_id").alias("next"), F.col("next").alias("further"),
-                            F.col("place").alias("next_place"), F.col("depth").alias("next_depth"))
-        ways = stored(ways.join(ahead, ["conv_id", "next"], "left").select(
-            "conv_id", "call_id", "turn", "calls", F.col("further").alias("next"),
-            F.greatest("place", "next_place").alias("place"),
-            (F.col("depth") + F.coalesce("next_depth", F.lit(0))).alias("depth")))
-        steps *= 2
-    circular = F.col("next").isNotNull()
-    return ways.select("conv_id", "call_id", "calls", circular.alias("circular"),
-                       F.when(circular, F.col("turn")).otherwise(F.col("place")).alias("place"),
-                       F.when(circular, 0).otherwise(F.col("depth")).alias("depth"))
+    key = ["conv_id", "call_id"]
+    found = stored(calls.withColumn("place", F.coalesce("turn", F.lit(-1))))
+    links = stored(links.distinct().join(found.select("conv_id", F.col("call_id").alias("after")), ["conv_id", "after"]))
+
+    def before(found: DataFrame) -> DataFrame:
+        """The links with the places of both calls."""
+        earlier = found.select("conv_id", F.col("call_id").alias("after"), F.col("place").alias("needed"))
+        return links.join(earlier, ["conv_id", "after"]).join(found.select(*key, "place"), key)
+
+    while True:
+        late = stored(before(found).where("needed > place").groupBy(key).agg(F.max("needed").alias("needed")))
+        if late.isEmpty():
+            break
+        found = stored(found.join(late, key, "left").withColumn("place", F.coalesce("needed", "place")).drop("needed"))
+    waiting = stored(before(found).where("needed = place").select(*key, "after"))
+    depths, depth = [], 1
+    while not waiting.isEmpty():
+        behind = waiting.select("conv_id", F.col("call_id").alias("after")).distinct()
+        rest = stored(waiting.join(behind, ["conv_id", "after"], "left_semi"))
+        ready = waiting.select(key).distinct().join(rest, key, "left_anti")
+        if ready.isEmpty():
+            depths.append(waiting.select(key).distinct().withColumn("depth", F.lit(None).cast("int")))
+            break
+        depths.append(ready.withColumn("depth", F.lit(depth)))
+        waiting, depth = rest, depth + 1
+    ordered = found.withColumns({"depth": F.lit(0), "circular": F.lit(False)})
+    if depths:
+        ranks = depths[0]
+        for part in depths[1:]:
+            ranks = ranks.unionAll(part)
+        ordered = found.join(ranks.withColumn("moved", F.lit(True)), key, "left").withColumn(
+            "circular", F.col("moved").isNotNull() & F.col("depth").isNull())
+    own = F.when(F.col("circular"), F.col("turn")).otherwise(F.when(F.col("place") >= 0, F.col("place")))
+    return ordered.select(*key, "calls", "circular", own.alias("place"), F.coalesce("depth", F.lit(0)).alias("depth"))

@@ -44,8 +44,10 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", bloc
     judged = pages.select("page_id", url_host().alias("host"), url_path().alias("path"))
     lengths = sorted(r.n for r in listed.select(F.length("path").alias("n")).distinct().collect())
     labels = F.split("host", r"\.")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)),
-                           lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    depths = sorted(r.n for r in listed.select(F.size(F.split("host", r"\.")).alias("n")).distinct().collect())
+    # Only suffixes with as many labels as some rule has, so that a long host costs no more than its length.
+    suffixes = F.transform(F.filter(F.array(*map(F.lit, depths)).cast("array<int>"), lambda n: n <= F.size(labels)),
+                           lambda n: F.array_join(F.slice(labels, -n, n), "."))
     prefixes = F.transform(F.filter(F.array(*map(F.lit, lengths)).cast("array<int>"), lambda n: n <= F.length("path")),
                            lambda n: F.substring("path", F.lit(1), n))
     asked = (judged.where("host <> ''").select("host", "path").distinct()

@@ -119,6 +119,13 @@ def test_url_rules_equal_plain_search(spark):
         assert found.count() == len(urls)
 
 
+def test_long_hosts_take_no_longer_than_their_length(spark):
+    """A made-up host of 40,000 labels."""
+    pages = spark.createDataFrame([(1, "http://" + "a." * 40_000 + "net/x")], "page_id long, url string")
+    rules = spark.createDataFrame([("net", "/", "block"), ("a.a.net", "", "allow")], "host string, path string, verdict string")
+    assert filter_urls(pages, rules).select("rule", "verdict").collect() == [("a.a.net", "allow")]
+
+
 def test_mix_comes_near_its_targets(spark):
     """Weights 5, 2, 1 for a, b, c and 5 for null; b is small and stops at three times its size."""
     rng = random.Random(4)
@@ -153,6 +160,21 @@ def test_mix_interleaves_blocks_of_whole_texts(spark):
     assert 0 < mix.loc[source == "b", "n_words"].sum() < 20_000
 
 
+def test_whole_documents_stay_together_in_the_mix(spark):
+    """Only the documents of more than 100 words are cut, and each part but the last says that more follows."""
+    rng = random.Random(6)
+    sizes = {i: rng.randrange(1, 100) for i in range(400)} | {400: 1050, 401: 100, 402: 101}
+    docs = spark.createDataFrame([(i, " ".join(f"{i}_{w}" for w in range(n)), "ab"[i % 2]) for i, n in sizes.items()],
+                                 "doc_id long, text string, source string")
+    mix = mixed_blocks(docs, block=100, whole=True).toPandas().sort_values(["slot", "place"])
+    assert not mix.duplicated(["slot", "place"]).any()
+    for row in mix.itertuples():
+        assert row.first % 100 == 0 and row.n_words == min(100, sizes[row.doc_id] - row.first)
+        assert row.ends == (row.first + row.n_words == sizes[row.doc_id])
+        assert row.text.split() == [f"{row.doc_id}_{w}" for w in range(row.first, row.first + row.n_words)]
+    assert set(mix["doc_id"]) >= {i for i in sizes if i % 2 == 0}
+
+
 def test_token_files_round_trip(spark):
     texts = ["It's A TEST, don't.", "", None, "a<|endoftext|>B <|ENDOFTEXT|> é. “x”.", "ΑΣ ﬁ 1,5 👍🏽! x\x1cy", "w! " * 100_000]
     docs = spark.createDataFrame([(9 - i, t, "z") for i, t in enumerate(texts)] + [(5, "again", "z"), (None, "none", "z")],
@@ -196,3 +218,27 @@ def test_tool_calls_are_linked_ordered_and_validated(spark):
     assert call == '{"arguments":{"x":2,"y":1.5},"call_id":"b","name":"f","role":"assistant"}'
     assert all(json.loads(r.message)["role"] == r.role for r in found)
     assert format_tool_calls(messages.limit(0), tools).count() == 0
+
+
+def test_calls_follow_all_that_they_depend_on(spark):
+    """Random made-up conversations in which calls use up to three others, logged anywhere."""
+    rng = random.Random(7)
+    rows, needs = [], {}
+    for conv in range(30):
+        order = rng.sample(range(12), 12)
+        for turn, call in enumerate(order):
+            after = [f"c{other}" for other in rng.sample(range(12), 3) if other < call]
+            needs[conv, f"c{call}"] = after
+            rows.append((conv, turn, "assistant", None, f"c{call}", "f", '{"n": %s}' % rng.choice(["2.0", "12345678901234567890", "-3"]), after))
+            rows.append((conv, turn + 100, "tool", "x", f"c{call}", None, None, None))
+    messages = spark.createDataFrame(rows, "conv_id long, turn long, role string, content string, call_id string, name string, "
+                                           "arguments string, after array<string>")
+    tools = spark.createDataFrame([("f", "n", "integer", True)], "name string, parameter string, kind string, required boolean")
+    found = format_tool_calls(messages, tools).orderBy("conv_id", "place", "depth", "turn", "part").collect()
+    seen = set()
+    for row in found:
+        assert row.problems == []
+        if row.part == "call":
+            assert all((row.conv_id, other) in seen for other in needs[row.conv_id, row.call_id])
+            seen.add((row.conv_id, row.call_id))
+    assert len(seen) == 360
