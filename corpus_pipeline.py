@@ -21,6 +21,12 @@ from creditlens.llm.tables import small_side, stored
 from creditlens.llm.token_files import token_digests, write_tokens
 from creditlens.session import fresh_dir
 
+BLOCK_WORDS = 4096
+"""Words that a source has in the mix at a time; only longer documents are cut."""
+
+BUCKET_SHINGLES = 500_000
+"""Shingles of similar documents that one task compares."""
+
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality model, learnt from all labels, accepts; with a number for each row."""
@@ -31,7 +37,7 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of every group of near duplicates."""
-    return _without(docs, near_duplicates(_by_row(docs)).where("not kept"))
+    return _without(docs, near_duplicates(_by_row(docs), task_shingles=BUCKET_SHINGLES).where("not kept"))
 
 
 def unseen_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,14 +47,15 @@ def unseen_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The mix of all sources by weight, block by block; long documents are taken in part."""
-    return mixed_blocks(docs)
+    """The mix of all sources by weight, block by block."""
+    mix = mixed_blocks(docs, block=BLOCK_WORDS, whole=True, keep=("source", "lang"))
+    return mix.withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def token_table(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Writes the token ids in the order of the mix and returns where each of its texts lies in them."""
     path = fresh_dir(spark, "corpus-tokens")
-    write_tokens(docs, path, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", order=("slot", "place"))
+    write_tokens(docs, path, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", order=("slot", "place"), ends="ends")
     return token_digests(spark, path)
 
 
