@@ -5,16 +5,11 @@ the spans of its segmented text. That places every token made of whole
 characters. Tokens that hold parts of a character, such as single bytes, are placed
 by the bytes they stand for. Where tokens of both end, the text is cut into groups;
 tokens whose bytes overlap are linked.
-
-Texts are aligned stretch by stretch, each a space and what follows it up to the next
-one, as no token of either tokenizer goes on over a space. Stretches come again and
-again, so most are looked up.
 """
 
 from __future__ import annotations
 
 import hashlib
-import re
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 from typing import NamedTuple
@@ -33,11 +28,6 @@ SLICE = 512
 
 _aligners: dict[tuple[str, bytes], Aligner] = {}
 
-_OTHER_SPACE = re.compile(r"[^\S ] | $|  ")
-"""White space in front of a space, and a space at the end."""
-
-_SEAM = re.compile(r"(?<=\S)(?= .)", re.DOTALL)
-
 
 class Aligned(NamedTuple):
     """Tokens of both sides, groups, their ids as text, and links as first id * 2^32 + second id."""
@@ -49,11 +39,28 @@ class Aligned(NamedTuple):
     links: np.ndarray
 
 
+class Side:
+    """What one tokenizer's ids stand for."""
+
+    def __init__(self, tokens: list[bytes], last: str):
+        self.tokens = tokens
+        self.sizes = np.array([len(t) for t in tokens])
+        self.partial = np.array([not _is_text(t) for t in tokens])
+        # Ids as text, followed by another one of the same group or by the end of the side.
+        self.inside = np.array([f"{i}," for i in range(len(tokens))], object)
+        self.final = np.array([f"{i}{last}" for i in range(len(tokens))], object)
+
+    def ends(self, ids: np.ndarray, characters: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Byte at which each token ends: where its characters end, or by the bytes so far if it holds parts of one."""
+        return np.where(self.partial[ids], np.cumsum(self.sizes[ids]), starts[characters])
+
+    def names(self, ids: np.ndarray, group: np.ndarray) -> np.ndarray:
+        return np.where(np.diff(group, append=-1) == 0, self.inside[ids], self.final[ids])
+
+
 class Aligner:
     """Aligns a byte-level tokenizer, A, with a sentencepiece model with byte fallback, B."""
 
-    KNOWN = 1 << 17
-
     def __init__(self, definition: str, model: bytes):
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
@@ -66,14 +73,14 @@ class Aligner:
         printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
         other = [byte for byte in range(256) if byte not in printable]
         letters = {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(other)}
-        self.first_bytes = {i: bytes(letters[c] for c in piece) if all(c in letters for c in piece) else piece.encode()
-                            for piece, i in self.first.get_vocab().items()}
+        tokens = [b""] * self.first.get_vocab_size()
+        for piece, i in self.first.get_vocab().items():
+            tokens[i] = bytes(letters[c] for c in piece) if all(c in letters for c in piece) else piece.encode()
+        self.a = Side(tokens, "|")
         self.second = SentencePieceProcessor(model_proto=model)
         pieces = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
-        self.second_bytes = [bytes([int(p[1:-1], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode()
-                             for i, p in enumerate(pieces)]
-        self.apart = not any("▁" in p.lstrip("▁") for p in pieces)
-        self.known: dict[str, Aligned | None] = {}
+        self.b = Side([bytes([int(p[1:-1], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode()
+                       for i, p in enumerate(pieces)], ";")
 
     @classmethod
     def of(cls, definition: str, model: bytes) -> Aligner:
@@ -82,66 +89,47 @@ class Aligner:
             _aligners[definition, model] = cls(definition, model)
         return _aligners[definition, model]
 
-    def stretches(self, text: str) -> list[str]:
-        """Parts of the text that follow a space each, the one put before the text included."""
-        if not self.apart:
-            return [text]
-        if text[0] != " " and not _OTHER_SPACE.search(text):
-            return text.split(" ")
-        return [part[1:] for part in _SEAM.split(" " + text)]
-
-    def align(self, texts: list[str]) -> Iterator[list[Aligned] | None]:
-        """The aligned stretches of each text; None where a tokenizer does not give the text back, or there is none."""
-        split = [self.stretches(t) if t else [] for t in texts]
-        new = set().union(*split).difference(self.known)
-        if len(self.known) + len(new) > self.KNOWN:
-            self.known.clear()
-            new = set().union(*split)
-        ordered = sorted(new)
-        found = self.first.encode_batch([" " + s for s in ordered], add_special_tokens=False)
-        for stretch, encoded in zip(ordered, found):
-            self.known[stretch] = self._aligned(stretch, encoded)
-        for own in split:
-            parts = [self.known[s] for s in own]
-            yield parts if parts and None not in parts else None
-
-    def _aligned(self, stretch: str, encoded) -> Aligned | None:
-        text = " " + stretch
-        starts = np.cumsum([0, *(len(c.encode()) for c in text)]).tolist()
-        pieces = self.second.encode(stretch, return_type="proto").pieces
-        a, b = encoded.ids, [p.id for p in pieces]
-        bytes_a, bytes_b = [self.first_bytes[i] for i in a], [self.second_bytes[i] for i in b]
-        if not b"".join(bytes_a) == b"".join(bytes_b) == text.encode():
+    def align(self, texts: list[str]) -> Iterator[Aligned | None]:
+        """The aligned tokens of each text; None where a tokenizer does not give the text back, or there is none."""
+        some = [t for t in texts if t]
+        found = iter(zip(self.first.encode_batch([" " + t for t in some], add_special_tokens=False),
+                         self.second.encode(some, return_type="offset_mapping", num_threads=1) if some else []))
+        for text in texts:
+            if text:
+                first, second = next(found)
+                yield self._aligned(" " + text, first.ids, first.offsets, second["ids"], second["offsets"])
+            else:
+                yield None
+
+    def _aligned(self, text: str, a: list[int], spans_a: list[tuple[int, int]], b: list[int],
+                 spans_b: list[tuple[int, int]]) -> Aligned | None:
+        whole = text.encode()
+        if not b"".join(map(self.a.tokens.__getitem__, a)) == b"".join(map(self.b.tokens.__getitem__, b)) == whole:
             return None
-        return _overlaps(a, _ends(bytes_a, [starts[end] for _, end in encoded.offsets]),
-                         b, _ends(bytes_b, [p.end + 1 for p in pieces]))
-
-
-def _ends(tokens: list[bytes], spans: list[int]) -> list[int]:
-    """Byte at which each token ends: where its span ends, or by its own bytes if these are no whole characters."""
-    ends, end = [], 0
-    for token, span in zip(tokens, spans):
-        try:
-            token.decode()
-            end = span
-        except UnicodeDecodeError:
-            end += len(token)
-        ends.append(end)
-    return ends
-
-
-def _overlaps(a: list[int], ends_a: list[int], b: list[int], ends_b: list[int]) -> Aligned:
-    """Walks over both rows of tokens; every step ends the token that ends first, or both."""
-    links, groups = [], []
-    i = j = from_a = from_b = 0
-    while i < len(a) and j < len(b):
-        links.append(a[i] << 32 | b[j])
-        end_a, end_b = ends_a[i], ends_b[j]
-        i, j = i + (end_a <= end_b), j + (end_b <= end_a)
-        if end_a == end_b:
-            groups.append(",".join(map(str, a[from_a:i])) + "|" + ",".join(map(str, b[from_b:j])))
-            from_a, from_b = i, j
-    return Aligned(len(a), len(b), len(groups), ";".join(groups), np.array(links, np.int64))
+        a, b = np.array(a), np.array(b)
+        # Bytes other than the second and later ones of a character start one.
+        starts = np.r_[np.flatnonzero(np.frombuffer(whole, np.uint8) & 0xC0 != 0x80), len(whole)]
+        ends_a = self.a.ends(a, np.array([end for _, end in spans_a]), starts)
+        # The sentencepiece model does not count the space in front.
+        ends_b = self.b.ends(b, np.array([end for _, end in spans_b]) + 1, starts)
+        # Between two neighbouring ends lies one token of each side, and every overlap is one such stretch.
+        at_a, at_b = np.zeros((2, len(whole) + 1), bool)
+        at_a[ends_a] = at_b[ends_b] = True
+        ends, groups = np.flatnonzero(at_a | at_b), np.cumsum(at_a & at_b)
+        links = a[np.cumsum(at_a[ends]) - at_a[ends]] << 32 | b[np.cumsum(at_b[ends]) - at_b[ends]]
+        group_a, group_b = groups[ends_a - 1], groups[ends_b - 1]
+        order = np.argsort(np.r_[2 * group_a, 2 * group_b + 1], kind="stable")
+        names = np.r_[self.a.names(a, group_a), self.b.names(b, group_b)][order]
+        return Aligned(len(a), len(b), int(groups[-1]), "".join(names.tolist())[:-1], links)
+
+
+def _is_text(token: bytes) -> bool:
+    """Whether the token holds whole characters only."""
+    try:
+        token.decode()
+    except UnicodeDecodeError:
+        return False
+    return True
 
 
 def align_tokens(docs: DataFrame, byte_level_file: str, sentencepiece_file: str) -> DataFrame:
@@ -195,10 +183,10 @@ def _align(definition: str, model: bytes) -> Callable:
     return align
 
 
-def _row(own: list[Aligned] | None) -> tuple:
+def _row(own: Aligned | None) -> tuple:
     if own is None:
         return 0, 0, 0, 0, "", [], []
-    n_a, n_b, n_groups, groups, links = zip(*own)
-    links = np.concatenate(links)
-    pairs, times = np.unique(links, return_counts=True)
-    return (sum(n_a), sum(n_b), sum(n_groups), len(links), hashlib.sha256(";".join(groups).encode()).hexdigest(), pairs, times)
+    links = np.sort(own.links)
+    first = np.flatnonzero(np.diff(links, prepend=-1))
+    times = np.diff(first, append=len(links))
+    return own.n_a, own.n_b, own.n_groups, len(links), hashlib.sha256(own.groups.encode()).hexdigest(), links[first], times
