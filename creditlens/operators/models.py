@@ -40,7 +40,7 @@ FEATURES_VECTOR = "__features"
 WEIGHT = "__weight"
 
 # Tasks in each step of an iterative fit. Fixed, so that a seed gives the same model on any cluster.
-FIT_PARTITIONS = 32
+FIT_PARTITIONS = 16
 
 
 def assemble(df: DataFrame, features: list[str], out: str = FEATURES_VECTOR) -> DataFrame:

@@ -51,6 +51,9 @@ log = logging.getLogger(__name__)
 
 STAGES = ["ingest", "features", "training", "evaluation", "export"]
 
+# Tables that are ingested but feed no feature, so a change to them leaves features and models as they are.
+UNUSED_TABLES = {"bureau_balance"}
+
 # Stored test series a submission can use, by name.
 SUBMISSION_SERIES = {"ensemble": "FINAL", "lgb": "TEST_BOOSTED_FOLDS", "xgb": "TEST_BOOSTED_FULL"}
 
@@ -123,11 +126,13 @@ class ScoringJob:
 
     def refresh(self) -> None:
         """Look at the source files and settings again; names all outputs by them."""
-        files = [fs.file_details(self.spark, table_path(self.source_dir, name, self.source_format))
-                 for name in RAW_TABLES]
+        files = {name: fs.file_details(self.spark, table_path(self.source_dir, name, self.source_format))
+                 for name in RAW_TABLES}
+        used = {name: details for name, details in files.items() if name not in UNUSED_TABLES}
         settings = {k: v for k, v in asdict(self.settings).items() if k != "parallel_fits"}
         self._source = _digest(files)
-        self._run = _digest([files, settings])
+        self._features = _digest(used)
+        self._run = _digest([used, settings])
 
     @property
     def raw_root(self) -> str:
@@ -135,7 +140,7 @@ class ScoringJob:
 
     @property
     def feature_root(self) -> str:
-        return f"{self.root}/features-{self._source}"
+        return f"{self.root}/features-{self._features}"
 
     @property
     def stored_run_name(self) -> str:
