@@ -21,10 +21,9 @@ TENTHS = 10
 
 
 def tenth_edges(df: DataFrame, columns: Sequence[str]) -> dict[str, list[float]]:
-    """Distinct edges per column: the smallest values that k tenths of the present ones don't exceed.
+    """Nine edges per column: edge k is the smallest value that at least k tenths of the present ones don't exceed.
 
-    There are at most nine for a column, so they fit on the Spark driver.
-    A column without values has none.
+    A column without values has none. The edges of a frequent value are equal.
     """
     if not columns:
         return {}
@@ -33,11 +32,11 @@ def tenth_edges(df: DataFrame, columns: Sequence[str]) -> dict[str, list[float]]
     ranked = running_totals(counts, ["COLUMN_NAME"], "VALUE", ["ROWS"]).join(F.broadcast(sizes), "COLUMN_NAME")
     reached = F.floor((F.col("ROWS_before") + F.col("ROWS")) * TENTHS / F.col("PRESENT"))
     passed = F.floor(F.col("ROWS_before") * TENTHS / F.col("PRESENT"))
-    # How many edges share a value matters to no row: bins between equal edges stay empty.
-    edges = ranked.where((reached > passed) & (passed < TENTHS - 1))
+    equal = F.least(reached, F.lit(TENTHS - 1)) - passed
+    edges = ranked.select("COLUMN_NAME", "VALUE", equal.alias("EQUAL")).where("EQUAL > 0")
     found: dict[str, list[float]] = {}
-    for row in edges.select("COLUMN_NAME", "VALUE").orderBy("COLUMN_NAME", "VALUE").collect():
-        found.setdefault(row["COLUMN_NAME"], []).append(row["VALUE"])
+    for row in edges.orderBy("COLUMN_NAME", "VALUE").collect():
+        found.setdefault(row["COLUMN_NAME"], []).extend([row["VALUE"]] * row["EQUAL"])
     return found
 
 

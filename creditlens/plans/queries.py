@@ -34,6 +34,7 @@ from creditlens.operators.encoding import label_encode, pooled_vocabulary, vocab
 from creditlens.operators.export import unique_id_check
 from creditlens.operators.join import left_enrich
 from creditlens.operators.links import audit_links
+from creditlens.operators.loans import earlier_loan_outcomes
 from creditlens.operators.models import (
     LogisticParams,
     fit_forest,
@@ -63,7 +64,13 @@ from creditlens.plans.features import (
     build_features,
     feature_order,
 )
-from creditlens.plans.booster_reports import booster_summary, feature_importance, tree_count_aucs
+from creditlens.plans.booster_reports import (
+    booster_bands,
+    booster_segments,
+    booster_summary,
+    feature_importance,
+    tree_count_aucs,
+)
 from creditlens.plans.holdout import holdout_aucs
 from creditlens.plans.scoring_job import ScoringJob, evaluation_summary, raw_ingest
 from creditlens.plans.training import TrainingSettings, score_test
@@ -261,6 +268,12 @@ def history_link_audit_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return audit_links(tables, links, known, fresh_dir(spark, "unlinked"))
 
 
+def earlier_loan_outcomes_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What was due, paid and late on each earlier loan."""
+    return earlier_loan_outcomes(*(load_table(spark, base_dir, name) for name in (
+        "previous_application", "installments_payments", "pos_cash_balance", "credit_card_balance")))
+
+
 # -- encoding and fitted statistics ---------------------------------------------
 
 def pooled_vocabulary_query(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -544,6 +557,18 @@ def feature_importance_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return feature_importance(job.load_run(), job.matrices()[0], job.settings.seed)
 
 
+def segment_performance_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well and how evenly the stored fold models judge each group of training applicants."""
+    run = _job_through(spark, base_dir, "training").load_run()
+    return booster_segments(run, load_table(spark, base_dir, "application_train"))
+
+
+def approval_bands_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Default rate accepted at each tenth of the scores, and the new applicants there."""
+    run = _job_through(spark, base_dir, "training").load_run()
+    return booster_bands(run, load_table(spark, base_dir, "application_train"), fresh_dir(spark, "bands"))
+
+
 def training_run_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train a fresh run (baselines, fold boosters, full booster, blend); test scores."""
     job = ScoringJob(spark, base_dir, fresh_dir(spark, "training"), training_settings())

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from creditlens.operators.boosting import BoostedTrees, read_trees, tree_table
 from creditlens.operators.models import FittedBaseline
 from creditlens.sources import fs
-from creditlens.sources.checkpoint import latest_marked, new_version_dir
+from creditlens.sources.checkpoint import latest_marked, new_version_dir, older_versions
 
 log = logging.getLogger(__name__)
 
@@ -97,6 +97,11 @@ def has_run(spark: SparkSession, root: str, name: str) -> bool:
     return latest_marked(spark, run_location(root, name), MARKER) is not None
 
 
+def superseded_runs(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Paths of saves that a later complete one under the same name has replaced."""
+    return older_versions(spark, run_location(root, name), MARKER)
+
+
 def load_run(spark: SparkSession, root: str, name: str) -> StoredRun:
     """Load the newest complete run stored under ``name``."""
     path = latest_marked(spark, run_location(root, name), MARKER)

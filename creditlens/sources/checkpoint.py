@@ -74,12 +74,14 @@ def read_checkpoint(spark: SparkSession, root: str, name: str) -> DataFrame | No
 
 def superseded_versions(spark: SparkSession, root: str, name: str) -> list[str]:
     """Paths of versions older than the current one (safe to remove)."""
-    current = latest_complete(spark, root, name)
-    if current is None:
-        return []
-    location = f"{root}/{name}"
-    return [f"{location}/{v}" for _, v in _versions(spark, location)
-            if f"{location}/{v}" != current and f"{location}/{v}" < current]
+    return older_versions(spark, f"{root}/{name}", "_SUCCESS")
+
+
+def older_versions(spark: SparkSession, location: str, marker: str) -> list[str]:
+    """Version folders under ``location`` before the newest one that holds ``marker``."""
+    current = latest_marked(spark, location, marker)
+    paths = [f"{location}/{version}" for _, version in _versions(spark, location)]
+    return paths[:paths.index(current)] if current else []
 
 
 def new_version_dir(spark: SparkSession, location: str) -> str:
