@@ -1,9 +1,9 @@
 """Main text of web pages by a tree-structured graphical model.
 
 A page becomes a tree of its block elements, with runs of text as leaves. Every
-node is either main text or not. Its tag, its class names and the length and
-links of its text speak for one of these; potentials between parent and child
-make neighbours agree. Messages passed up the tree and down again give every
+node is either main text or not. Its tag, its class names, the length and links
+of its text and how much of the page's text it holds speak for one of these;
+potentials between parent and child make neighbours agree. Messages passed up the tree and down again give every
 node its exact probability, and text is kept from one half on. All potentials
 are learnt from labelled pages.
 """
@@ -73,7 +73,7 @@ class Page:
 
 def read_page(html: str) -> Page:
     """Builds the tree of a page; tags that are missing, doubled or cut off do no harm."""
-    page = Page()
+    page, links, closings = Page(), {}, {}
     open_nodes, open_tags = [page.add(-1, ("tag root",))], ["root"]
     pieces: list[str] = []
     linked = in_link = at = 0
@@ -86,7 +86,9 @@ def read_page(html: str) -> Page:
             if text:
                 share = linked / max(1, sum(map(len, pieces)))
                 size = "short" if len(text) < 40 else "medium" if len(text) < 160 else "long"
-                page.add(open_nodes[-1], (f"size {size}", f"links {'all' if share > 0.7 else 'some' if share else 'none'}"), text)
+                linking, kind = ("all", "link") if share > 0.7 else ("some" if share else "none", "text")
+                leaf = page.add(open_nodes[-1], (f"size {size}", f"links {linking}", f"{kind} in {open_tags[-1]}"), text)
+                links[leaf] = min(1.0, share)
             pieces.clear()
             linked = 0
 
@@ -104,7 +106,7 @@ def read_page(html: str) -> Page:
             continue
         if tag in HIDDEN:
             if not token[1] and not token[3].endswith("/"):
-                at = _hidden_end(html, at, tag, open_tags)
+                at = _hidden_end(html, at, tag, open_tags, closings)
         elif tag == "a":
             in_link = not token[1]
         elif tag == "br":
@@ -125,12 +127,33 @@ def read_page(html: str) -> Page:
             if tag != "hr":
                 open_nodes.append(node), open_tags.append(tag)
     flush()
+    _add_shares(page, links)
     return page
 
 
-def _hidden_end(html: str, at: int, tag: str, open_tags: list[str]) -> int:
-    """Where a hidden element ends: behind its closing tag, or at the next block if the one around it ends before that."""
-    close = _closing(tag).search(html, at)
+def _add_shares(page: Page, links: dict[int, float]) -> None:
+    """Tells each element how much of the page's text outside links it holds, and whether links fill it."""
+    plain = [len(t) * (1 - links.get(node, 0)) for node, t in enumerate(page.texts)]
+    whole = [len(t) for t in page.texts]
+    for node in range(len(whole) - 1, 0, -1):
+        plain[page.parents[node]] += plain[node]
+        whole[page.parents[node]] += whole[node]
+    for node, text in enumerate(page.texts):
+        if node and not text and whole[node]:
+            share = plain[node] / max(1.0, plain[0])
+            held = "most" if share > 0.5 else "much" if share > 0.15 else "little"
+            page.signs[node] += (f"holds {held}", f"filled {'links' if plain[node] < 0.4 * whole[node] else 'text'}")
+
+
+def _hidden_end(html: str, at: int, tag: str, open_tags: list[str], closings: dict) -> int:
+    """Where a hidden element ends: behind its closing tag, or at the next block if the one around it ends before that.
+
+    ``closings`` keeps the last search for a closing tag of each kind, so many open elements do not repeat it.
+    """
+    start, close = closings.get(tag, (len(html) + 1, None))
+    if at < start or close and close.start() < at:
+        close = _closing(tag).search(html, at)
+        closings[tag] = at, close
     if tag in RAW:
         return close.end() if close else len(html)
     next_block, inside = len(html), Counter()
@@ -139,7 +162,7 @@ def _hidden_end(html: str, at: int, tag: str, open_tags: list[str]) -> int:
         if name == tag and token[1]:
             return at
         if name in RAW and not token[1] and not token[3].endswith("/"):
-            at = _hidden_end(html, at, name, open_tags)
+            at = _hidden_end(html, at, name, open_tags, closings)
         elif name in BLOCKS:
             next_block = min(next_block, token.start())
             if token[1] and not inside[name] and name in open_tags:
@@ -210,7 +233,7 @@ def _labels(page: Page, text: str) -> list[int]:
     return [0] + [int(2 * i > w) for i, w in zip(inside[1:], whole[1:])]
 
 
-def train_content(pages: Iterable[tuple[str, str]], steps: int = 250, rate: float = 0.2) -> ContentModel:
+def train_content(pages: Iterable[tuple[str, str]], steps: int = 250, rate: float = 0.5) -> ContentModel:
     """Learns from pages (html, main text with a line for each block) by climbing their penalised likelihood.
 
     Each step compares how often signs and moves occur with main text in the

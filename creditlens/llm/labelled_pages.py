@@ -47,11 +47,32 @@ LAYOUTS = [
     <p data-text>{main}</p></article><footer>{side}</footer></body></html>""",
 ]
 
+PLAIN_LAYOUTS = [
+    """<html><body><ul><li><a href="/">Home</a></li><li><a href="/n">News of the valley</a></li></ul><div><h1 data-text>Hay</h1>
+    <p data-text>{long}</p><p data-text>{main}</p><p data-text>{long}</p></div><div><a href="/i">Imprint</a></div></body></html>""",
+    """<html><body><div><a href="/">Home</a> <a href="/a">All villages</a></div><section><h2 data-text>The mill</h2><p data-text>{main}</p>
+    <p data-text>{long}</p></section></body></html>""",
+    """<html><body><table><tr><td><a href="/">Home</a><br><a href="/w">Weather</a></td><td><span data-text>{long}</span><br><br>
+    <span data-text>{main}</span></td></tr></table></body></html>""",
+    """<span data-text>{long}</span><br><span data-text>{main}</span>""",
+    """<html><body><div><div><a href="/">Home</a></div><div><div data-text>{main}</div><div data-text>{long}</div><div data-text>{long}</div>
+    </div><div><a href="/x">More of this</a></div></div></body></html>""",
+    """<span data-text>{main}</span>""",
+    """<html><body><a href="/">Home</a><br><span data-text>{main}</span><br><span data-text>{long}</span></body></html>""",
+    """<html><body><h1 data-text>Snow</h1><p data-text>{long}</p><p data-text>{main}</p><p><a href="/b">Back</a></p></body></html>""",
+    """<html><body><div class="sidebar"><p>{side}</p></div><div><h1 data-text>Ice</h1><p data-text>{long}</p><p data-text>{main}</p></div>
+    <div id="comments"><div>{side}</div><p>{side}</p></div><div class="footer">{side}</div></body></html>""",
+]
+"""Pages that don't name their main text: it is what is neither links nor named as something else."""
+
 
 def labelled_pages() -> list[tuple[str, str]]:
     """Pairs of a page and its main text."""
     pages = []
-    for marked in (layout.format(main=main, side=side) for layout in LAYOUTS for main in MAIN for side in SIDE):
+    filled = [layout.format(main=main, side=side) for layout in LAYOUTS for main in MAIN for side in SIDE]
+    filled += [layout.format(main=main, long=MAIN[0], side=side) for layout in PLAIN_LAYOUTS for main in MAIN
+               for side in SIDE[:1 + ("{side}" in layout)]]
+    for marked in filled:
         kept = re.findall(r"<(\w+) data-text>(.*?)</\1>", marked, re.S)
         text = [t for _, part in kept for t in read_page(part).texts if t]
         pages.append((marked.replace(" data-text", ""), "\n".join(text)))

@@ -4,6 +4,7 @@ import json
 import os
 import random
 import zlib
+from functools import cache
 
 import numpy as np
 import pytest
@@ -93,6 +94,30 @@ def test_main_text_of_known_and_new_layouts(spark):
         assert text == expected
 
 
+TALK = ("The council met on Monday to discuss the bridge, and after four hours of talk it was decided that nothing "
+        "could be decided before spring, when the water is lower.")
+MENU = "<ul><li><a href='/'>Home</a></li><li><a href='/n'>News</a></li></ul>"
+
+
+@pytest.mark.parametrize("html, lines", [
+    (f"{MENU}<div class='page'><h1>Bridge</h1><p>{TALK}</p><p>{TALK}</p><p>{TALK}</p></div>", ["Bridge", *[TALK] * 3]),
+    (f"<section><h2>Bridge</h2><p>{TALK}</p><p>{TALK}</p></section>", ["Bridge", TALK, TALK]),
+    (f"<div role='main'><p>{TALK} {TALK}</p><p>Done.</p></div>", [f"{TALK} {TALK}", "Done."]),
+    (TALK, [TALK]), ("Just words.", ["Just words."]), (f"<body>{TALK}<br>{TALK}<p>{TALK}</body>", [TALK] * 3),
+    (f"<table><tr><td>{MENU}</td><td><p>{TALK}</p><p>So.</p></td></tr></table>", [TALK, "So."]),
+    (f"<body><div class='sidebar'><p>{TALK}</p></div><div><h1>Bridge</h1><p>{TALK}</p><p>Ok</p></div><div id='comments'>{TALK}</div></body>",
+     ["Bridge", TALK, "Ok"]),
+    (f"{MENU}<p><a href='/x'>All</a></p>", [])])
+def test_main_text_needs_no_telling_names(html, lines):
+    """Made-up pages in layouts from which the model has not learnt."""
+    assert content_model().extract(html).split("\n") == (lines or [""])
+
+
+@cache
+def content_model():
+    return train_content(labelled_pages())
+
+
 @pytest.mark.parametrize("html, expected", [
     ("<div><button>Share</div><p>One</p><p>Two</p>", ["One", "Two"]),
     ("<body><svg><path d='x'><p>One</p><p>Two</p></body>", ["One", "Two"]),
