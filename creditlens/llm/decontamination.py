@@ -33,23 +33,20 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 13, perce
     """
     items = stored(_worded(benchmark.select("item_id", "text"))
                    .withColumn("length", F.least(F.size("words"), F.lit(window))).where("length > 0"))
-    lengths = [r.length for r in items.select("length").distinct().collect()]  # at most `window` values
+    lengths = sorted(r.length for r in items.select("length").distinct().collect())  # at most `window` values
+    spans = {length: (length + 1) // 2 if length == window else length for length in lengths}
     texts = docs.select("doc_id", "text")
-    meetings = None
-    for length in lengths:
-        k = (length + 1) // 2 if length == window else length
-        known = stored(_fingerprints(items.where(F.col("length") == length), "item_id", length, k)
-                       .select("gram").distinct())
-        found = (_fingerprints(_worded(texts), "doc_id", length, k).join(small_side(known), "gram")
-                 .select("doc_id", F.lit(length).alias("length"), F.lit(length - k).alias("before"), "at"))
-        meetings = found if meetings is None else meetings.unionAll(found)
     counts = _worded(texts).select("doc_id", F.size("words").cast("long").alias("n_words"))
-    if meetings is None:
+    if not lengths:
         return counts.select("doc_id", "n_words", F.lit(0).cast("long").alias("n_hit"),
                              F.lit(0).cast("long").alias("n_items"), F.array().cast("array<string>").alias("items"),
                              F.lit(False).alias("contaminated"))
 
-    places = stored(meetings.groupBy("doc_id").agg(F.collect_set(F.struct("length", "before", "at")).alias("places")))
+    known = stored(_fingerprints(items, "length", spans).where("span = length").select("span", "gram").distinct())
+    before = F.element_at(F.create_map(*(F.lit(n) for length, k in spans.items() for n in (length, length - k))), F.col("span"))
+    places = stored(_fingerprints(_worded(texts), "doc_id", spans).join(small_side(known), ["span", "gram"])
+                    .groupBy("doc_id").agg(F.collect_set(F.struct(F.col("span").alias("length"), before.alias("before"), "at"))
+                                           .alias("places")))
     hits = (_worded(_same_id(texts, places, "inner"))
             .select("doc_id", "words", F.explode(_starts("places", F.size("words"))).alias("run"))
             .select("doc_id", "run", F.array_join(F.slice("words", F.col("run.start"), F.col("run.length")), " ")
@@ -61,7 +58,8 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 13, perce
                 .groupBy("passage").agg(F.collect_set("item").alias("items")))
     covered = F.flatten(F.transform(F.collect_set("run"), lambda r: F.sequence(r.start, r.start + r.length - 1)))
     named = F.array_sort(F.array_distinct(F.flatten(F.collect_set("items"))))
-    hit = (hits.join(small_side(stored(passages)), "passage").groupBy("doc_id")
+    named_bytes = F.octet_length("passage") + F.octet_length(F.array_join("items", ","))
+    hit = (hits.join(small_side(stored(passages), size=1 + named_bytes / 64), "passage").groupBy("doc_id")
            .agg(F.size(F.array_distinct(covered)).cast("long").alias("n_hit"), named.alias("items")))
     n_hit = F.coalesce("n_hit", F.lit(0))
     return _same_id(counts, hit, "left", small=False).select(
@@ -73,7 +71,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 13, perce
 def _same_id(rows: DataFrame, found: DataFrame, how: str, small: bool = True) -> DataFrame:
     """Joins on doc_id, null included."""
     found = found.withColumnRenamed("doc_id", "found_id")
-    return rows.join(small_side(found) if small else found, F.col("doc_id").eqNullSafe(F.col("found_id")), how).drop("found_id")
+    return rows.join(small_side(found, size=F.size("places")) if small else found, F.col("doc_id").eqNullSafe(F.col("found_id")), how).drop("found_id")
 
 
 def _worded(rows: DataFrame) -> DataFrame:
@@ -82,29 +80,32 @@ def _worded(rows: DataFrame) -> DataFrame:
     return rows.withColumn("words", words).drop("text")
 
 
-def _fingerprints(rows: DataFrame, key: str, length: int, k: int) -> DataFrame:
-    """The smallest k-gram hash of each window of `length` words, and its place.
+def _fingerprints(rows: DataFrame, key: str, spans: dict[int, int]) -> DataFrame:
+    """The smallest k-gram hash of each window, and its place, for several lengths of windows at once.
 
+    `spans` gives k for each length. Returns key, span (the length), gram and at.
     A value holds 32 bits of the hash above 31 bits of the place, so that the
     smallest value names the leftmost of equal k-grams.
     """
-    hashed = rows.where(F.size("words") >= length).select(
-        key, F.transform("words", lambda word: F.xxhash64(word)).alias("v"))
-    grams = _sliding(hashed, k, lambda a, b: F.xxhash64(a, b))
-    packed = grams.withColumn("v", F.transform("v", lambda h, i: F.shiftleft(
-        h.bitwiseAND(F.lit(0xFFFFFFFF)), 31).bitwiseOR(i.cast("long"))))
-    least = _sliding(packed, length - k + 1, lambda a, b: F.least(a, b))
-    return least.select(key, F.explode(F.array_distinct("v")).alias("v")).select(
-        key, F.shiftright("v", 31).alias("gram"), (F.col("v").bitwiseAND(F.lit(0x7FFFFFFF)) + 1).cast("int").alias("at"))
-
-
-def _sliding(rows: DataFrame, span: int, combine: Callable[[Column, Column], Column]) -> DataFrame:
-    """Combines each run of `span` values of the array v, doubling the reach in each step."""
+    rows = rows.select(key, F.transform("words", lambda word: F.xxhash64(word)).alias("words"))
+    for length, k in spans.items():
+        own = f"v{length}"
+        rows = _sliding(rows.withColumn(own, F.col("words")), own, k, lambda a, b: F.xxhash64(a, b))
+        rows = rows.withColumn(own, F.transform(own, lambda h, i: F.shiftleft(
+            h.bitwiseAND(F.lit(0xFFFFFFFF)), 31).bitwiseOR(i.cast("long"))))
+        rows = _sliding(rows, own, length - k + 1, lambda a, b: F.least(a, b))
+    kept = F.array(*(F.struct(F.lit(length).alias("span"), F.array_distinct(f"v{length}").alias("v")) for length in spans))
+    return rows.select(key, F.inline(kept)).select(key, "span", F.explode("v").alias("v")).select(
+        key, "span", F.shiftright("v", 31).alias("gram"), (F.col("v").bitwiseAND(F.lit(0x7FFFFFFF)) + 1).cast("int").alias("at"))
+
+
+def _sliding(rows: DataFrame, name: str, span: int, combine: Callable[[Column, Column], Column]) -> DataFrame:
+    """Combines each run of `span` values of an array, doubling the reach in each step; none if there are fewer values."""
     reach = 1
     while reach < span:
         step = min(reach, span - reach)
-        size = F.greatest(F.size("v") - step, F.lit(0))
-        rows = rows.withColumn("v", F.zip_with(F.slice("v", 1, size), F.slice("v", 1 + step, size), combine))
+        size = F.greatest(F.size(name) - step, F.lit(0))
+        rows = rows.withColumn(name, F.zip_with(F.slice(name, 1, size), F.slice(name, 1 + step, size), combine))
         reach += step
     return rows
 

@@ -41,12 +41,14 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def small_side(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
+def small_side(df: DataFrame, limit: int = BROADCAST_ROWS, size: Column | None = None) -> DataFrame:
     """A stored table, marked for broadcast if it has at most `limit` rows.
 
+    Where a row can hold many values or a long text, `size` says how many rows it counts for.
     Larger tables come back unmarked, and Spark joins them by a shuffle.
     """
-    return F.broadcast(df) if df.count() <= limit else df
+    total = df.count() if size is None else df.agg(F.sum(size)).first()[0] or 0
+    return F.broadcast(df) if total <= limit else df
 
 
 def sorted_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
