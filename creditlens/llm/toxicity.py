@@ -130,9 +130,13 @@ def telling(hashes: np.ndarray, before: np.ndarray, toxic: np.ndarray) -> np.nda
     return word[(share > max(0.5, 2 * usual)) & (surprise > np.log(len(word)) + 3)]
 
 
-def fit_toxicity(texts: list[np.ndarray], labels: np.ndarray, steps: int = 80) -> ToxicityModel:
+def fit_toxicity(texts: list[np.ndarray], labels: np.ndarray, steps: int = 80, clean_share: float = 1) -> ToxicityModel:
     """Fits the field and the document model to labelled texts, each two rows of hashes.
 
+    The words that tell toxic from clean and the document model come from all
+    texts. The field's weights come from all toxic texts and at most
+    `clean_share` clean ones for each of these.
+
     With labels of one kind only, or none, every score is the smoothed share
     of label 1.
     """
@@ -145,7 +149,7 @@ def fit_toxicity(texts: list[np.ndarray], labels: np.ndarray, steps: int = 80) -
     before = np.r_[np.uint64(0), hashes[0, :-1]]
     known = [telling(row, before, toxic) for row in hashes]
 
-    clean = np.flatnonzero(labels == 0)[:int(labels.sum())]
+    clean = np.flatnonzero(labels == 0)[:int(clean_share * labels.sum())]
     used = np.isin(np.arange(len(texts)), clean) | (labels == 1)
     chosen = np.repeat(used, lengths)
     pieces = [np.r_[np.full(n // PIECE, PIECE), n % PIECE] for n in lengths[used]]
@@ -201,8 +205,11 @@ def _logistic(rows: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return weights
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
-    """Fits the model to at most `sample` of the documents (doc_id, text) that have a label (doc_id, label)."""
+def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, clean_share: float = 1) -> ToxicityModel:
+    """Fits the model to at most `sample` of the documents (doc_id, text) that have a label (doc_id, label).
+
+    Clean documents far outnumber toxic ones, so the field's weights are fitted to `clean_share` of them for each toxic one.
+    """
     ship_package()
 
     @F.pandas_udf("binary")
@@ -211,7 +218,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
 
     rows = labelled_sample(docs, labels, sample).select("label", hashed(F.col("text").cast("binary")).alias("words"))
     found = rows.toPandas()
-    return fit_toxicity([np.frombuffer(w, np.uint64).reshape(2, -1) for w in found["words"]], found["label"].to_numpy(float))
+    return fit_toxicity([np.frombuffer(w, np.uint64).reshape(2, -1) for w in found["words"]], found["label"].to_numpy(float),
+                        clean_share=clean_share)
 
 
 def toxicity(model: ToxicityModel, text: str | Column = "text") -> Column:
