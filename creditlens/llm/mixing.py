@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from creditlens.llm.tables import stored
+from creditlens.llm.tables import small_side, stored
 from creditlens.session import fresh_dir, ship_package
 
 WEIGHTS = (5, 2, 1)
@@ -82,7 +82,7 @@ def schedule(targets: DataFrame, block: int = BLOCK, repeats: int = REPEATS) ->
     points = spark.range(slots).withColumnRenamed("id", "slot").withColumn("point", point)
     cells = targets.where("high > low").withColumn("cell", F.explode(F.sequence(
         F.floor(F.col("low") * CELLS), F.least(F.floor(F.col("high") * CELLS), F.lit(CELLS - 1)))))
-    drawn = (points.withColumn("cell", F.floor(F.col("point") * CELLS)).join(F.broadcast(cells), "cell")
+    drawn = (points.withColumn("cell", F.floor(F.col("point") * CELLS)).join(small_side(cells), "cell")
              .where("point >= low and point < high")
              .select("slot", "number", "source_size", F.floor(F.col("slot") / STRETCH).alias("stretch")))
     counts = drawn.groupBy("number", "stretch").agg(F.count("*").alias("n"))
@@ -139,7 +139,7 @@ def _laid(docs: DataFrame, weights: tuple[int, ...], repeats: int, stretches: in
     sizes = stored(docs.select("doc_id", "source", n_words().alias("size"), F.xxhash64("doc_id").alias("hash"),
                                F.xxhash64("text").alias("digest"), (F.struct(*keep) if keep else F.lit(True)).alias("kept")))
     targets = stored(source_targets(sizes, weights, repeats))
-    placed = sizes.join(F.broadcast(targets), sizes["source"].eqNullSafe(targets["source"])).select(
+    placed = sizes.join(small_side(targets), sizes["source"].eqNullSafe(targets["source"])).select(
         "doc_id", "digest", "size", "source_size", "target", F.col("number").cast("long").alias("number"), "hash", "kept",
         F.pmod("hash", F.lit(stretches)).alias("stretch"))
     sums = placed.groupBy("number", "stretch").agg(F.sum("size").alias("words"))
@@ -148,7 +148,7 @@ def _laid(docs: DataFrame, weights: tuple[int, ...], repeats: int, stretches: in
     offsets = sums.select("number", "stretch", F.coalesce(before, F.lit(0)).alias("before"))
     inside = F.sum("size").over(Window.partitionBy("number", "stretch").orderBy("hash", "doc_id", "digest")
                                 .rowsBetween(Window.unboundedPreceding, 0))
-    return stored(placed.join(F.broadcast(offsets), ["number", "stretch"]).select(
+    return stored(placed.join(offsets, ["number", "stretch"]).select(
         "doc_id", "digest", "number", "size", "source_size", "target", "kept",
         (F.col("before") + inside - F.col("size")).alias("start"))), targets
 
