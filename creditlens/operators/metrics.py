@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditlens.functions import missing_as_null
-from creditlens.operators.ordering import quantile_buckets, running_totals
+from creditlens.operators.ordering import positions, quantile_buckets, running_totals
 
 
 def _scored(df: DataFrame, group_cols: Sequence[str], score_col: str,
@@ -89,35 +89,43 @@ def roc_curve(df: DataFrame, group_cols: Sequence[str] = (), score_col: str = "S
     scoring at least s_k. The first and last points are kept, an inner one
     only where its step differs from the next step (collinear points with
     equal steps are dropped), and (0, 0) at threshold +infinity comes first.
+    The next step of a bucket's last score is the first one of the next bucket,
+    which comes with the bucket's totals.
     """
     keys = list(group_cols)
     if not keys:
         one = df.withColumn("__one_group", F.lit(0))
         return roc_curve(one, ["__one_group"], score_col, label_col).drop("__one_group")
-    counts = label_counts(df, keys, score_col, label_col).withColumn("__one", F.lit(1))
-    cum = running_totals(counts, keys, "__s", ["POS", "NEG", "__one"])
-    totals = counts.groupBy(*keys).agg(
-        F.sum("POS").alias("__P"), F.sum("NEG").alias("__N"), F.count(F.lit(1)).alias("__M"))
-    pts = cum.join(F.broadcast(totals), keys, "inner").select(
-        *keys, "__s", "POS", "NEG", "__P", "__N", "__M",
-        (F.col("__M") - F.col("__one_before")).alias("__k"),
-        (F.col("__N") - F.col("NEG_before")).alias("__fp"),
-        (F.col("__P") - F.col("POS_before")).alias("__tp"))
-    nxt = pts.select(*keys, (F.col("__k") - 1).alias("__k"),
-                     F.col("POS").alias("__pos_next"), F.col("NEG").alias("__neg_next"))
-    joined = pts.join(nxt, keys + ["__k"], "left")
-    keep = ((F.col("__k") == 1) | (F.col("__k") == F.col("__M"))
-            | (F.col("__pos_next") != F.col("POS")) | (F.col("__neg_next") != F.col("NEG")))
-    kept = joined.where(keep).withColumn("__one", F.lit(1))
-    numbered = running_totals(kept, keys, "__k", ["__one"])
+    # Buckets count from the highest scores down, as the points do.
+    counts = quantile_buckets(label_counts(df, keys, score_col, label_col), keys, "__s").withColumn(
+        "__bucket", -F.col("__bucket"))
+    step = F.struct("POS", "NEG")
+    buckets = counts.groupBy(*keys, "__bucket").agg(
+        F.sum("POS").alias("__pos"), F.sum("NEG").alias("__neg"), F.max_by(step, F.col("__s")).alias("__first"))
+    across = Window.partitionBy(*keys).orderBy("__bucket")
+    before, group = across.rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy(*keys)
+    borders = buckets.select(
+        *keys, "__bucket", F.lead("__first").over(across).alias("__follows"),
+        *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"{c}_above") for c in ("__pos", "__neg")],
+        F.sum("__pos").over(group).alias("__P"), F.sum("__neg").over(group).alias("__N"))
+    inside = Window.partitionBy(*keys, "__bucket").orderBy(F.desc("__s"))
+    upto = inside.rowsBetween(Window.unboundedPreceding, 0)
+    points = counts.join(F.broadcast(borders), [*keys, "__bucket"]).select(
+        *keys, "__bucket", "__s", "__P", "__N", step.alias("__step"),
+        F.coalesce(F.lead(step).over(inside), "__follows").alias("__next"),
+        (F.col("__pos_above") + F.sum("POS").over(upto)).alias("__tp"),
+        (F.col("__neg_above") + F.sum("NEG").over(upto)).alias("__fp"))
+    first = (F.col("__tp") == F.col("__step.POS")) & (F.col("__fp") == F.col("__step.NEG"))
+    kept = points.where(first | F.col("__next").isNull() | (F.col("__next") != F.col("__step")))
+    numbered = positions(kept, keys, F.col("__bucket"), [F.desc("__s")], "POINT")
 
     def rate(num: str, den: str) -> Column:
         return F.when(F.col(den) > 0, F.col(num) / F.col(den).cast("double"))
 
     body = numbered.select(
-        *keys, (F.col("__one_before") + 1).cast("int").alias("POINT"),
-        F.col("__s").alias("THRESHOLD"),
+        *keys, F.col("POINT").cast("int"), F.col("__s").alias("THRESHOLD"),
         rate("__fp", "__N").alias("FPR"), rate("__tp", "__P").alias("TPR"))
+    totals = buckets.groupBy(*keys).agg(F.sum("__pos").alias("__P"), F.sum("__neg").alias("__N"))
     origin = totals.select(*keys, F.lit(0).alias("POINT"),
                            F.lit(float("inf")).alias("THRESHOLD"),
                            F.when(F.col("__N") > 0, F.lit(0.0)).alias("FPR"),
