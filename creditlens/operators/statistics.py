@@ -2,16 +2,18 @@
 
 Exact quantiles interpolate linearly between order statistics (the median
 of [1, 2, 3, 10] is 2.5). Spark's ``percentile`` is exact but merges every
-distinct value of a column into one aggregation buffer; here the values are
-counted per distinct value, ordered with bucketed running counts
-(:mod:`creditlens.operators.ordering`), and only the two order statistics
-around each requested rank are picked out, so no task holds a whole column.
+distinct value of a column into one aggregation buffer. Here a sketch brackets
+each requested rank first. A second pass counts what lies below the bracket and
+orders only the values inside, about one in a thousand, with bucketed running
+counts (:mod:`creditlens.operators.ordering`). So few values are shuffled, and no
+task holds a whole column.
 The approximate variants use ``percentile_approx`` (a bounded sketch) for
 when rank error is acceptable.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -20,6 +22,7 @@ from pyspark.sql import types as T
 
 from creditlens.functions import missing_as_null
 from creditlens.operators.ordering import running_totals
+from creditlens.session import work_root
 
 # percentile_approx accuracy: rank error at most n / accuracy.
 APPROX_ACCURACY = 10000
@@ -37,35 +40,73 @@ def long_values(df: DataFrame, columns: Sequence[str], name_col: str = "COLUMN_N
             .where(F.col(value_col).isNotNull()))
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    work_root(df.sparkSession)
+    return df.checkpoint()
+
+
+def _rank_brackets(long: DataFrame, group_col: str, value_col: str, probs: Sequence[float],
+                   accuracy: int) -> DataFrame:
+    """(group, PRESENT_COUNT, PROB, __frac, __lo, __low, __high): ranks to look up and values around them.
+
+    ``__lo`` is the 1-based rank of the lower order statistic. The sketch errs by
+    n / accuracy ranks, so a bracket three times as wide on either side holds
+    both order statistics of all but small groups, which are taken whole.
+    """
+    slack = 3 / accuracy
+    edges = [p for q in probs for p in (max(q - slack, 0.0), min(q + slack, 1.0))]
+    sizes = long.groupBy(group_col).agg(F.count(value_col).alias("PRESENT_COUNT"),
+                                        F.percentile_approx(value_col, edges, accuracy).alias("__edges"))
+    wanted = F.explode(F.array(*[
+        F.struct(F.lit(float(q)).alias("PROB"), F.col("__edges")[2 * i].alias("__low"),
+                 F.col("__edges")[2 * i + 1].alias("__high")) for i, q in enumerate(probs)]))
+    h, small = F.col("PROB") * (F.col("PRESENT_COUNT") - 1), F.col("PRESENT_COUNT") <= accuracy
+    return sizes.select(group_col, "PRESENT_COUNT", wanted.alias("w")).select(group_col, "PRESENT_COUNT", "w.*").select(
+        group_col, "PRESENT_COUNT", "PROB", (h - F.floor(h)).alias("__frac"), (F.floor(h).cast("long") + 1).alias("__lo"),
+        F.when(small, -math.inf).otherwise(F.col("__low")).alias("__low"),
+        F.when(small, math.inf).otherwise(F.col("__high")).alias("__high"))
+
+
+def _inside_counts(long: DataFrame, group_col: str, value_col: str, targets: DataFrame) -> DataFrame:
+    """(group, PROB, value, __cnt): rows per value inside the bracket; all values below it count as -infinity."""
+    value = F.col(value_col)
+    return (long.join(F.broadcast(targets.select(group_col, "PROB", "__low", "__high")), group_col)
+            .where(value <= F.col("__high"))
+            .groupBy(group_col, "PROB", F.when(value < F.col("__low"), -math.inf).otherwise(value).alias(value_col))
+            .agg(F.count(F.lit(1)).alias("__cnt")))
+
+
+def _missed(counts: DataFrame, targets: DataFrame, group_col: str, value_col: str) -> DataFrame:
+    """Ranks that lie outside their bracket."""
+    found = counts.join(F.broadcast(targets), [group_col, "PROB"]).groupBy(
+        group_col, "PROB", "__lo", "PRESENT_COUNT").agg(
+        F.sum("__cnt").alias("__upto"),
+        F.sum(F.when(F.col(value_col) < F.col("__low"), F.col("__cnt")).otherwise(0)).alias("__below"))
+    return found.where((F.col("__lo") <= F.col("__below"))
+                       | (F.least(F.col("__lo") + 1, "PRESENT_COUNT") > F.col("__upto")))
+
+
 def exact_quantiles(long: DataFrame, group_col: str, value_col: str,
-                    probs: Sequence[float]) -> DataFrame:
+                    probs: Sequence[float], accuracy: int = APPROX_ACCURACY) -> DataFrame:
     """Interpolated quantiles of ``value_col`` per ``group_col``.
 
     Returns (group, PROB, QUANTILE, PRESENT_COUNT) for groups with at least
     one value. For n values sorted x_0..x_{n-1} and h = q (n - 1), the
     quantile is x_floor(h) + (h - floor(h)) (x_floor(h)+1 - x_floor(h)).
+    The sketch saves work only: where a rank lies outside its bracket after
+    all, all values are ordered.
     """
-    counts = long.groupBy(group_col, value_col).agg(F.count(F.lit(1)).alias("__cnt"))
-    cum = running_totals(counts, [group_col], value_col, ["__cnt"])
-    cum = cum.withColumn("__upto", F.col("__cnt_before") + F.col("__cnt"))
-    sizes = counts.groupBy(group_col).agg(F.sum("__cnt").alias("PRESENT_COUNT"))
-    # One row per (group, prob, side) with the 1-based rank to look up.
-    h = F.col("PROB") * (F.col("PRESENT_COUNT") - 1)
-    targets = (sizes.withColumn("PROB", F.explode(F.array(*[F.lit(float(q)) for q in probs])))
-               .withColumn("__h", h)
-               .withColumn("__lo", F.floor("__h").cast("long") + 1)
-               .withColumn("__frac", F.col("__h") - F.floor("__h"))
-               .withColumn("__side", F.explode(F.array(F.lit(0), F.lit(1))))
-               .withColumn("__rank", F.least(F.col("__lo") + F.col("__side"),
-                                             F.col("PRESENT_COUNT"))))
-    targets = targets.withColumnRenamed(group_col, "__tg")
-    hits = cum.join(
-        F.broadcast(targets),
-        (F.col(group_col) == F.col("__tg"))
-        & (F.col("__cnt_before") < F.col("__rank")) & (F.col("__rank") <= F.col("__upto")),
-        "inner",
-    ).select(F.col("__tg").alias(group_col), "PROB", "PRESENT_COUNT", "__frac",
-             "__side", F.col(value_col).alias("__x"))
+    targets = _stored(_rank_brackets(long, group_col, value_col, probs, accuracy))
+    counts = _stored(_inside_counts(long, group_col, value_col, targets))
+    if not _missed(counts, targets, group_col, value_col).isEmpty():
+        targets = targets.withColumns({"__low": F.lit(-math.inf), "__high": F.lit(math.inf)})
+        counts = _stored(_inside_counts(long, group_col, value_col, targets))
+    cum = running_totals(counts, [group_col, "PROB"], value_col, ["__cnt"])
+    sides = targets.withColumn("__side", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn(
+        "__rank", F.least(F.col("__lo") + F.col("__side"), F.col("PRESENT_COUNT")))
+    hits = cum.join(F.broadcast(sides), [group_col, "PROB"]).where(
+        (F.col("__cnt_before") < F.col("__rank")) & (F.col("__rank") <= F.col("__cnt_before") + F.col("__cnt"))
+    ).withColumnRenamed(value_col, "__x")
     picked = hits.groupBy(group_col, "PROB", "PRESENT_COUNT", "__frac").agg(
         F.max(F.when(F.col("__side") == 0, F.col("__x"))).alias("__x0"),
         F.max(F.when(F.col("__side") == 1, F.col("__x"))).alias("__x1"))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditlens.functions import row_mean, row_std, row_sum_zero_missing, smoothed_ratio
-from creditlens.operators import metrics
+from creditlens.operators import metrics, statistics
 from creditlens.operators.encoding import align_columns, fill_zero, label_encode, pooled_vocabulary
 from creditlens.operators.join import ColumnClashError, KeyMismatchError, attach_by_key, left_enrich
 from creditlens.operators.links import audit_links
@@ -196,6 +196,30 @@ def test_roc_curve_drops_collinear_points(spark):
     assert pts[-1][2:] == (1.0, 1.0)
 
 
+def test_roc_curve_equals_a_walk_over_all_scores(spark):
+    """Two series with ties, equal steps that go on over bucket borders, and one of a single class."""
+    rnd = random.Random(4)
+    rows = [("many", rnd.randint(0, 1), rnd.randint(0, 3000) / 3000) for _ in range(6000)]
+    rows += [("steps", i % 2, i // 2 / 1000) for i in range(2000)] + [("one", 1, 0.5), ("one", 1, 0.25)]
+    scored = spark.createDataFrame(rows, "MODEL string, TARGET int, SCORE double")
+    got = {}
+    for r in metrics.roc_curve(scored, ["MODEL"]).orderBy("MODEL", "POINT").collect():
+        got.setdefault(r.MODEL, []).append((r.POINT, r.THRESHOLD, r.FPR, r.TPR))
+    for model in ("many", "steps", "one"):
+        steps = {}
+        for m, y, s in rows:
+            if m == model:
+                steps.setdefault(s, [0, 0])[y] += 1
+        ordered = sorted(steps.items(), reverse=True)
+        neg, pos = (sum(step[y] for _, step in ordered) for y in (0, 1))
+        expected, fp, tp = [(0, math.inf, 0.0 if neg else None, 0.0)], 0, 0
+        for i, (s, step) in enumerate(ordered):
+            fp, tp = fp + step[0], tp + step[1]
+            if i in (0, len(ordered) - 1) or step != ordered[i + 1][1]:
+                expected.append((len(expected), s, fp / neg if neg else None, tp / pos))
+        assert got[model] == expected
+
+
 def test_f1_sweep_thresholds_and_report(spark):
     df = spark.createDataFrame([(0, 0.1), (0, 0.4), (1, 0.4), (1, 0.8)], "TARGET int, SCORE double")
     sweep = metrics.f1_sweep(df).orderBy("T_INDEX").collect()
@@ -253,6 +277,28 @@ def test_exact_quantiles_match_numpy_style_interpolation(spark):
         assert v == pytest.approx(expected, abs=1e-12)
 
 
+@pytest.mark.parametrize("moved", [0.0, 5.0])
+def test_exact_quantiles_order_only_what_the_sketch_brackets(spark, monkeypatch, moved):
+    """Also right where the brackets miss the ranks, here as the test moves them away."""
+    rnd = random.Random(12)
+    groups = {"wide": [rnd.gauss(0, 1) for _ in range(5000)], "tied": [float(rnd.randint(0, 3)) for _ in range(5000)],
+              "few": [3.0, -math.inf, 1.0, 7.0, 4.0]}
+    long = spark.createDataFrame([(g, v) for g, own in groups.items() for v in own], "g string, v double")
+    brackets, inside, sizes = statistics._rank_brackets, statistics._inside_counts, []
+    monkeypatch.setattr(statistics, "_rank_brackets", lambda *args: brackets(*args).withColumns(
+        {c: F.col(c) + moved for c in ("__low", "__high")}))
+    monkeypatch.setattr(statistics, "_inside_counts", lambda *args: sizes.append(inside(*args)) or sizes[-1])
+    got = {(r.g, r.PROB): r.QUANTILE for r in exact_quantiles(long, "g", "v", [0.0, 0.25, 0.5, 1.0], 200).collect()}
+    assert len(got) == 12 and len(sizes) == (2 if moved else 1)
+    for (g, q), value in got.items():
+        own = sorted(groups[g])
+        h = q * (len(own) - 1)
+        low, high = own[math.floor(h)], own[math.ceil(h)]
+        assert value == (low if h == math.floor(h) else pytest.approx(low + (h - math.floor(h)) * (high - low)))
+    if not moved:
+        assert sizes[0].where("g = 'wide'").count() < 4 * 5000 * 0.05
+
+
 def test_stratification_guarantees_and_independence_of_order(spark):
     rows = [(i, 1 if i % 9 == 0 else 0) for i in range(1000, 1737)]
     df = spark.createDataFrame(rows, "SK_ID_CURR long, TARGET int")
