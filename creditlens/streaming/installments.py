@@ -42,7 +42,7 @@ def start_installment_rollup(spark: SparkSession, source: str, root: str,
                            [*installment_aggregations(), ("ROWS_SO_FAR", F.lit(1), "rows")])
     writer = (rolled.writeStream.outputMode("update")
               .option("checkpointLocation", f"{root}/_stream_checkpoint")
-              .foreachBatch(sink.batch_writer(f"{root}/rollup")))
+              .foreachBatch(sink.batch_writer(f"{root}/rollup", KEY)))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 

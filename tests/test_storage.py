@@ -19,6 +19,7 @@ from creditlens.operators.rollup import installment_rollup
 from creditlens.sources import checkpoint
 from creditlens.sources.csv_ingest import read_csv_typed
 from creditlens.sources.fingerprint import same_rows
+from creditlens.streaming import sink
 from creditlens.streaming.installments import read_installment_rollup, start_installment_rollup
 
 
@@ -139,6 +140,20 @@ def test_instalment_stream_restarts_without_loss_or_double_counting(spark, sf001
     _assert_rollups_close(final, installment_rollup(src).select(final.columns))
 
 
+def test_keyed_sink_reads_one_snapshot_and_the_batches_after_it(spark):
+    root = _scratch()
+    write = sink.batch_writer(root, "id", merge_every=3)
+    expected = {}
+    for batch in [0, 1, 2, 3, 4, 5, 5, 6]:  # the sixth batch is replayed
+        rows = [(i, 10.0 * batch + i) for i in range(batch, batch + 3)]
+        expected |= dict(rows)
+        write(spark.createDataFrame(rows, "id long, value double"), batch)
+        assert {r.id: r.value for r in sink.read_latest_per_key(spark, root, "id", "id long, value double").collect()} == expected
+        assert len(sink.current_paths(spark, root)) == (batch % 3 + 1 if batch < 2 else (batch + 1) % 3 + 1)
+    assert sink.read_all(spark, root, "id long, value double").count() == 7 * 3
+    assert sink.read_latest_per_key(spark, _scratch(), "id", "id long, value double").count() == 0
+
+
 def _assert_rollups_close(got, expected):
     """Same applicants, and values equal up to floating summation order."""
     assert got.count() == expected.count()
