@@ -5,12 +5,18 @@ the spans of its segmented text. That places every token made of whole
 characters. Tokens that hold parts of a character, such as single bytes, are placed
 by the bytes they stand for. Where tokens of both end, the text is cut into groups;
 tokens whose bytes overlap are linked.
+
+No token goes on over a space, so texts are cut into stretches there: a space and
+what follows it up to the next one. Stretches come again and again. New ones are
+aligned many at a time, as one long text, and remembered.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Callable, Iterable, Iterator
+from operator import itemgetter
 from pathlib import Path
 from typing import NamedTuple
 
@@ -29,14 +35,18 @@ SLICE = 512
 _aligners: dict[tuple[str, bytes], Aligner] = {}
 
 
+_OTHER_SPACE = re.compile(r"[^\S ] |  ")
+"""White space in front of a space."""
+
+_SEAM = re.compile(r"(?<=\S)(?= .)", re.DOTALL)
+
+
 class Aligned(NamedTuple):
-    """Tokens of both sides, groups, their ids as text, and links as first id * 2^32 + second id."""
+    """Number of first tokens, groups of ids as text, and links as 64-bit integers: first id * 2^32 + second id."""
 
     n_a: int
-    n_b: int
-    n_groups: int
     groups: str
-    links: np.ndarray
+    links: bytes
 
 
 class Side:
@@ -61,6 +71,15 @@ class Side:
 class Aligner:
     """Aligns a byte-level tokenizer, A, with a sentencepiece model with byte fallback, B."""
 
+    KNOWN = 1 << 19
+    """Stretches to remember."""
+
+    LONG = 64
+    """Characters from which on a stretch is not remembered beyond the texts at hand."""
+
+    TOGETHER = 1 << 12
+    """New stretches that are aligned as one text."""
+
     def __init__(self, definition: str, model: bytes):
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
@@ -81,6 +100,10 @@ class Aligner:
         pieces = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
         self.b = Side([bytes([int(p[1:-1], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode()
                        for i, p in enumerate(pieces)], ";")
+        if any("▁" in p.lstrip("▁") for p in pieces):
+            raise ValueError("the sentencepiece model has pieces that go on over a space")
+        self.known: dict[str, tuple[int, str, bytes] | None] = {}
+        """What Aligned holds of each stretch; None where a tokenizer does not give it back."""
 
     @classmethod
     def of(cls, definition: str, model: bytes) -> Aligner:
@@ -89,38 +112,73 @@ class Aligner:
             _aligners[definition, model] = cls(definition, model)
         return _aligners[definition, model]
 
-    def align(self, texts: list[str]) -> Iterator[Aligned | None]:
+    def align(self, texts: list[str | None]) -> Iterator[Aligned | None]:
         """The aligned tokens of each text; None where a tokenizer does not give the text back, or there is none."""
-        some = [t for t in texts if t]
-        found = iter(zip(self.first.encode_batch([" " + t for t in some], add_special_tokens=False),
-                         self.second.encode(some, return_type="offset_mapping", num_threads=1) if some else []))
-        for text in texts:
-            if text:
-                first, second = next(found)
-                yield self._aligned(" " + text, first.ids, first.offsets, second["ids"], second["offsets"])
+        split = [_stretches(t) if t else [] for t in texts]
+        new = set().union(*split).difference(self.known)
+        if len(self.known) + len(new) > self.KNOWN:
+            self.known.clear()
+            new = set().union(*split)
+        # White space at the end of a stretch could join the space of the next one.
+        joined = [s for s in new if not s[-1].isspace()]
+        for at in range(0, len(joined), self.TOGETHER):
+            self._learn(joined[at:at + self.TOGETHER])
+        for stretch in new.difference(joined):
+            self._learn([stretch])
+        for own in split:
+            parts = list(map(self.known.__getitem__, own))
+            if parts and None not in parts:
+                n_a, groups, links = zip(*parts)
+                yield Aligned(sum(n_a), "".join(groups)[:-1], b"".join(links))
             else:
                 yield None
-
-    def _aligned(self, text: str, a: list[int], spans_a: list[tuple[int, int]], b: list[int],
-                 spans_b: list[tuple[int, int]]) -> Aligned | None:
-        whole = text.encode()
+        for stretch in new:
+            if len(stretch) >= self.LONG:
+                del self.known[stretch]
+
+    def _learn(self, stretches: list[str]) -> None:
+        """Aligns the stretches as one text, or in halves where a tokenizer does not give that back."""
+        text = " ".join(stretches)
+        whole = b" " + text.encode()
+        first = self.first.encode(" " + text, add_special_tokens=False)
+        second = self.second.encode(text, return_type="offset_mapping")
+        a, b = first.ids, second["ids"]
         if not b"".join(map(self.a.tokens.__getitem__, a)) == b"".join(map(self.b.tokens.__getitem__, b)) == whole:
-            return None
+            if len(stretches) == 1:
+                self.known[text] = None
+            else:
+                self._learn(stretches[::2])
+                self._learn(stretches[1::2])
+            return
         a, b = np.array(a), np.array(b)
         # Bytes other than the second and later ones of a character start one.
         starts = np.r_[np.flatnonzero(np.frombuffer(whole, np.uint8) & 0xC0 != 0x80), len(whole)]
-        ends_a = self.a.ends(a, np.array([end for _, end in spans_a]), starts)
+        ends_a = self.a.ends(a, np.fromiter(map(itemgetter(1), first.offsets), int, len(a)), starts)
         # The sentencepiece model does not count the space in front.
-        ends_b = self.b.ends(b, np.array([end for _, end in spans_b]) + 1, starts)
-        # Between two neighbouring ends lies one token of each side, and every overlap is one such stretch.
+        ends_b = self.b.ends(b, np.fromiter(map(itemgetter(1), second["offsets"]), int, len(b)) + 1, starts)
+        # Between two neighbouring ends lies one token of each side, and every overlap is one such piece.
         at_a, at_b = np.zeros((2, len(whole) + 1), bool)
         at_a[ends_a] = at_b[ends_b] = True
         ends, groups = np.flatnonzero(at_a | at_b), np.cumsum(at_a & at_b)
-        links = a[np.cumsum(at_a[ends]) - at_a[ends]] << 32 | b[np.cumsum(at_b[ends]) - at_b[ends]]
+        ended_a, ended_b = np.cumsum(at_a), np.cumsum(at_b)
+        links = (a[ended_a[ends - 1]] << 32 | b[ended_b[ends - 1]]).tobytes()
         group_a, group_b = groups[ends_a - 1], groups[ends_b - 1]
         order = np.argsort(np.r_[2 * group_a, 2 * group_b + 1], kind="stable")
-        names = np.r_[self.a.names(a, group_a), self.b.names(b, group_b)][order]
-        return Aligned(len(a), len(b), int(groups[-1]), "".join(names.tolist())[:-1], links)
+        names = np.r_[self.a.names(a, group_a), self.b.names(b, group_b)][order].tolist()
+        # What has ended where each stretch ends.
+        cuts = starts[np.cumsum([len(s) + 1 for s in stretches])]
+        n_a, n_b, n_links = ended_a[cuts], ended_b[cuts], np.searchsorted(ends, cuts, "right")
+        from_a = from_name = from_link = 0
+        for stretch, to_a, to_name, to_link in zip(stretches, n_a.tolist(), (n_a + n_b).tolist(), (8 * n_links).tolist()):
+            self.known[stretch] = to_a - from_a, "".join(names[from_name:to_name]), links[from_link:to_link]
+            from_a, from_name, from_link = to_a, to_name, to_link
+
+
+def _stretches(text: str) -> list[str]:
+    """Parts of the text that follow a space each, the one put before the text included."""
+    if text[0] != " " and text[-1] != " " and not _OTHER_SPACE.search(text):
+        return text.split(" ")
+    return [part[1:] for part in _SEAM.split(" " + text)]
 
 
 def _is_text(token: bytes) -> bool:
@@ -186,7 +244,10 @@ def _align(definition: str, model: bytes) -> Callable:
 def _row(own: Aligned | None) -> tuple:
     if own is None:
         return 0, 0, 0, 0, "", [], []
-    links = np.sort(own.links)
+    links = np.sort(np.frombuffer(own.links, np.int64))
     first = np.flatnonzero(np.diff(links, prepend=-1))
     times = np.diff(first, append=len(links))
-    return own.n_a, own.n_b, own.n_groups, len(links), hashlib.sha256(own.groups.encode()).hexdigest(), links[first], times
+    n_groups = own.groups.count("|")
+    # Going along both rows of tokens, every link ends a token of one side, or of both where a group ends.
+    n_b = len(links) + n_groups - own.n_a
+    return own.n_a, n_b, n_groups, len(links), hashlib.sha256(own.groups.encode()).hexdigest(), links[first], times

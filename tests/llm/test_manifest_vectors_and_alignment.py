@@ -4,6 +4,7 @@ import hashlib
 import math
 import os
 import random
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from creditlens.llm.manifest import audit, build_manifest, row_digest
-from creditlens.llm.token_alignment import align_tokens
+from creditlens.llm.token_alignment import Aligner, align_tokens
 from creditlens.llm.vector_graph import build_index, nearest
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
@@ -139,6 +140,10 @@ def test_alignment_equals_plain_overlap_of_bytes(spark):
         highest[a] = max(n, highest.get(a, 0))
     expected = [(i, p[0], p[1], len(p[2]), len(p[3]), sum(counts[k] == highest[k[0]] for k in p[3]), sum(counts[k] for k in p[3]),
                  sha([";".join(p[2])])) if p else (i, 0, 0, 0, 0, 0, 0, "") for i, p in enumerate(plain)]
+    aligner = Aligner(Path(f"{FOLDER}/byte_bpe_50k.json").read_text(), Path(f"{FOLDER}/piece_bpe_32k.model").read_bytes())
+    aligner.KNOWN = 50  # so that stretches are forgotten and come again
+    found = [own for at in range(0, len(texts), 20) for own in aligner.align(texts[at:at + 20])]
+    assert [own and own.groups for own in found] == [p and ";".join(p[2]) for p in plain]
     docs = spark.createDataFrame([(i, t, "z") for i, t in enumerate(texts)], "doc_id long, text string, row string")
     files = f"{FOLDER}/byte_bpe_50k.json", f"{FOLDER}/piece_bpe_32k.model"
     assert sorted(map(tuple, align_tokens(docs, *files).collect())) == expected
