@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 from operator import itemgetter
 from pathlib import Path
 from typing import NamedTuple
@@ -117,8 +118,9 @@ class Aligner:
         split = [_stretches(t) if t else [] for t in texts]
         new = set().union(*split).difference(self.known)
         if len(self.known) + len(new) > self.KNOWN:
-            self.known.clear()
-            new = set().union(*split)
+            # The stretches that came first are the common ones.
+            self.known = dict(islice(self.known.items(), self.KNOWN // 2))
+            new = set().union(*split).difference(self.known)
         # White space at the end of a stretch could join the space of the next one.
         joined = [s for s in new if not s[-1].isspace()]
         for at in range(0, len(joined), self.TOGETHER):
