@@ -20,22 +20,19 @@ from creditlens.operators.rollup import ROLLUP_COLUMNS, entity_rollup, installme
 from creditlens.sources import checkpoint
 from creditlens.sources.tables import KEY
 from creditlens.streaming import sink
-from creditlens.streaming.files import parquet_stream
-
-FILES_PER_BATCH = 1000
-"""Most files of a delivery that one micro-batch reads; the others follow in the next."""
+from creditlens.streaming.files import FILES_PER_BATCH, parquet_stream
 
 ROLLUP_SCHEMA = (f"{KEY} long, INSTAL_PAYMENT_DELAY_MEAN double, INSTAL_PAYMENT_DELAY_MAX double, "
                  "INSTAL_PAYMENT_RATIO_MEAN double, INSTAL_AMT_PAYMENT_SUM double, ROWS_SO_FAR long")
 
 
-def payment_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
+def payment_stream(spark: SparkSession, source: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Payment rows of the Parquet files at ``source`` as a stream."""
     return parquet_stream(spark, source, max_files_per_trigger)
 
 
 def start_installment_rollup(spark: SparkSession, source: str, root: str,
-                             max_files_per_trigger: int = 1,
+                             max_files_per_trigger: int = FILES_PER_BATCH,
                              available_now: bool = True) -> StreamingQuery:
     """Start the rollup stream; progress and state live under ``root``."""
     rolled = entity_rollup(payment_stream(spark, source, max_files_per_trigger),
@@ -58,7 +55,7 @@ def read_counted_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_installment_rollup_stream(spark: SparkSession, source: str, root: str,
-                                  max_files_per_trigger: int = 1) -> DataFrame:
+                                  max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Run the stream over everything available now and return the rollup."""
     query = start_installment_rollup(spark, source, root, max_files_per_trigger)
     query.awaitTermination()
@@ -75,7 +72,7 @@ def rollup_after_each_delivery(spark: SparkSession, deliveries: Iterable[DataFra
     states = []
     for number, rows in enumerate(deliveries, 1):
         rows.write.mode("append").parquet(f"{root}/payments")
-        start_installment_rollup(spark, f"{root}/payments", root, FILES_PER_BATCH).awaitTermination()
+        start_installment_rollup(spark, f"{root}/payments", root).awaitTermination()
         state = read_counted_rollup(spark, root).select(
             F.lit(number).alias("FILE"), KEY, "ROWS_SO_FAR", *ROLLUP_COLUMNS["installments_payments"])
         states.append(checkpoint.write_checkpoint(state, f"{root}/states", f"after-{number}"))

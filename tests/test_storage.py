@@ -140,6 +140,19 @@ def test_instalment_stream_restarts_without_loss_or_double_counting(spark, sf001
     _assert_rollups_close(final, installment_rollup(src).select(final.columns))
 
 
+def test_files_that_wait_for_the_instalment_stream_are_read_together(spark):
+    source = f"{_scratch()}/payments"
+    rows = [(i % 4, -10.0, -10.0 + i, 5.0, 4.0 + i) for i in range(20)]
+    spark.createDataFrame(rows, "SK_ID_CURR long, DAYS_INSTALMENT double, DAYS_ENTRY_PAYMENT double, AMT_INSTALMENT double, "
+                                "AMT_PAYMENT double").repartition(5).write.parquet(source)
+    expected = installment_rollup(spark.read.parquet(source))
+    for limit, batches in (({}, 1), ({"max_files_per_trigger": 2}, 3)):
+        root = _scratch()
+        start_installment_rollup(spark, source, root, **limit).awaitTermination()
+        assert len(os.listdir(f"{root}/rollup")) == batches
+        _assert_rollups_close(read_installment_rollup(spark, root), expected)
+
+
 def test_keyed_sink_reads_one_snapshot_and_the_batches_after_it(spark):
     root = _scratch()
     write = sink.batch_writer(root, "id", merge_every=3)
