@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from creditlens.operators.boosting import BoostParams, boosted_scores, fit_boosters, read_trees, tree_table
+from creditlens.operators import boosting
+from creditlens.operators.boosting import BoostedTrees, BoostParams, boosted_scores, fit_boosters, read_trees, tree_table
 
 
 @pytest.fixture(scope="module")
@@ -54,3 +55,40 @@ def test_models_learn_and_do_not_depend_on_the_order_of_rows(spark, rows, block_
     found = scored.where("id % 2 = 1").toPandas()
     assert all(list(s) == list(t) for s, t in zip(found["s"], found["t"]))
     assert np.mean((found["s"].str[0] > 0.5) == (found["y"] == 1)) > 0.8
+
+
+def _grown(max_leaves: int) -> tuple[np.ndarray, list[boosting.Tree], np.ndarray]:
+    """Bins of random rows, three trees grown on them and what these add up to."""
+    rng = np.random.default_rng(1)
+    bins, label, weight = rng.integers(0, 9, (5, 3000)).astype(np.uint8), rng.integers(0, 2, 3000), rng.random(3000)
+    trees, margin = [], np.zeros(3000)
+    for _ in range(3):
+        chance = 1 / (1 + np.exp(-margin))
+        tree, leaf = boosting._tree(bins, 9, weight * (chance - label), weight * chance * (1 - chance),
+                                    BoostParams(min_instances_per_node=1, max_leaves=max_leaves))
+        trees.append(tree)
+        margin = margin + tree.values[leaf]
+    return bins, trees, margin
+
+
+@pytest.mark.parametrize("max_leaves", [2, 64, 100])
+def test_scores_follow_the_trees(max_leaves):
+    bins, trees, margin = _grown(max_leaves)
+    assert max((t.features < 0).sum() for t in trees) == max_leaves
+    rows = bins.T.astype(float)
+    walked = np.cumsum([np.zeros(len(rows)), *(t.values[t.leaves(rows)] for t in trees)], axis=0)
+    assert np.array_equal(walked[-1], margin)
+    assert np.array_equal(BoostedTrees(trees, 3000).scores(rows, [0, 1, 3]), 1 / (1 + np.exp(-walked[[0, 1, 3]].T)))
+
+
+@pytest.mark.parametrize("max_leaves", [64, 100])
+def test_exchanged_scores_equal_those_of_changed_rows(max_leaves):
+    bins, trees, _ = _grown(max_leaves)
+    model, rows = BoostedTrees(trees, 3000), bins.T.astype(float)
+    others = np.roll(rows, 1, axis=0)
+    found = model.exchanged_scores(rows, others)
+    assert np.array_equal(found[:, 0], model.scores(rows, [3])[:, 0])
+    for f in range(rows.shape[1]):
+        changed = rows.copy()
+        changed[:, f] = others[:, f]
+        assert np.array_equal(found[:, f + 1], model.scores(changed, [3])[:, 0])
