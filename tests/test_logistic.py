@@ -36,3 +36,28 @@ def test_coefficients_match_newton_solution(spark, sf001):
     beta = _newton(x, pdf["TARGET"].to_numpy(dtype=float), pdf["WEIGHT"].to_numpy(dtype=float))
     got = np.array([c for _, c in logistic_coefficients(fit)])
     assert np.all(np.abs(got - beta) <= np.maximum(1e-3 * np.abs(beta), 1e-6) + 1e-6)
+
+
+def test_dependent_features_need_few_passes(spark):
+    """Made-up rows whose features are nearly the same: the optimum is found in a few jobs all the same."""
+    rng = np.random.default_rng(1)
+    base = rng.normal(size=400)
+    x = np.stack([base + 10.0 ** -i * rng.normal(size=400) for i in range(6)], axis=1)
+    y = (x[:, 0] + rng.normal(size=400) > 1).astype(int)
+    names = [f"f{i}" for i in range(6)]
+    rows = spark.createDataFrame([(i, int(t), *map(float, r)) for i, (r, t) in enumerate(zip(x, y))],
+                                 ["SK_ID_CURR", "TARGET", *names])
+    spark.sparkContext.setJobGroup("dependent", "")
+    fit = fit_logistic(rows, names, LogisticParams(), medians=dict.fromkeys(names, 0.0))
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("dependent"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    weight = len(y) / (2 * np.bincount(y)[y])
+    beta = _newton((x - x.mean(axis=0)) / x.std(axis=0), y, weight)
+    assert np.allclose([c for _, c in logistic_coefficients(fit)], beta, rtol=1e-4, atol=1e-6)
+    assert jobs < 40
+
+
+def test_rows_of_one_class_have_a_logistic_fit(spark):
+    rows = spark.createDataFrame([(i, 0, float(i)) for i in range(20)], ["SK_ID_CURR", "TARGET", "f"])
+    fit = fit_logistic(rows, ["f"])
+    assert all(r.SCORE == 0 for r in fit.score(rows).collect())
