@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from creditlens.operators.models import LogisticParams, fit_logistic, logistic_coefficients
+from creditlens.operators.models import ForestParams, LogisticParams, fit_forest, fit_logistic, logistic_coefficients
 from creditlens.operators.sampling import balanced_weights
 from creditlens.operators.statistics import apply_fill, apply_standard_scale
 from creditlens.plans.features import build_features
@@ -61,3 +61,9 @@ def test_rows_of_one_class_have_a_logistic_fit(spark):
     rows = spark.createDataFrame([(i, 0, float(i)) for i in range(20)], ["SK_ID_CURR", "TARGET", "f"])
     fit = fit_logistic(rows, ["f"])
     assert all(r.SCORE == 0 for r in fit.score(rows).collect())
+
+
+def test_forest_rows_keep_their_nodes(spark):
+    rows = spark.createDataFrame([(i, i % 2, float(i % 7)) for i in range(60)], ["SK_ID_CURR", "TARGET", "f"])
+    fit = fit_forest(rows, ["f"], ForestParams(num_trees=3, max_depth=2))
+    assert fit.model.getCacheNodeIds() and len(fit.model.trees) == 3
