@@ -92,3 +92,19 @@ def test_exchanged_scores_equal_those_of_changed_rows(max_leaves):
         changed = rows.copy()
         changed[:, f] = others[:, f]
         assert np.array_equal(found[:, f + 1], model.scores(changed, [3])[:, 0])
+
+
+def test_splits_need_sums_of_their_smaller_part_only(monkeypatch):
+    summed, sums = [], boosting._sums
+    monkeypatch.setattr(boosting, "_sums", lambda bins, width, at, *rest: summed.append(len(at)) or sums(bins, width, at, *rest))
+    _, trees, _ = _grown(64)
+    assert summed.count(3000) == len(trees)
+    assert all(n <= 1500 for n in summed if n != 3000)
+
+
+def test_sums_left_over_are_exact():
+    rng = np.random.default_rng(2)
+    values = boosting._summable(rng.normal(0, 1, 5000) * 10.0 ** rng.integers(-6, 3, 5000))
+    part = rng.random(5000) < 0.3
+    assert values.sum() - values[part].sum() == values[~part].sum() == values[~part][::-1].cumsum()[-1]
+    assert not boosting._summable(np.zeros(3)).any()
