@@ -6,16 +6,17 @@ from __future__ import annotations
 import tempfile
 from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from creditlens.operators.metrics import roc_auc
-from creditlens.operators.boosting import BoostParams
+from creditlens.operators.boosting import BoostedTrees, BoostParams, Tree
 from creditlens.operators.models import ForestParams, LogisticParams
 from creditlens.plans.booster_reports import booster_summary, feature_importance, tree_count_aucs
 from creditlens.plans.scoring_job import ScoringJob
 from creditlens.operators.export import BlendWeightError, check_blend_weights
-from creditlens.plans.training import TrainingSettings, score_test
+from creditlens.plans.training import TrainingSettings, blended_scores, kept_scores, score_test
 from creditlens.sources import artifacts, checkpoint
 from creditlens.streaming.scoring import run_scoring_stream, score_applicants
 
@@ -89,6 +90,19 @@ def test_reloaded_run_scores_identically(spark, job):
     assert joined.where(F.abs(F.col("FINAL") - F.col("SAVED")) > 1e-12).count() == 0
 
 
+def test_kept_scores_serve_both_tables(spark):
+    split = Tree(np.array([0, -1, -1], np.int32), np.array([3.0, 0, 0]), np.array([1, 0, 0], np.int32), np.array([0, -1.0, 2.0]))
+    models = [BoostedTrees([split] * n, 9) for n in (1, 2, 3)]
+    rows = spark.createDataFrame([(i, float(i % 7)) for i in range(50)], "SK_ID_CURR long, f double").coalesce(1)
+    found = kept_scores(rows, ["f"], models[:2], models[2])
+    kept = blended_scores(found, 2, {"boosted_folds": 0.7, "boosted_full": 0.3})
+    plain = score_test(rows, ["f"], models[:2], models[2], {"boosted_folds": 0.7, "boosted_full": 0.3})
+    for one, other in zip(kept, plain):
+        assert "InMemoryTableScan" in one._jdf.queryExecution().executedPlan().toString()
+        assert sorted(one.collect()) == sorted(other.collect())
+    found.unpersist()
+
+
 def test_batch_and_stream_scoring_match_the_run(spark, job, sf001):
     saved = job.load_run().test_scores.select("SK_ID_CURR", "FINAL")
     test = spark.read.parquet(f"{sf001}/application_test.parquet")
