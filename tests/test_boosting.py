@@ -108,3 +108,17 @@ def test_sums_left_over_are_exact():
     part = rng.random(5000) < 0.3
     assert values.sum() - values[part].sum() == values[~part].sum() == values[~part][::-1].cumsum()[-1]
     assert not boosting._summable(np.zeros(3)).any()
+
+
+def test_features_with_few_bins_are_summed_up_together(monkeypatch):
+    rng = np.random.default_rng(3)
+    bins = np.stack([rng.integers(0, n, 4000) for n in (2, 30, 3, 1, 5, 30)]).astype(np.uint8)
+    slope, at = boosting._summable(rng.normal(0, 1, 4000)), np.flatnonzero(rng.random(4000) < 0.7)
+    part, counted, count = rng.integers(0, 2, len(at)), [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda *given: counted.append(1) or count(*given))
+    found = boosting._sums(bins, 32, at, part, 2, slope, np.abs(slope))
+    assert len(counted) == 3 * 3
+    for f, own in enumerate(bins):
+        for i, weight in enumerate((np.ones(4000), slope, np.abs(slope))):
+            expected = count(part * 32 + own[at], weight[at], 64).reshape(2, 32)
+            assert np.array_equal(found[i, :, f], expected)
