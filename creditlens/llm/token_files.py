@@ -51,9 +51,12 @@ class WordEncoder:
     looked up in lower case and without that punctuation, so few are new; those of
     plain letters go straight to the merges. A text that may hold a special token,
     such as <|endoftext|>, is only cut at its white space.
+
+    Once KNOWN words are remembered, they become the older ones, and those older ones
+    that haven't been met again are forgotten. So words that recur stay, rare ones go.
     """
 
-    KNOWN = 1 << 16
+    KNOWN = 1 << 17
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
@@ -64,6 +67,7 @@ class WordEncoder:
         as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.alphabet = {c: as_bytes(chr(c))[0][0] for c in range(0xC0, 0x100)}
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     @classmethod
     def of(cls, definition: str) -> WordEncoder:
@@ -77,14 +81,19 @@ class WordEncoder:
         for at in range(0, len(texts), 256):
             words = [(text if b"<|" in text else _SEAM.sub(b" ", text.translate(LOWER))).split()
                      for text in texts[at:at + 256]]
-            new = set().union(*words).difference(self.known)
+            met = set().union(*words)
+            new = met.difference(self.known)
             if len(self.known) + len(new) > self.KNOWN:
-                self.known.clear()
-                new = set().union(*words)
-            plain = {w for w in new if _LETTERS.fullmatch(w)}
+                self.older, self.known, new = self.known, {}, met
+            again = new.intersection(self.older)
+            self.known.update((w, self.older[w]) for w in again)
+            new -= again
+            plain = {w for w in new if w.isalpha() or _LETTERS.fullmatch(w)}
             for word in plain:
-                tokens = self.merges.tokenize(word.decode().lower().translate(self.alphabet))
-                self.known[word] = array("I", [t.id for t in tokens]).tobytes()
+                letters = word.decode()
+                if not word.isascii():
+                    letters = letters.lower().translate(self.alphabet)
+                self.known[word] = array("I", [t.id for t in self.merges.tokenize(letters)]).tobytes()
             other = list(new - plain)
             found = self.tokenizer.encode_batch_fast([w.decode() for w in other], add_special_tokens=False)
             self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(other, found))

@@ -5,6 +5,8 @@ import os
 import random
 import zlib
 from functools import cache
+from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -15,7 +17,7 @@ from creditlens.llm.html_text import main_text, read_page, train_content
 from creditlens.llm.labelled_pages import labelled_pages
 from creditlens.llm.mixing import mix_sources, mixed_blocks
 from creditlens.llm.quality import quality_score, train_quality
-from creditlens.llm.token_files import read_tokens, token_digests, write_tokens
+from creditlens.llm.token_files import WordEncoder, read_tokens, token_digests, write_tokens
 from creditlens.llm.tool_calls import format_tool_calls
 from creditlens.llm.toxicity import Chains, toxicity, train_toxicity
 from creditlens.llm.url_filter import filter_urls
@@ -221,6 +223,20 @@ def test_token_files_round_trip(spark):
     assert [r.doc_id for r in token_digests(spark, path).orderBy("start").collect()] == [None, 9, 8, 7, 6, 5, 5, 4]
 
 
+def test_words_that_recur_are_encoded_once(monkeypatch):
+    """Made-up texts: rare words fill the memory again and again, the others come back each time."""
+    monkeypatch.setattr(WordEncoder, "KNOWN", 60)
+    encoder, encoded = WordEncoder(Path(TOKENIZER).read_text()), []
+    merges = encoder.merges
+    encoder.merges = SimpleNamespace(tokenize=lambda word: encoded.append(word) or merges.tokenize(word))
+    often = ["apple", "pear", "\u00c4pfel"]
+    texts = [" ".join(often + ["rare" + chr(97 + i // 26) + chr(97 + i % 26) + chr(97 + n) for n in range(20)]) for i in range(30)]
+    for text in texts:
+        ids = np.frombuffer(next(encoder.encode([text.encode()])), "<u4").tolist()
+        assert ids == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(encoded) == len(set(encoded)) == 3 + 30 * 20
+
+
 def test_tool_calls_are_linked_ordered_and_validated(spark):
     """A made-up log in which results come early, calls depend on later ones, and some are faulty."""
     rows = [
